@@ -6,10 +6,13 @@ tables write below the session's shared checkpoint folder
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bankpulse.plans import kpis
+from bankpulse.plans import changes, ingest, insights, kpis, pipeline, quality
 from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
-from bankpulse.sources.inputs import read_customers
+from bankpulse.session import work_dir
+from bankpulse.sources import tables
+from bankpulse.sources.inputs import read_csv_lines, read_customers, read_landed_files, read_updates
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,197 @@ def clean_surname(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """RowNumber, Age and the decade band of every extract row."""
     return ages_banded(read_customers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality and insights
+
+def deduplicated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract with repeated identical lines removed."""
+    return quality.deduplicated(read_customers(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract lines delivered more than once, with their number of copies."""
+    return quality.duplicate_rows(read_customers(spark, data_dir))
+
+
+def conflicting_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer numbers appearing on more than one distinct extract record."""
+    return quality.conflicting_customer_ids(read_customers(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract column: rows, NULLs and distinct values."""
+    return quality.column_profile(read_customers(spark, data_dir))
+
+
+def top_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common cleaned surnames, ties kept."""
+    return insights.top_surnames(silver_of(spark, data_dir))
+
+
+def churn_rate_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per age group."""
+    return insights.churn_rate_by_age_group(silver_of(spark, data_dir))
+
+
+def churn_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per country."""
+    return insights.churn_rate_by_country(silver_of(spark, data_dir))
+
+
+def approx_distinct_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct cleaned surnames."""
+    return insights.approx_distinct_surnames(silver_of(spark, data_dir))
+
+
+def balance_quantiles_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate balance quartiles per age group."""
+    return insights.balance_quantiles_by_age_group(silver_of(spark, data_dir))
+
+
+def surname_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surnames that differ only in case or surrounding blanks."""
+    return insights.surname_spelling_variants(silver_of(spark, data_dir))
+
+
+# ---------------------------------------------------------------- change feed
+
+AS_OF_DEFAULT = "2025-07-01 00:00:00"
+
+
+def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current record of every customer: extract merged with the change feed.
+
+    The state is stored as a keyed table: the extract's latest records form
+    the base, and the feed's winning events are merged in by CustomerId
+    (only changed customers are written). The merged table is read back.
+    """
+    extract = read_customers(spark, data_dir)
+    updates = read_updates(spark, data_dir)
+    path = f"{work_dir(spark, 'current_state')}/state"
+    return changes.upsert_state_table(extract, updates, path)
+
+
+def customer_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Every customer's record as it stood at ``as_of`` (UTC)."""
+    return changes.current_state(
+        read_customers(spark, data_dir), read_updates(spark, data_dir), F.to_timestamp(F.lit(as_of))
+    )
+
+
+def silver_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged current state, cleaned like silver, stored as a keyed table."""
+    extract = read_customers(spark, data_dir)
+    updates = read_updates(spark, data_dir)
+    path = f"{work_dir(spark, 'silver_current')}/state"
+    return changes.upsert_silver_state_table(extract, updates, path)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned history of every customer with validity intervals."""
+    return changes.history(read_updates(spark, data_dir))
+
+
+def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that landed after a newer event of the same customer."""
+    return changes.late_updates(read_updates(spark, data_dir))
+
+
+def redelivered_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events the feed delivered more than once."""
+    return changes.redelivered_updates(read_updates(spark, data_dir))
+
+
+def churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers turning from retained to exited."""
+    return changes.churn_events(read_customers(spark, data_dir), read_updates(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landed CSV files
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records of all landed CSV files as typed rows."""
+    return ingest.csv_scan(read_csv_lines(spark, data_dir))
+
+
+def csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load valid records into bronze and return the quarantined lines with reasons."""
+    root = work_dir(spark, "csv_validate")
+    return ingest.csv_validate(read_csv_lines(spark, data_dir), f"{root}/bronze", f"{root}/quarantine")
+
+
+def landed_file_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery records reconciled with the landed file contents."""
+    return ingest.landed_file_reconcile(read_landed_files(spark, data_dir), read_csv_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- stored tables and the refresh
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write retained customers to a table, overwrite it with the whole extract, read it back."""
+    extract = read_customers(spark, data_dir)
+    path = f"{work_dir(spark, 'table_overwrite')}/table"
+    tables.overwrite(to_silver(extract).filter(F.col("Exited") == 0), path)
+    tables.overwrite(extract, path)
+    return tables.read(spark, path)
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract, then read it back filtered (Balance > 2000) and projected."""
+    path = f"{work_dir(spark, 'table_scan')}/table"
+    tables.overwrite(read_customers(spark, data_dir), path)
+    return tables.read(spark, path).filter(F.col("Balance") > 2000).select("RowNumber", "CustomerId", "Balance")
+
+
+def table_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract, bind bronze_credit_card_data to it twice, query it by name."""
+    path = f"{work_dir(spark, 'table_register')}/table"
+    tables.overwrite(read_customers(spark, data_dir), path)
+    tables.register(spark, pipeline.BRONZE_NAME, path)
+    tables.register(spark, pipeline.BRONZE_NAME, path)
+    return spark.table(pipeline.BRONZE_NAME)
+
+
+def table_compact(spark: SparkSession, data_dir: str, small_files: int = 16) -> DataFrame:
+    """Store the extract as many small files, compact it and read it back by name."""
+    path = f"{work_dir(spark, 'table_compact')}/table"
+    tables.overwrite(read_customers(spark, data_dir).repartition(small_files), path)
+    tables.compact(spark, path)
+    tables.register(spark, pipeline.BRONZE_NAME, path)
+    return spark.table(pipeline.BRONZE_NAME)
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the extract as the bronze table and read it back."""
+    return pipeline.bronze_ingest(read_customers(spark, data_dir), work_dir(spark, "refresh"))
+
+
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land bronze, then build and store silver; returns silver read back."""
+    root = work_dir(spark, "refresh")
+    pipeline.bronze_ingest(read_customers(spark, data_dir), root)
+    return pipeline.silver_build(spark, root)
+
+
+def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver, then the 34 gold tables; returns the gold manifest."""
+    root = work_dir(spark, "refresh")
+    pipeline.bronze_ingest(read_customers(spark, data_dir), root)
+    pipeline.silver_build(spark, root)
+    return pipeline.gold_build(spark, root)
+
+
+def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold and publish it to an export folder; returns what the export holds."""
+    root = work_dir(spark, "refresh")
+    pipeline.bronze_ingest(read_customers(spark, data_dir), root)
+    pipeline.silver_build(spark, root)
+    pipeline.gold_build(spark, root)
+    return pipeline.gold_publish(spark, root, f"{root}/export")
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh: bronze, silver, 34 gold tables and the export."""
+    root = work_dir(spark, "refresh")
+    return pipeline.full_refresh(read_customers(spark, data_dir), root, f"{root}/export")

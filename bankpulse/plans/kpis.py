@@ -292,7 +292,7 @@ SILVER_SQL = """SELECT RowNumber, CustomerId, replace(Surname, '?', '') AS Surna
             WHEN Age >= 20 THEN CAST(Age - Age % 10 AS VARCHAR) || 's' END AS Age_Group
 FROM bank_customers"""
 
-_WITH_S = f"WITH s AS ({SILVER_SQL})\n"
+WITH_SILVER = f"WITH s AS ({SILVER_SQL})\n"
 
 
 def _scaled_sum_sql(c, d):
@@ -311,84 +311,84 @@ def _rounded_mean_sql(c):
     return f"CASE WHEN {n} > 0 THEN CAST(CASE WHEN {num} < 0 THEN -{q} ELSE {q} END AS DOUBLE) / 100 END"
 
 
-CREDIT_SCORE_EXTREMES_SQL = _WITH_S + """SELECT * FROM s WHERE CreditScore = (SELECT max(CreditScore) FROM s)
+CREDIT_SCORE_EXTREMES_SQL = WITH_SILVER + """SELECT * FROM s WHERE CreditScore = (SELECT max(CreditScore) FROM s)
 UNION ALL SELECT * FROM s WHERE CreditScore = (SELECT min(CreditScore) FROM s)"""
-AGED_20_TO_60_SQL = _WITH_S + "SELECT * FROM s WHERE Age BETWEEN 20 AND 60"
-COUNT_BY_GENDER_SQL = _WITH_S + "SELECT Gender, count(*) AS number_of_FM_cust FROM s GROUP BY Gender"
-COUNT_BY_SURNAME_SQL = _WITH_S + "SELECT Surname, count(*) AS no_of_cust_same_surname FROM s GROUP BY Surname"
-COUNT_BY_COUNTRY_SQL = _WITH_S + "SELECT Geography, count(*) AS number_of_customers FROM s GROUP BY Geography"
-OVERALL_MEANS_SQL = _WITH_S + (
+AGED_20_TO_60_SQL = WITH_SILVER + "SELECT * FROM s WHERE Age BETWEEN 20 AND 60"
+COUNT_BY_GENDER_SQL = WITH_SILVER + "SELECT Gender, count(*) AS number_of_FM_cust FROM s GROUP BY Gender"
+COUNT_BY_SURNAME_SQL = WITH_SILVER + "SELECT Surname, count(*) AS no_of_cust_same_surname FROM s GROUP BY Surname"
+COUNT_BY_COUNTRY_SQL = WITH_SILVER + "SELECT Geography, count(*) AS number_of_customers FROM s GROUP BY Geography"
+OVERALL_MEANS_SQL = WITH_SILVER + (
     f"SELECT {_mean_sql('Age')} AS \"avg\", {_mean_sql('Balance')} AS Bal, "
     f"{_mean_sql('EstimatedSalary')} AS EstSal FROM s"
 )
-HIGH_BALANCE_BY_GENDER_SQL = _WITH_S + (
+HIGH_BALANCE_BY_GENDER_SQL = WITH_SILVER + (
     "SELECT Gender, count(*) AS count_having_bal_gt_2k FROM s WHERE Balance > 2000 GROUP BY Gender"
 )
-HIGH_BALANCE_CUSTOMERS_SQL = _WITH_S + "SELECT * FROM s WHERE Balance > 2000"
-LOYAL_ACTIVE_FUNDED_SQL = _WITH_S + "SELECT * FROM s WHERE Tenure >= 8 AND IsActiveMember = 1 AND Balance > 0"
-ABOVE_MEAN_BALANCE_SQL = _WITH_S + f"SELECT * FROM s WHERE Balance > (SELECT {_mean_sql('Balance')} FROM s)"
-ABOVE_MEAN_CREDIT_SCORE_SQL = _WITH_S + (
+HIGH_BALANCE_CUSTOMERS_SQL = WITH_SILVER + "SELECT * FROM s WHERE Balance > 2000"
+LOYAL_ACTIVE_FUNDED_SQL = WITH_SILVER + "SELECT * FROM s WHERE Tenure >= 8 AND IsActiveMember = 1 AND Balance > 0"
+ABOVE_MEAN_BALANCE_SQL = WITH_SILVER + f"SELECT * FROM s WHERE Balance > (SELECT {_mean_sql('Balance')} FROM s)"
+ABOVE_MEAN_CREDIT_SCORE_SQL = WITH_SILVER + (
     f"SELECT * FROM s WHERE CreditScore > (SELECT {_mean_sql('CreditScore')} FROM s)"
 )
-TENURE_RANGE_SQL = _WITH_S + "SELECT min(Tenure) AS minTen, max(Tenure) AS maxTen FROM s"
-PRODUCT_COUNT_RANGE_SQL = _WITH_S + (
+TENURE_RANGE_SQL = WITH_SILVER + "SELECT min(Tenure) AS minTen, max(Tenure) AS maxTen FROM s"
+PRODUCT_COUNT_RANGE_SQL = WITH_SILVER + (
     "SELECT min(NumOfProducts) AS cust_lowest_prodct, max(NumOfProducts) AS cust_highest_prodct FROM s"
 )
-EXITED_BUT_ENGAGED_SQL = _WITH_S + "SELECT * FROM s WHERE Exited = 1 AND (HasCrCard = 1 OR IsActiveMember = 1)"
-ZERO_BALANCE_COUNT_SQL = _WITH_S + (
+EXITED_BUT_ENGAGED_SQL = WITH_SILVER + "SELECT * FROM s WHERE Exited = 1 AND (HasCrCard = 1 OR IsActiveMember = 1)"
+ZERO_BALANCE_COUNT_SQL = WITH_SILVER + (
     "SELECT Balance, count(*) AS number_of_custs_with_bal_0 FROM s WHERE Balance = 0 GROUP BY Balance"
 )
-ZERO_BALANCE_RETAINED_SQL = _WITH_S + "SELECT * FROM s WHERE Balance = 0 AND Exited = 0"
-CARD_PROSPECTS_SQL = _WITH_S + (
+ZERO_BALANCE_RETAINED_SQL = WITH_SILVER + "SELECT * FROM s WHERE Balance = 0 AND Exited = 0"
+CARD_PROSPECTS_SQL = WITH_SILVER + (
     f"SELECT * FROM s WHERE HasCrCard = 0 AND CreditScore > (SELECT {_mean_sql('CreditScore')} FROM s) "
     f"AND Tenure > (SELECT {_mean_sql('Tenure')} FROM s) AND Balance > (SELECT {_mean_sql('Balance')} FROM s)"
 )
-MEAN_SCORE_BY_AGE_GROUP_SQL = _WITH_S + (
+MEAN_SCORE_BY_AGE_GROUP_SQL = WITH_SILVER + (
     f"SELECT Age_Group, {_rounded_mean_sql('CreditScore')} AS Average_Credit_Score FROM s "
     "GROUP BY Age_Group ORDER BY Age_Group NULLS FIRST"
 )
-EXITED_BY_AGE_GROUP_SQL = _WITH_S + "SELECT * FROM s WHERE Exited = 1 ORDER BY Age_Group NULLS FIRST"
-CARDHOLDERS_BY_AGE_GROUP_SQL = _WITH_S + (
+EXITED_BY_AGE_GROUP_SQL = WITH_SILVER + "SELECT * FROM s WHERE Exited = 1 ORDER BY Age_Group NULLS FIRST"
+CARDHOLDERS_BY_AGE_GROUP_SQL = WITH_SILVER + (
     "SELECT Age_Group, count(*) AS \"count\" FROM s WHERE HasCrCard = 1 GROUP BY Age_Group ORDER BY Age_Group NULLS FIRST"
 )
-ACTIVE_BY_AGE_GROUP_SQL = _WITH_S + (
+ACTIVE_BY_AGE_GROUP_SQL = WITH_SILVER + (
     "SELECT Age_Group, count(*) AS \"count\" FROM s WHERE IsActiveMember = 1 GROUP BY Age_Group "
     "ORDER BY Age_Group NULLS FIRST"
 )
-MEAN_BALANCE_BY_AGE_GROUP_SQL = _WITH_S + (
+MEAN_BALANCE_BY_AGE_GROUP_SQL = WITH_SILVER + (
     f"SELECT Age_Group, {_rounded_mean_sql('Balance')} AS Average_Balance FROM s "
     "GROUP BY Age_Group ORDER BY Age_Group NULLS FIRST"
 )
-MEAN_TENURE_BY_AGE_GROUP_SQL = _WITH_S + (
+MEAN_TENURE_BY_AGE_GROUP_SQL = WITH_SILVER + (
     f"SELECT Age_Group, {_rounded_mean_sql('Tenure')} AS Average_Tenure FROM s "
     "GROUP BY Age_Group ORDER BY Age_Group NULLS FIRST"
 )
-MEAN_SALARY_BY_AGE_GROUP_SQL = _WITH_S + (
+MEAN_SALARY_BY_AGE_GROUP_SQL = WITH_SILVER + (
     f"SELECT Age_Group, {_rounded_mean_sql('EstimatedSalary')} AS Avg_Est_Salary FROM s "
     "GROUP BY Age_Group ORDER BY Age_Group NULLS FIRST"
 )
-MULTI_PRODUCT_CUSTOMERS_SQL = _WITH_S + "SELECT * FROM s WHERE NumOfProducts > 2"
-ACTIVE_BY_GENDER_SQL = _WITH_S + (
+MULTI_PRODUCT_CUSTOMERS_SQL = WITH_SILVER + "SELECT * FROM s WHERE NumOfProducts > 2"
+ACTIVE_BY_GENDER_SQL = WITH_SILVER + (
     "SELECT Gender, count(*) AS \"count\" FROM s WHERE IsActiveMember = 1 AND Gender IN ('Male', 'Female') "
     "GROUP BY Gender"
 )
-LONG_TENURE_BY_COUNTRY_SQL = _WITH_S + "SELECT Geography, count(*) AS \"count\" FROM s WHERE Tenure > 5 GROUP BY Geography"
-ACTIVE_UNDER_40_SQL = _WITH_S + "SELECT * FROM s WHERE Age < 40 AND IsActiveMember = 1 ORDER BY RowNumber"
-ZERO_BALANCE_BY_COUNTRY_SQL = _WITH_S + "SELECT Geography, count(*) AS \"count\" FROM s WHERE Balance = 0 GROUP BY Geography"
-BALANCE_EXTREMES_SQL = _WITH_S + """SELECT * FROM s WHERE Balance = (SELECT max(Balance) FROM s)
+LONG_TENURE_BY_COUNTRY_SQL = WITH_SILVER + "SELECT Geography, count(*) AS \"count\" FROM s WHERE Tenure > 5 GROUP BY Geography"
+ACTIVE_UNDER_40_SQL = WITH_SILVER + "SELECT * FROM s WHERE Age < 40 AND IsActiveMember = 1 ORDER BY RowNumber"
+ZERO_BALANCE_BY_COUNTRY_SQL = WITH_SILVER + "SELECT Geography, count(*) AS \"count\" FROM s WHERE Balance = 0 GROUP BY Geography"
+BALANCE_EXTREMES_SQL = WITH_SILVER + """SELECT * FROM s WHERE Balance = (SELECT max(Balance) FROM s)
 UNION ALL SELECT * FROM s WHERE Balance = (SELECT min(Balance) FROM s)"""
-SALARY_SPREAD_RATIO_SQL = _WITH_S + (
+SALARY_SPREAD_RATIO_SQL = WITH_SILVER + (
     "SELECT CAST(max(EstimatedSalary) / nullif(min(EstimatedSalary), 0) AS FLOAT) AS \"value\" FROM s"
 )
-TOP_CUSTOMERS_WITHOUT_CARD_SQL = _WITH_S + (
+TOP_CUSTOMERS_WITHOUT_CARD_SQL = WITH_SILVER + (
     "SELECT * FROM s WHERE HasCrCard = 0 AND Tenure = (SELECT max(Tenure) FROM s) "
     "AND CreditScore = (SELECT max(CreditScore) FROM s)"
 )
-TOP_CUSTOMERS_WITH_CARD_SQL = _WITH_S + (
+TOP_CUSTOMERS_WITH_CARD_SQL = WITH_SILVER + (
     "SELECT * FROM s WHERE HasCrCard = 1 AND Tenure = (SELECT max(Tenure) FROM s) "
     "AND CreditScore = (SELECT max(CreditScore) FROM s)"
 )
-AGE_EXTREME_CARDHOLDERS_SQL = _WITH_S + """SELECT * FROM s WHERE HasCrCard = 1 AND Age = (SELECT min(Age) FROM s)
+AGE_EXTREME_CARDHOLDERS_SQL = WITH_SILVER + """SELECT * FROM s WHERE HasCrCard = 1 AND Age = (SELECT min(Age) FROM s)
 UNION ALL SELECT * FROM s WHERE HasCrCard = 1 AND Age = (SELECT max(Age) FROM s)"""
 
 CLEAN_SURNAME_SQL = "SELECT RowNumber, replace(Surname, '?', '') AS Surname FROM bank_customers"

@@ -17,7 +17,7 @@ ORDERED_BY_GROUP = {
 
 
 @pytest.mark.parametrize("name", [n for n, _ in kpis.KPIS])
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_kpi_matches_reference_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     got_df = getattr(jobs, name)(spark, data_dir)
