@@ -13,6 +13,9 @@ from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_csv_lines, read_customers, read_landed_files, read_updates
+from bankpulse.streaming import csv_ingest
+from bankpulse.streaming import sources as stream_sources
+from bankpulse.streaming import updates as stream_updates
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,3 +271,52 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refresh: bronze, silver, 34 gold tables and the export."""
     root = work_dir(spark, "refresh")
     return pipeline.full_refresh(read_customers(spark, data_dir), root, f"{root}/export")
+
+
+# ---------------------------------------------------------------- streams
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_updates_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily change-event counts maintained by a stream over the change feed."""
+    root = work_dir(spark, "updates_per_day")
+    events = stream_sources.updates_stream(spark, data_dir, "customer_updates.parquet")
+    _run_to_end(stream_updates.start_updates_per_day(events, f"{root}/result", f"{root}/checkpoint"))
+    return stream_updates.read_updates_per_day(spark, f"{root}/result")
+
+
+def _customer_state_stream(spark: SparkSession, data_dir: str) -> str:
+    root = work_dir(spark, "customer_state")
+    events = stream_sources.updates_stream(spark, data_dir, "customer_updates.parquet")
+    query = stream_updates.start_customer_state(
+        read_customers(spark, data_dir), events, f"{root}/state", f"{root}/counts", f"{root}/checkpoint"
+    )
+    _run_to_end(query)
+    return root
+
+
+def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers after streaming the change feed into the stored state."""
+    root = _customer_state_stream(spark, data_dir)
+    return stream_updates.read_current_customers(spark, f"{root}/state").select(*changes.STATE_COLUMNS)
+
+
+def stream_current_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live per-country counts of current and exited customers."""
+    root = _customer_state_stream(spark, data_dir)
+    return stream_updates.read_country_counts(spark, f"{root}/counts")
+
+
+def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records of landed CSV files, appended to bronze by a restartable stream."""
+    root = work_dir(spark, "csv_stream")
+    lines = stream_sources.csv_lines_stream(spark, data_dir, "customer_csv_lines.parquet")
+    query = csv_ingest.start_csv_ingest(
+        lines, f"{root}/bronze", f"{root}/quarantine", f"{root}/loaded_files", f"{root}/checkpoint"
+    )
+    _run_to_end(query)
+    return csv_ingest.read_bronze(spark, f"{root}/bronze")
