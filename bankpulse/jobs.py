@@ -204,6 +204,13 @@ def landed_file_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored tables and the refresh
 
+# Reference SQL of the stored-table jobs: each reads back exactly the extract (or its filtered projection).
+TABLE_OVERWRITE_SQL = "SELECT * FROM bank_customers"
+TABLE_REGISTER_SQL = "SELECT * FROM bank_customers"
+TABLE_COMPACT_SQL = "SELECT * FROM bank_customers"
+TABLE_SCAN_SQL = "SELECT RowNumber, CustomerId, Balance FROM bank_customers WHERE Balance > 2000"
+
+
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write retained customers to a table, overwrite it with the whole extract, read it back."""
     extract = read_customers(spark, data_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankpulse.plans import kpis
 from bankpulse.plans.kpis import KPIS, gold_table_name
 from bankpulse.plans.silver import to_silver
 from bankpulse.sources import tables
@@ -139,3 +140,23 @@ def full_refresh(extract: DataFrame, root: str, destination: str) -> DataFrame:
         gold.select(F.lit("gold").alias("layer"), "table_name", "row_count"),
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _manifest_sql() -> str:
+    parts = [
+        f"SELECT '{gold_table_name(n)}' AS table_name, count(*) AS row_count FROM ({getattr(kpis, name.upper() + '_SQL')})"
+        for n, (name, _) in enumerate(KPIS, start=1)
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+GOLD_BUILD_SQL = _manifest_sql()
+GOLD_PUBLISH_SQL = GOLD_BUILD_SQL
+FULL_REFRESH_SQL = (
+    f"SELECT 'bronze' AS layer, '{BRONZE_NAME}' AS table_name, count(*) AS row_count FROM bank_customers\n"
+    f"UNION ALL SELECT 'silver', '{SILVER_NAME}', count(*) FROM bank_customers\n"
+    f"UNION ALL SELECT 'gold', table_name, row_count FROM ({GOLD_BUILD_SQL})"
+)
+BRONZE_INGEST_SQL = "SELECT * FROM bank_customers"
