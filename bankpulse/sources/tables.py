@@ -16,8 +16,13 @@ leaves no commit and the previous content stays readable; superseded
 versions remain for audit until an operator removes them.
 
 Version ids are time-ordered strings, so commits sort by name.
+
+A table has one writer at a time (a batch job or one streaming query). The
+writing process keeps the commit list it has read or written in memory, so
+repeated reads of a table it maintains do not list the commit folder again.
 """
 
+import threading
 import time
 import uuid
 
@@ -44,13 +49,39 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+_KNOWN = {}
+_KNOWN_LOCK = threading.Lock()
+
+
 def _commit(spark: SparkSession, path: str, version: str, kind: str, key: str = None, token: str = None):
+    history = commits(spark, path)
     record = spark.createDataFrame([(version, kind, key, token)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{version}")
+    with _KNOWN_LOCK:
+        _KNOWN[path] = history + [{"version": version, "kind": kind, "key": key, "token": token}]
+
+
+def forget(path: str = None) -> None:
+    """Drop the in-memory commit list of ``path`` (or of every table), forcing a re-read."""
+    with _KNOWN_LOCK:
+        if path is None:
+            _KNOWN.clear()
+        else:
+            _KNOWN.pop(path, None)
 
 
 def commits(spark: SparkSession, path: str) -> list:
-    """The table's commit records, oldest first (a small metadata read)."""
+    """The table's commit records, oldest first (a small metadata read, then kept in memory)."""
+    with _KNOWN_LOCK:
+        if path in _KNOWN:
+            return list(_KNOWN[path])
+    history = _read_commits(spark, path)
+    with _KNOWN_LOCK:
+        _KNOWN[path] = history
+    return list(history)
+
+
+def _read_commits(spark: SparkSession, path: str) -> list:
     try:
         rows = (
             spark.read.schema(_COMMIT_SCHEMA)
