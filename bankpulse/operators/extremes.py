@@ -25,18 +25,27 @@ def rows_above_means(df: DataFrame, columns: dict, condition: Column = None) ->
     exact mean uses. ``condition`` is an extra row filter applied after the
     statistics are taken over all rows (it never narrows the statistic).
     """
+    means = whole(
+        df,
+        F.struct(
+            *[
+                exact_mean(scaled_sum(name, decimals), F.count(name), decimals).alias(name)
+                for name, decimals in columns.items()
+            ]
+        ),
+    )
     predicate = F.lit(True) if condition is None else condition
-    for name, decimals in columns.items():
-        mean = whole(df, exact_mean(scaled_sum(name, decimals), F.count(name), decimals))
-        predicate = predicate & (F.col(name) > mean)
+    for name in columns:
+        predicate = predicate & (F.col(name) > means.getField(name))
     return df.filter(predicate)
 
 
 def rows_at_maxima(df: DataFrame, columns, condition: Column = None) -> DataFrame:
     """Rows equal to the whole-table maximum of each given column (ties kept)."""
+    maxima = whole(df, F.struct(*[F.max(name).alias(name) for name in columns]))
     predicate = F.lit(True) if condition is None else condition
     for name in columns:
-        predicate = predicate & (F.col(name) == whole(df, F.max(name)))
+        predicate = predicate & (F.col(name) == maxima.getField(name))
     return df.filter(predicate)
 
 

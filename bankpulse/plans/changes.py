@@ -9,14 +9,17 @@ ordered by (changed_at, update_id).
 Per-customer winners are found with ``max_by`` aggregates rather than
 sorted windows: they combine partially inside each task, so a customer with
 a very large number of events never lands in one task, and a redelivered
-copy (identical row) cannot change the winner.
+copy (identical row) cannot change the winner. Per-event neighbours (next
+event, previous event, later arrivals) use the bucketed two-level scans of
+:mod:`bankpulse.operators.ordered` for the same reason.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.functions.banding import age_group
 from bankpulse.functions.text import clean_surname
+from bankpulse.operators.ordered import min_of_later, next_value, previous_row, with_buckets
 from bankpulse.schema import ATTRIBUTE_COLUMNS
 from bankpulse.sources import tables
 
@@ -170,27 +173,26 @@ def upsert_silver_state_table(extract: DataFrame, updates: DataFrame, path: str)
     return current.select("CustomerId", *ATTRIBUTE_COLUMNS, "Age_Group")
 
 
-def _customer_order() -> Window:
-    return Window.partitionBy("CustomerId").orderBy("changed_at", "update_id")
+ORDER = ["changed_at", "update_id"]
 
 
 def history(updates: DataFrame) -> DataFrame:
     """Versioned history (SCD type 2): one row per distinct event with its validity interval.
 
     valid_to is the changed_at of the customer's next event; is_current marks
-    the last event when it is an upsert. The window is partitioned by
-    customer, so work spreads across customers.
+    the last event when it is an upsert. The next event is found with a
+    bucketed two-level scan, so a customer with a huge number of events is
+    spread over many tasks.
     """
-    w = _customer_order()
-    events = distinct_events(updates)
-    nxt = F.lead("changed_at").over(w)
-    return events.select(
+    events = with_buckets(distinct_events(updates), "changed_at")
+    nxt = next_value(events, "CustomerId", ORDER, "changed_at", "valid_to")
+    return nxt.select(
         "CustomerId",
         "update_id",
         "op",
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        (nxt.isNull() & (F.col("op") == "upsert")).alias("is_current"),
+        "valid_to",
+        (F.col("valid_to").isNull() & (F.col("op") == "upsert")).alias("is_current"),
         *ATTRIBUTE_COLUMNS,
     )
 
@@ -199,12 +201,11 @@ def late_updates(updates: DataFrame) -> DataFrame:
     """Events overtaken on arrival: a later event of the same customer landed strictly earlier.
 
     For each event, the minimum landed_at over the customer's later events
-    (in change order) is a suffix minimum over the window.
+    (in change order) is compared with its own landed_at.
     """
-    w = _customer_order().rowsBetween(1, Window.unboundedFollowing)
-    events = distinct_events(updates)
-    later_min = F.min("landed_at").over(w)
-    return events.withColumn("_later_min", later_min).filter(F.col("_later_min") < F.col("landed_at")).select(
+    events = with_buckets(distinct_events(updates).select("update_id", "CustomerId", "changed_at", "landed_at"), "changed_at")
+    scanned = min_of_later(events, "CustomerId", ORDER, "landed_at", "_later_min")
+    return scanned.filter(F.col("_later_min") < F.col("landed_at")).select(
         "update_id",
         "CustomerId",
         "changed_at",
@@ -227,21 +228,21 @@ def churn_events(extract: DataFrame, updates: DataFrame) -> DataFrame:
 
     The state before an event is the previous event (a delete clears it) or,
     for a customer's first event, the extract record with the highest
-    RowNumber. The extract record is joined only to customers with events.
+    RowNumber. The previous event comes from a bucketed two-level scan; the
+    extract record is joined only where an event is a customer's first.
     """
-    events = distinct_events(updates).select("CustomerId", "update_id", "op", "changed_at", "Geography", "Age", "Exited")
-    w = _customer_order()
-    prev_op = F.lag("op").over(w)
-    prev_exited = F.lag("Exited").over(w)
-    ordered = events.withColumn("_prev_op", prev_op).withColumn("_prev_exited", prev_exited)
-    base = latest_extract_records(extract).select("CustomerId", F.col("Exited").alias("_base_exited"))
-    with_base = ordered.join(base, on="CustomerId", how="left")
-    before = F.when(F.col("_prev_op").isNull(), F.col("_base_exited")).when(
-        F.col("_prev_op") == "upsert", F.col("_prev_exited")
+    events = with_buckets(
+        distinct_events(updates).select("CustomerId", "update_id", "op", "changed_at", "Geography", "Age", "Exited"),
+        "changed_at",
     )
-    return with_base.filter((F.col("op") == "upsert") & (F.col("Exited") == 1) & (before == 0)).select(
-        "CustomerId", "update_id", "changed_at", "Geography", "Age"
+    scanned = previous_row(events, "CustomerId", ORDER, ["op", "Exited"], "_prev")
+    candidates = scanned.filter((F.col("op") == "upsert") & (F.col("Exited") == 1))
+    base = latest_extract_records(extract).select("CustomerId", F.col("Exited").alias("_base_exited"))
+    with_base = candidates.join(base, on="CustomerId", how="left")
+    before = F.when(F.col("_prev").isNull(), F.col("_base_exited")).when(
+        F.col("_prev.op") == "upsert", F.col("_prev.Exited")
     )
+    return with_base.filter(before == 0).select("CustomerId", "update_id", "changed_at", "Geography", "Age")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
