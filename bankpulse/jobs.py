@@ -13,7 +13,7 @@ from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_csv_lines, read_customers, read_landed_files, read_updates
-from bankpulse.streaming import csv_ingest
+from bankpulse.streaming import csv_ingest, gold_refresh
 from bankpulse.streaming import sources as stream_sources
 from bankpulse.streaming import updates as stream_updates
 
@@ -327,3 +327,17 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _run_to_end(query)
     return csv_ingest.read_bronze(spark, f"{root}/bronze")
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed into current state and KPI deltas, then refresh the 34 gold tables.
+
+    Returns the refreshed gold manifest (table_name, row_count) over current customers.
+    """
+    root = work_dir(spark, "gold_refresh")
+    events = stream_sources.updates_stream(spark, data_dir, "customer_updates.parquet")
+    query = gold_refresh.start_gold_refresh(
+        read_customers(spark, data_dir), events, f"{root}/state", f"{root}/deltas", f"{root}/checkpoint"
+    )
+    _run_to_end(query)
+    return gold_refresh.publish_gold(spark, f"{root}/state", f"{root}/deltas", f"{root}/gold")

@@ -94,13 +94,14 @@ def card_prospects(s: DataFrame) -> DataFrame:
     )
 
 
-def exited_by_age_group(s: DataFrame) -> DataFrame:
+def exited_by_age_group(s: DataFrame, tie_breaker: str = "RowNumber") -> DataFrame:
     """Exited customers in age-group order (text order, NULL first).
 
-    RowNumber is a second sort key: the order within a group is free, and the
-    extra key lets the range partitioner split a large group across tasks.
+    ``tie_breaker`` is a second sort key: the order within a group is free,
+    and the extra key lets the range partitioner split a large group across
+    tasks instead of sorting a whole age group in one.
     """
-    return s.filter(F.col("Exited") == 1).orderBy(F.col("Age_Group").asc_nulls_first(), "RowNumber")
+    return s.filter(F.col("Exited") == 1).orderBy(F.col("Age_Group").asc_nulls_first(), tie_breaker)
 
 
 def multi_product_customers(s: DataFrame, more_than: int = 2) -> DataFrame:
@@ -108,9 +109,9 @@ def multi_product_customers(s: DataFrame, more_than: int = 2) -> DataFrame:
     return s.filter(F.col("NumOfProducts") > more_than)
 
 
-def active_under_40(s: DataFrame, below_age: int = 40) -> DataFrame:
-    """Active members younger than ``below_age``, in row-number order."""
-    return s.filter((F.col("Age") < below_age) & (F.col("IsActiveMember") == 1)).orderBy("RowNumber")
+def active_under_40(s: DataFrame, below_age: int = 40, order_by: str = "RowNumber") -> DataFrame:
+    """Active members younger than ``below_age``, in row-number (``order_by``) order."""
+    return s.filter((F.col("Age") < below_age) & (F.col("IsActiveMember") == 1)).orderBy(order_by)
 
 
 def balance_extremes(s: DataFrame) -> DataFrame:
@@ -280,6 +281,19 @@ KPIS = [
 ]
 
 
+# KPIs whose result is returned sorted.
+ORDERED_KPIS = {
+    "mean_score_by_age_group",
+    "exited_by_age_group",
+    "cardholders_by_age_group",
+    "active_by_age_group",
+    "mean_balance_by_age_group",
+    "mean_tenure_by_age_group",
+    "mean_salary_by_age_group",
+    "active_under_40",
+}
+
+
 def gold_table_name(n: int) -> str:
     return f"gold_kpi_{n}"
 

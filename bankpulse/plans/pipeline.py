@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankpulse.plans import kpis
-from bankpulse.plans.kpis import KPIS, gold_table_name
+from bankpulse.plans.kpis import KPIS, ORDERED_KPIS, gold_table_name
 from bankpulse.plans.silver import to_silver
 from bankpulse.sources import tables
 
@@ -34,6 +34,15 @@ def layer_paths(root: str) -> dict:
     return {"bronze": f"{root}/bronze", "silver": f"{root}/silver", "gold": f"{root}/gold"}
 
 
+def sized_for_writing(df: DataFrame, ordered: bool) -> DataFrame:
+    """Let adaptive execution size the output files of a result (small results become one file).
+
+    Sorted results keep their range partitioning, which adaptive execution
+    already coalesces; unsorted ones get a rebalance.
+    """
+    return df if ordered else df.hint("rebalance")
+
+
 def store(df: DataFrame, path: str, name: str) -> DataFrame:
     """Write ``df`` as the table's new content, compact it, bind ``name`` to it, read it back."""
     spark = df.sparkSession
@@ -70,10 +79,10 @@ def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELI
     gold_root = layer_paths(root)["gold"]
 
     def build(item):
-        n, (_, kpi) = item
+        n, (kpi_name, kpi) = item
         name = gold_table_name(n)
         path = f"{gold_root}/{name}"
-        tables.overwrite(kpi(silver), path)
+        tables.overwrite(sized_for_writing(kpi(silver), kpi_name in ORDERED_KPIS), path)
         tables.compact(spark, path)
         tables.register(spark, name, path)
         return name, path

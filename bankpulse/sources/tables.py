@@ -212,6 +212,8 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     """
     live = _live(spark, path)
     dirs = [f"{path}/data/{c['version']}" for c in live]
+    if len(live) == 1 and len(spark.read.parquet(*dirs).inputFiles()) <= 1:
+        return False
     files, size = file_stats(spark, dirs)
     wanted = max(1, -(-size // target_file_bytes))
     if files <= wanted and len(live) == 1:
