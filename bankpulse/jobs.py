@@ -116,6 +116,16 @@ def churn_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.churn_rate_by_country(silver_of(spark, data_dir))
 
 
+def churn_rate_by_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per number of products held."""
+    return insights.churn_rate_by_product_count(silver_of(spark, data_dir))
+
+
+def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per year of tenure."""
+    return insights.churn_rate_by_tenure(silver_of(spark, data_dir))
+
+
 def approx_distinct_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct cleaned surnames."""
     return insights.approx_distinct_surnames(silver_of(spark, data_dir))

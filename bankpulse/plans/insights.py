@@ -39,6 +39,16 @@ def churn_rate_by_country(s: DataFrame) -> DataFrame:
     return churn_rate_by(s, "Geography")
 
 
+def churn_rate_by_product_count(s: DataFrame) -> DataFrame:
+    """Churn rate per number of products held."""
+    return churn_rate_by(s, "NumOfProducts")
+
+
+def churn_rate_by_tenure(s: DataFrame) -> DataFrame:
+    """Churn rate per whole year of tenure."""
+    return churn_rate_by(s, "Tenure")
+
+
 def approx_distinct_surnames(s: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """One row: estimated number of distinct non-NULL cleaned surnames ('' counts)."""
     return s.agg(F.approx_count_distinct("Surname", rsd=relative_sd).cast("long").alias("distinct_surnames"))
@@ -92,6 +102,8 @@ def _churn_sql(key):
 
 CHURN_RATE_BY_AGE_GROUP_SQL = _churn_sql("Age_Group")
 CHURN_RATE_BY_COUNTRY_SQL = _churn_sql("Geography")
+CHURN_RATE_BY_PRODUCT_COUNT_SQL = _churn_sql("NumOfProducts")
+CHURN_RATE_BY_TENURE_SQL = _churn_sql("Tenure")
 
 SURNAME_SPELLING_VARIANTS_SQL = WITH_SILVER + """, v AS (
   SELECT lower(trim(Surname, ' ')) AS norm_surname, Surname FROM s WHERE Surname IS NOT NULL)

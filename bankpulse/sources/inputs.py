@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.schema import (
     CSV_LINES_SCHEMA,
+    EXTRACT_SCHEMA,
     EXTRACT_TYPES,
     LANDED_FILES_SCHEMA,
     UPDATES_SCHEMA,
@@ -56,3 +57,33 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery control records (``landed_files``)."""
     df = spark.read.parquet(table_path(data_dir, "landed_files"))
     return conform(df, {f.name: f.dataType for f in LANDED_FILES_SCHEMA.fields})
+
+
+# RFC 4180 files: a doubled quote escapes a quote, text fields keep their
+# blanks, and an empty field (quoted or not) reads as NULL, as in the line parser.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def read_customer_csv(spark: SparkSession, path: str, schema=EXTRACT_SCHEMA, infer_types: bool = False) -> DataFrame:
+    """Headed customer CSV files as a typed table.
+
+    With a declared schema (the default) no inference pass is made and the
+    header is checked against the schema's column names. ``infer_types``
+    instead samples the data to guess types, as ad-hoc exploration would.
+    """
+    reader = spark.read.options(**CSV_OPTIONS)
+    if infer_types:
+        reader = reader.option("inferSchema", "true")
+    else:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    return reader.csv(path)
+
+
+def write_customer_csv(df: DataFrame, path: str) -> None:
+    """Write a customer table as headed CSV files (text fields kept verbatim)."""
+    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)

@@ -14,6 +14,8 @@ CASES = {
     "top_surnames": insights.TOP_SURNAMES_SQL,
     "churn_rate_by_age_group": insights.CHURN_RATE_BY_AGE_GROUP_SQL,
     "churn_rate_by_country": insights.CHURN_RATE_BY_COUNTRY_SQL,
+    "churn_rate_by_product_count": insights.CHURN_RATE_BY_PRODUCT_COUNT_SQL,
+    "churn_rate_by_tenure": insights.CHURN_RATE_BY_TENURE_SQL,
     "surname_spelling_variants": insights.SURNAME_SPELLING_VARIANTS_SQL,
     "customer_current_state": changes.CUSTOMER_CURRENT_STATE_SQL,
     "customer_as_of": changes.CUSTOMER_AS_OF_SQL,
