@@ -26,9 +26,11 @@ from bankpulse.schema import CSV_HEADER, EXTRACT_COLUMNS, EXTRACT_TYPES
 # right after a comma.
 FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"?|[^,]*)'
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BLANKS = r"^[ \t]+|[ \t]+$"
+# A field is valid for a numeric column when it is empty or blank, or when,
+# blanks at either end aside, it matches the column type's pattern.
+INTEGER_PATTERN = r"^[ \t]*([+-]?[0-9]+)?[ \t]*$"
+DOUBLE_PATTERN = r"^[ \t]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)?[ \t]*$"
+BLANKS = " \t"
 
 FIELD_COUNT = len(EXTRACT_COLUMNS)
 
@@ -56,18 +58,17 @@ def split_fields(text: Column) -> Column:
 
 
 def _numeric_text(field: Column) -> Column:
-    return F.regexp_replace(field, BLANKS, "")
+    return F.btrim(field, F.lit(BLANKS))
 
 
 def _is_valid_value(field: Column, dtype) -> Column:
     if isinstance(dtype, T.StringType):
         return F.lit(True)
-    text = _numeric_text(field)
     if isinstance(dtype, T.DoubleType):
-        ok = text.rlike(DOUBLE_PATTERN)
-    else:
-        ok = text.rlike(INTEGER_PATTERN) & text.try_cast(dtype).isNotNull()
-    return (text == "") | ok
+        return field.rlike(DOUBLE_PATTERN)
+    # The pattern admits only digits; the cast then rejects out-of-range values.
+    text = _numeric_text(field)
+    return field.rlike(INTEGER_PATTERN) & ((text == "") | text.try_cast(dtype).isNotNull())
 
 
 def _typed_value(field: Column, dtype) -> Column:
