@@ -218,9 +218,10 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     wanted = max(1, -(-size // target_file_bytes))
     if files <= wanted and len(live) == 1:
         return False
+    # Bin-pack: coalescing merges neighbouring input splits without a shuffle.
     current = read(spark, path)
     version = new_version()
-    _write_data(current.repartition(wanted), path, version)
+    _write_data(current.coalesce(wanted), path, version)
     _commit(spark, path, version, "full")
     return True
 
