@@ -146,6 +146,11 @@ def surname_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 AS_OF_DEFAULT = "2025-07-01 00:00:00"
 
 
+def utc_instant(text: str):
+    """A timestamp literal read as UTC whatever the session time zone is."""
+    return F.to_timestamp(F.lit(f"{text}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
 def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current record of every customer: extract merged with the change feed.
 
@@ -161,9 +166,7 @@ def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_as_of(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Every customer's record as it stood at ``as_of`` (UTC)."""
-    return changes.current_state(
-        read_customers(spark, data_dir), read_updates(spark, data_dir), F.to_timestamp(F.lit(as_of))
-    )
+    return changes.current_state(read_customers(spark, data_dir), read_updates(spark, data_dir), utc_instant(as_of))
 
 
 def silver_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
