@@ -5,6 +5,8 @@ these are aggregations with partial aggregation, so a hot key or a large
 group of copies is reduced inside each task before the shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,21 +43,28 @@ def conflicting_customer_ids(customers: DataFrame) -> DataFrame:
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: total rows, NULL rows and distinct non-NULL values.
 
-    One aggregation pass computes every column's figures (Spark expands the
-    distinct counts into a single shuffle); the one-row result is then turned
-    into one row per column.
+    Each column is profiled by a two-level aggregation over that column
+    alone: rows are first grouped by value (partially in every task, so the
+    shuffle carries each task's distinct values, not its rows), then the
+    value groups are summed. The branches are unioned into one row per
+    column; each reads a single column of the columnar input.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(table.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = table.agg(*aggs)
-    entries = ", ".join(
-        f"'{c}', _rows, _rows - _nn{i}, _d{i}" for i, c in enumerate(table.columns)
-    )
-    return wide.selectExpr(
-        f"stack({len(table.columns)}, {entries}) AS (column_name, rows, nulls, distinct_values)"
-    )
+    parts = []
+    for c in table.columns:
+        values = table.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            values.agg(
+                F.sum("_n").alias("rows"),
+                F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+                F.count(c).alias("distinct_values"),
+            ).select(
+                F.lit(c).alias("column_name"),
+                F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+                F.col("nulls").cast("long").alias("nulls"),
+                "distinct_values",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 DEDUPLICATED_CUSTOMERS_SQL = "SELECT DISTINCT * FROM bank_customers"
