@@ -20,7 +20,9 @@ def _loaded_files(spark, log_path: str):
     return tables.read(spark, log_path)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, bronze_path: str, quarantine_path: str, log_path: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, bronze_path: str, quarantine_path: str, log_path: str,
+                 stream: str = "") -> None:
+    """Load one batch of lines; commits are tagged with ``stream`` and the batch id."""
     spark = batch.sparkSession
     lines = batch.dropDuplicates(["file_name", "line_no"])
     loaded = _loaded_files(spark, log_path)
@@ -28,7 +30,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, bronze_path: str, quarantine_p
         lines = lines.join(loaded.select("file_name"), on="file_name", how="left_anti")
     parsed = parse_lines(lines).persist()
     try:
-        token = f"batch-{batch_id}"
+        token = f"{stream}#{batch_id}"
         tables.append(typed_records(parsed), bronze_path, token=token)
         tables.append(rejected_lines(parsed), quarantine_path, token=token)
         files = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -42,7 +44,7 @@ def start_csv_ingest(lines_stream: DataFrame, bronze_path: str, quarantine_path:
     """Start the ingestion stream; returns the StreamingQuery."""
     return (
         lines_stream.writeStream.foreachBatch(
-            lambda b, i: ingest_batch(b, i, bronze_path, quarantine_path, log_path)
+            lambda b, i: ingest_batch(b, i, bronze_path, quarantine_path, log_path, checkpoint)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

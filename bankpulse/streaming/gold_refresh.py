@@ -39,16 +39,19 @@ def init_gold_state(extract: DataFrame, state_path: str, deltas_path: str) -> No
         tables.overwrite(incremental.kpi_deltas(_current(tables.read(spark, state_path)), 1), deltas_path)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: str) -> None:
-    """Merge one batch into the state and append its KPI deltas, each at most once."""
+def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: str, stream: str = "") -> None:
+    """Merge one batch into the state and append its KPI deltas, each at most once.
+
+    Commits are tagged with ``stream`` (the checkpoint location) and the batch id.
+    """
     spark = batch.sparkSession
     stored = tables.read(spark, state_path)
     changed = newer_than_stored(_silver_shaped(state_rows(latest_events(batch))), stored).persist()
     try:
         before = _current(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
         deltas = incremental.kpi_deltas(before, -1).unionByName(incremental.kpi_deltas(_current(changed), 1))
-        tables.append(deltas, deltas_path, token=f"deltas-{batch_id}")
-        tables.merge(changed, state_path, key="CustomerId", token=f"state-{batch_id}")
+        tables.append(deltas, deltas_path, token=f"{stream}#deltas-{batch_id}")
+        tables.merge(changed, state_path, key="CustomerId", token=f"{stream}#state-{batch_id}")
     finally:
         changed.unpersist()
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
@@ -61,7 +64,7 @@ def start_gold_refresh(extract: DataFrame, events_stream: DataFrame, state_path:
     """Start the stream that keeps state and deltas current; returns the StreamingQuery."""
     init_gold_state(extract, state_path, deltas_path)
     return (
-        events_stream.writeStream.foreachBatch(lambda b, i: apply_batch(b, i, state_path, deltas_path))
+        events_stream.writeStream.foreachBatch(lambda b, i: apply_batch(b, i, state_path, deltas_path, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -51,7 +51,7 @@ def start_updates_per_day(events_stream: DataFrame, result_path: str, checkpoint
     counts = daily_counts(events_stream.dropDuplicates(["update_id"]))
 
     def commit(batch: DataFrame, batch_id: int):
-        tables.merge(batch, result_path, key="day", token=f"batch-{batch_id}")
+        tables.merge(batch, result_path, key="day", token=f"{checkpoint}#{batch_id}")
 
     return (
         counts.writeStream.outputMode("update")
@@ -82,8 +82,12 @@ def init_customer_state(extract: DataFrame, state_path: str, counts_path: str) -
         tables.overwrite(_country_deltas(visible(tables.read(spark, state_path)), 1), counts_path)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: str) -> None:
-    """Merge one batch of events into the state and the country counts, at most once."""
+def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: str, stream: str = "") -> None:
+    """Merge one batch of events into the state and the country counts, at most once.
+
+    Commits are tagged with ``stream`` (the checkpoint location) and the batch
+    id, so a replay of the same batch by the same stream is skipped.
+    """
     spark = batch.sparkSession
     stored = tables.read(spark, state_path)
     changed = newer_than_stored(state_rows(latest_events(batch)), stored).persist()
@@ -91,8 +95,8 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: s
         before = visible(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
         after = visible(changed)
         deltas = _country_deltas(before, -1).unionByName(_country_deltas(after, 1))
-        tables.append(deltas, counts_path, token=f"counts-{batch_id}")
-        tables.merge(changed, state_path, key="CustomerId", token=f"state-{batch_id}")
+        tables.append(deltas, counts_path, token=f"{stream}#counts-{batch_id}")
+        tables.merge(changed, state_path, key="CustomerId", token=f"{stream}#state-{batch_id}")
     finally:
         changed.unpersist()
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
@@ -105,7 +109,7 @@ def start_customer_state(extract: DataFrame, events_stream: DataFrame, state_pat
     """Start applying the feed to the stored state; returns the StreamingQuery."""
     init_customer_state(extract, state_path, counts_path)
     return (
-        events_stream.writeStream.foreachBatch(lambda b, i: apply_batch(b, i, state_path, counts_path))
+        events_stream.writeStream.foreachBatch(lambda b, i: apply_batch(b, i, state_path, counts_path, checkpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -63,9 +63,11 @@ def test_customer_state_stream_with_restart(spark, feed):
     _run(updates.start_customer_state(extract, updates_stream(spark, source, max_files_per_trigger=1), *args))
     _drop_files(table, source, parts, 2, len(parts))
     _run(updates.start_customer_state(extract, updates_stream(spark, source, max_files_per_trigger=1), *args))
-    # A replayed batch is skipped: applying the last batch again changes nothing.
+    # Replaying a batch changes nothing: under its own token it is skipped, and
+    # under a fresh one its events are no newer than the stored state.
     last = spark.read.parquet(f"{source}/part-{len(parts) - 1:04d}.parquet")
-    updates.apply_batch(last, 10_000, f"{root}/state", f"{root}/counts")
+    updates.apply_batch(last, 1, f"{root}/state", f"{root}/counts", f"{root}/ckpt")
+    updates.apply_batch(last, 10_000, f"{root}/state", f"{root}/counts", "another-stream")
     con = duck(feed)
     state = updates.read_current_customers(spark, f"{root}/state").select(*changes.STATE_COLUMNS)
     assert_same_rows(spark_rows(state), duck_rows(con, changes.CUSTOMER_CURRENT_STATE_SQL))
