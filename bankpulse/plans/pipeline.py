@@ -92,6 +92,19 @@ def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELI
     return reduce(DataFrame.unionByName, [_count_rows(spark, path, name) for name, path in built])
 
 
+def _segments(path: str) -> list:
+    scheme, _, rest = path.rpartition("://")
+    return [scheme] + [p for p in rest.split("/") if p not in ("", ".")]
+
+
+def check_disjoint(source: str, destination: str) -> None:
+    """Reject a destination equal to, inside, or containing the source folder."""
+    a, b = _segments(source), _segments(destination)
+    shorter = min(len(a), len(b))
+    if a[:shorter] == b[:shorter]:
+        raise ValueError(f"export destination {destination!r} overlaps the gold tables at {source!r}")
+
+
 def gold_publish(spark: SparkSession, root: str, destination: str, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
     """Replace the export at ``destination`` with the current gold tables.
 
@@ -102,6 +115,7 @@ def gold_publish(spark: SparkSession, root: str, destination: str, parallelism:
     intact. Returns (table_name, row_count) read back from the destination.
     """
     gold_root = layer_paths(root)["gold"]
+    check_disjoint(gold_root, destination)
     names = [gold_table_name(n) for n in range(1, len(KPIS) + 1)]
 
     def copy(name):

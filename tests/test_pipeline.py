@@ -1,5 +1,7 @@
 """The full refresh: bronze, silver, gold and export."""
 
+import pytest
+
 from bankpulse.plans import kpis, pipeline
 from bankpulse.plans.silver import to_silver
 from bankpulse.session import work_dir
@@ -41,3 +43,15 @@ def test_publish_replaces_export_contents(spark, small_dir):
     exported = {r["table_name"]: r["row_count"] for r in pipeline.gold_publish(spark, root, destination).collect()}
     assert exported == manifest
     assert "gold_kpi_99" not in exported
+
+
+@pytest.mark.parametrize("suffix", ["/gold", "/gold/gold_kpi_1", ""])
+def test_publish_rejects_a_destination_overlapping_gold(spark, suffix):
+    root = work_dir(spark, "t-overlap")
+    with pytest.raises(ValueError):
+        pipeline.gold_publish(spark, root, root + suffix)
+
+
+def test_disjoint_paths_are_accepted():
+    pipeline.check_disjoint("s3a://bank/refresh/gold", "s3a://bank/export")
+    pipeline.check_disjoint("/data/refresh/gold", "/data/refresh/gold_export")
