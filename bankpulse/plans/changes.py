@@ -29,6 +29,16 @@ STATE_COLUMNS = ["CustomerId", *ATTRIBUTE_COLUMNS, "last_update_id", "last_chang
 # so that an older event arriving later cannot bring it back.
 DELETED = "deleted"
 
+# The stored state is partitioned by a hash bucket of CustomerId, so that a
+# batch of changes reads only the buckets of its own customers. Choose the
+# bucket count so that a bucket holds about one target file (~128 MB).
+BUCKET = "_bucket"
+STATE_BUCKETS = 64
+
+
+def with_state_bucket(rows: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("CustomerId"), F.lit(buckets)).cast("int"))
+
 
 def distinct_events(updates: DataFrame) -> DataFrame:
     """The feed with each update_id once (copies are identical rows)."""
@@ -122,7 +132,9 @@ def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
     An event wins over the stored one if it has a later changed_at, or the
     same changed_at and a larger update_id; extract rows (no event) always
-    lose. Only the stored rows of the candidates' customers are read.
+    lose. Only the stored rows of the candidates' customers are used; pass
+    the state through :func:`stored_buckets_of` first to read only their
+    buckets.
     """
     s = stored.select(
         "CustomerId", F.col("last_changed_at").alias("_s_at"), F.col("last_update_id").alias("_s_id")
@@ -136,9 +148,22 @@ def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.filter(newer).drop("_s_at", "_s_id")
 
 
+def stored_buckets_of(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The stored state restricted to the buckets the candidates fall in.
+
+    The bucket ids (at most the bucket count, whatever the data size) are
+    gathered first, so the filter is a literal list and prunes the state's
+    bucket folders at the scan.
+    """
+    if BUCKET not in stored.columns or BUCKET not in candidates.columns:
+        return stored
+    touched = [r[0] for r in candidates.select(BUCKET).distinct().collect()]
+    return stored.filter(F.col(BUCKET).isin(touched))
+
+
 def visible(state: DataFrame) -> DataFrame:
-    """Current customers: stored state without tombstones."""
-    return state.filter(~F.col(DELETED)).drop(DELETED)
+    """Current customers: stored state without tombstones (and without the bucket column)."""
+    return state.filter(~F.col(DELETED)).drop(DELETED, BUCKET)
 
 
 def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=None) -> DataFrame:
@@ -154,9 +179,13 @@ def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=
     spark = extract.sparkSession
     shape = shape or (lambda df: df)
     if not tables.exists(spark, path):
-        tables.overwrite(shape(base_state_rows(extract)), path)
-    winners = shape(state_rows(latest_events(updates)))
-    tables.merge(newer_than_stored(winners, tables.read(spark, path)), path, key="CustomerId")
+        tables.overwrite(with_state_bucket(shape(base_state_rows(extract))), path, partitioned_by=BUCKET)
+    winners = with_state_bucket(shape(state_rows(latest_events(updates)))).persist()
+    try:
+        stored = stored_buckets_of(tables.read(spark, path), winners)
+        tables.merge(newer_than_stored(winners, stored), path, key="CustomerId")
+    finally:
+        winners.unpersist()
     return visible(tables.read(spark, path))
 
 

@@ -22,6 +22,7 @@ writing process keeps the commit list it has read or written in memory, so
 repeated reads of a table it maintains do not list the commit folder again.
 """
 
+import json
 import threading
 import time
 import uuid
@@ -38,6 +39,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("key", T.StringType()),
         T.StructField("token", T.StringType()),
+        T.StructField("partitioned_by", T.StringType()),
+        T.StructField("schema", T.StringType()),
     ]
 )
 
@@ -53,12 +56,15 @@ _KNOWN = {}
 _KNOWN_LOCK = threading.Lock()
 
 
-def _commit(spark: SparkSession, path: str, version: str, kind: str, key: str = None, token: str = None):
+def _commit(spark: SparkSession, path: str, version: str, kind: str, schema: T.StructType, key: str = None,
+            token: str = None, partitioned_by: str = None):
     history = commits(spark, path)
-    record = spark.createDataFrame([(version, kind, key, token)], _COMMIT_SCHEMA)
+    entry = {"version": version, "kind": kind, "key": key, "token": token, "partitioned_by": partitioned_by,
+             "schema": schema.json()}
+    record = spark.createDataFrame([tuple(entry[f.name] for f in _COMMIT_SCHEMA.fields)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{version}")
     with _KNOWN_LOCK:
-        _KNOWN[path] = history + [{"version": version, "kind": kind, "key": key, "token": token}]
+        _KNOWN[path] = history + [entry]
 
 
 def forget(path: str = None) -> None:
@@ -100,17 +106,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(commits(spark, path))
 
 
-def _write_data(df: DataFrame, path: str, version: str) -> str:
+def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = None) -> str:
     target = f"{path}/data/{version}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = df.write.mode("errorifexists")
+    if partitioned_by:
+        writer = writer.partitionBy(partitioned_by)
+    writer.parquet(target)
     return target
 
 
-def overwrite(df: DataFrame, path: str) -> str:
-    """Replace the table's content with ``df``; atomic for readers. Returns the version."""
+def overwrite(df: DataFrame, path: str, partitioned_by: str = None) -> str:
+    """Replace the table's content with ``df``; atomic for readers. Returns the version.
+
+    ``partitioned_by`` names a column written as folders, so that filters on
+    it skip whole folders when the table is read.
+    """
     version = new_version()
-    _write_data(df, path, version)
-    _commit(df.sparkSession, path, version, "full")
+    _write_data(df, path, version, partitioned_by)
+    _commit(df.sparkSession, path, version, "full", df.schema, partitioned_by=partitioned_by)
     return version
 
 
@@ -121,7 +134,7 @@ def append(df: DataFrame, path: str, token: str = None) -> str:
         return None
     version = new_version()
     _write_data(df, path, version)
-    _commit(spark, path, version, "append", token=token)
+    _commit(spark, path, version, "append", df.schema, token=token)
     return version
 
 
@@ -138,7 +151,7 @@ def merge(changes: DataFrame, path: str, key: str, token: str = None) -> str:
         return None
     version = new_version()
     _write_data(changes, path, version)
-    _commit(spark, path, version, "merge", key=key, token=token)
+    _commit(spark, path, version, "merge", changes.schema, key=key, token=token)
     return version
 
 
@@ -157,6 +170,15 @@ def data_dirs(spark: SparkSession, path: str) -> list:
     return [f"{path}/data/{c['version']}" for c in _live(spark, path)]
 
 
+def _read_versions(spark: SparkSession, path: str, versions: list) -> DataFrame:
+    """Read the data of commits sharing one layout, with the schema recorded at commit time."""
+    reader = spark.read
+    schema = versions[-1].get("schema")
+    if schema:
+        reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+    return reader.parquet(*[f"{path}/data/{c['version']}" for c in versions])
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The table's current rows.
 
@@ -169,14 +191,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     merges = [c for c in live if c["kind"] == "merge"]
     base = None
     if base_commits:
-        base = spark.read.parquet(*[f"{path}/data/{c['version']}" for c in base_commits])
+        base = _read_versions(spark, path, base_commits)
     if not merges:
         return base
     key = merges[0]["key"]
-    parts = [
-        spark.read.parquet(f"{path}/data/{c['version']}").withColumn(SEQ, F.lit(i))
-        for i, c in enumerate(merges)
-    ]
+    parts = [_read_versions(spark, path, [c]).withColumn(SEQ, F.lit(i)) for i, c in enumerate(merges)]
     changes = parts[0]
     for p in parts[1:]:
         changes = changes.unionByName(p, allowMissingColumns=True)
@@ -212,17 +231,25 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     """
     live = _live(spark, path)
     dirs = [f"{path}/data/{c['version']}" for c in live]
-    if len(live) == 1 and len(spark.read.parquet(*dirs).inputFiles()) <= 1:
+    if len(live) == 1 and (live[0].get("partitioned_by") or len(_read_versions(spark, path, live).inputFiles()) <= 1):
+        # A single version that is one file, or laid out in folders (one file per folder
+        # value after compaction), has nothing to fold or pack.
         return False
     files, size = file_stats(spark, dirs)
     wanted = max(1, -(-size // target_file_bytes))
     if files <= wanted and len(live) == 1:
         return False
-    # Bin-pack: coalescing merges neighbouring input splits without a shuffle.
     current = read(spark, path)
     version = new_version()
-    _write_data(current.coalesce(wanted), path, version)
-    _commit(spark, path, version, "full")
+    partitioned_by = live[0].get("partitioned_by")
+    if partitioned_by:
+        # One file per folder value: rows of a folder are gathered into one task.
+        packed = current.repartition(partitioned_by)
+    else:
+        # Bin-pack: coalescing merges neighbouring input splits without a shuffle.
+        packed = current.coalesce(wanted)
+    _write_data(packed, path, version, partitioned_by)
+    _commit(spark, path, version, "full", current.schema, partitioned_by=partitioned_by)
     return True
 
 

@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from bankpulse.functions.banding import age_group
 from bankpulse.functions.text import clean_surname
 from bankpulse.plans import incremental
-from bankpulse.plans.changes import base_state_rows, latest_events, newer_than_stored, state_rows, visible
+from bankpulse.plans.changes import (
+    BUCKET,
+    base_state_rows,
+    latest_events,
+    newer_than_stored,
+    state_rows,
+    stored_buckets_of,
+    visible,
+    with_state_bucket,
+)
 from bankpulse.plans.kpis import ORDERED_KPIS, gold_table_name
 from bankpulse.sources import tables
 
@@ -34,7 +43,7 @@ def _current(state: DataFrame) -> DataFrame:
 def init_gold_state(extract: DataFrame, state_path: str, deltas_path: str) -> None:
     spark = extract.sparkSession
     if not tables.exists(spark, state_path):
-        tables.overwrite(_silver_shaped(base_state_rows(extract)), state_path)
+        tables.overwrite(with_state_bucket(_silver_shaped(base_state_rows(extract))), state_path, partitioned_by=BUCKET)
     if not tables.exists(spark, deltas_path):
         tables.overwrite(incremental.kpi_deltas(_current(tables.read(spark, state_path)), 1), deltas_path)
 
@@ -45,8 +54,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: s
     Commits are tagged with ``stream`` (the checkpoint location) and the batch id.
     """
     spark = batch.sparkSession
-    stored = tables.read(spark, state_path)
-    changed = newer_than_stored(_silver_shaped(state_rows(latest_events(batch))), stored).persist()
+    candidates = with_state_bucket(_silver_shaped(state_rows(latest_events(batch)))).persist()
+    stored = stored_buckets_of(tables.read(spark, state_path), candidates)
+    changed = newer_than_stored(candidates, stored).persist()
     try:
         before = _current(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
         deltas = incremental.kpi_deltas(before, -1).unionByName(incremental.kpi_deltas(_current(changed), 1))
@@ -54,6 +64,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: s
         tables.merge(changed, state_path, key="CustomerId", token=f"{stream}#state-{batch_id}")
     finally:
         changed.unpersist()
+        candidates.unpersist()
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
         tables.compact(spark, state_path)
         tables.compact(spark, deltas_path)

@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankpulse.plans.changes import (
+    BUCKET,
     CUSTOMER_CURRENT_STATE_SQL,
     base_state_rows,
     latest_events,
     newer_than_stored,
     state_rows,
+    stored_buckets_of,
     visible,
+    with_state_bucket,
 )
 from bankpulse.sources import tables
 
@@ -77,7 +80,7 @@ def init_customer_state(extract: DataFrame, state_path: str, counts_path: str) -
     """Store the extract's latest records as the base state and its country counts (first run only)."""
     spark = extract.sparkSession
     if not tables.exists(spark, state_path):
-        tables.overwrite(base_state_rows(extract), state_path)
+        tables.overwrite(with_state_bucket(base_state_rows(extract)), state_path, partitioned_by=BUCKET)
     if not tables.exists(spark, counts_path):
         tables.overwrite(_country_deltas(visible(tables.read(spark, state_path)), 1), counts_path)
 
@@ -89,8 +92,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: s
     id, so a replay of the same batch by the same stream is skipped.
     """
     spark = batch.sparkSession
-    stored = tables.read(spark, state_path)
-    changed = newer_than_stored(state_rows(latest_events(batch)), stored).persist()
+    candidates = with_state_bucket(state_rows(latest_events(batch))).persist()
+    stored = stored_buckets_of(tables.read(spark, state_path), candidates)
+    changed = newer_than_stored(candidates, stored).persist()
     try:
         before = visible(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
         after = visible(changed)
@@ -99,6 +103,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: s
         tables.merge(changed, state_path, key="CustomerId", token=f"{stream}#state-{batch_id}")
     finally:
         changed.unpersist()
+        candidates.unpersist()
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
         tables.compact(spark, state_path)
         tables.compact(spark, counts_path)

@@ -1,5 +1,7 @@
 """Streaming jobs: the final state is independent of batch sizes, stops and restarts."""
 
+import contextlib
+import io
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from bankpulse.plans import changes
 from bankpulse.plans.ingest import csv_scan
 from bankpulse.session import work_dir
+from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_csv_lines, read_customers, read_updates
 from bankpulse.streaming import csv_ingest, updates
 from bankpulse.streaming.sources import csv_lines_stream, updates_stream
@@ -94,3 +97,19 @@ def test_csv_stream_ingest_reads_each_file_once(spark, feed):
     got = spark_rows(csv_ingest.read_bronze(spark, f"{root}/bronze"))
     want = spark_rows(csv_scan(read_csv_lines(spark, feed)))
     assert_same_rows(got, want)
+
+
+def test_batch_reads_only_its_customers_buckets(spark, feed):
+    root = work_dir(spark, "t-buckets")
+    extract = read_customers(spark, feed)
+    state = changes.upsert_state_table(extract, read_updates(spark, feed), f"{root}/state")
+    assert state.count() > 0
+    one_customer = changes.with_state_bucket(extract.limit(1).select("CustomerId"))
+    stored = changes.stored_buckets_of(tables.read(spark, f"{root}/state"), one_customer)
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        stored.explain("formatted")
+    pruned = [line for line in printed.getvalue().splitlines() if line.startswith("PartitionFilters: [isnotnull(_bucket")]
+    assert pruned and all(" IN (" in line or " = " in line for line in pruned)
+    read_buckets = {r[0] for r in stored.select(changes.BUCKET).distinct().collect()}
+    assert len(read_buckets) == 1
