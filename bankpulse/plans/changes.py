@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions.banding import age_group
 from bankpulse.functions.text import clean_surname
+from bankpulse.operators.ordered import BUCKET as BUCKET_OF_TIME
 from bankpulse.operators.ordered import min_of_later, next_value, previous_row, with_buckets
 from bankpulse.schema import ATTRIBUTE_COLUMNS
 from bankpulse.sources import tables
@@ -205,6 +206,18 @@ def upsert_silver_state_table(extract: DataFrame, updates: DataFrame, path: str)
 ORDER = ["changed_at", "update_id"]
 
 
+def bucketed_events(updates: DataFrame, columns: list) -> DataFrame:
+    """Distinct events clustered by (CustomerId, hour bucket of changed_at).
+
+    One shuffle places the events; the de-duplication (a copy shares its
+    customer and bucket), the in-bucket windows and the bucket summaries all
+    reuse that placement instead of shuffling the events again.
+    """
+    events = with_buckets(updates.select(*columns), "changed_at")
+    clustered = events.repartition("CustomerId", BUCKET_OF_TIME)
+    return clustered.dropDuplicates(["CustomerId", BUCKET_OF_TIME, "update_id"])
+
+
 def history(updates: DataFrame) -> DataFrame:
     """Versioned history (SCD type 2): one row per distinct event with its validity interval.
 
@@ -213,8 +226,8 @@ def history(updates: DataFrame) -> DataFrame:
     bucketed two-level scan, so a customer with a huge number of events is
     spread over many tasks.
     """
-    events = with_buckets(distinct_events(updates), "changed_at")
-    nxt = next_value(events, "CustomerId", ORDER, "changed_at", "valid_to")
+    columns = ["CustomerId", "update_id", "op", "changed_at", *ATTRIBUTE_COLUMNS]
+    nxt = next_value(bucketed_events(updates, columns), "CustomerId", ORDER, "changed_at", "valid_to")
     return nxt.select(
         "CustomerId",
         "update_id",
@@ -232,7 +245,7 @@ def late_updates(updates: DataFrame) -> DataFrame:
     For each event, the minimum landed_at over the customer's later events
     (in change order) is compared with its own landed_at.
     """
-    events = with_buckets(distinct_events(updates).select("update_id", "CustomerId", "changed_at", "landed_at"), "changed_at")
+    events = bucketed_events(updates, ["update_id", "CustomerId", "changed_at", "landed_at"])
     scanned = min_of_later(events, "CustomerId", ORDER, "landed_at", "_later_min")
     return scanned.filter(F.col("_later_min") < F.col("landed_at")).select(
         "update_id",
@@ -260,10 +273,7 @@ def churn_events(extract: DataFrame, updates: DataFrame) -> DataFrame:
     RowNumber. The previous event comes from a bucketed two-level scan; the
     extract record is joined only where an event is a customer's first.
     """
-    events = with_buckets(
-        distinct_events(updates).select("CustomerId", "update_id", "op", "changed_at", "Geography", "Age", "Exited"),
-        "changed_at",
-    )
+    events = bucketed_events(updates, ["CustomerId", "update_id", "op", "changed_at", "Geography", "Age", "Exited"])
     scanned = previous_row(events, "CustomerId", ORDER, ["op", "Exited"], "_prev")
     candidates = scanned.filter((F.col("op") == "upsert") & (F.col("Exited") == 1))
     base = latest_extract_records(extract).select("CustomerId", F.col("Exited").alias("_base_exited"))

@@ -19,6 +19,7 @@ from bankpulse.plans.changes import (
     BUCKET,
     CUSTOMER_CURRENT_STATE_SQL,
     base_state_rows,
+    distinct_events,
     latest_events,
     newer_than_stored,
     state_rows,
@@ -51,7 +52,7 @@ def daily_counts(events: DataFrame) -> DataFrame:
 
 def start_updates_per_day(events_stream: DataFrame, result_path: str, checkpoint: str, trigger: dict = None):
     """Start the daily-count stream; returns the StreamingQuery."""
-    counts = daily_counts(events_stream.dropDuplicates(["update_id"]))
+    counts = daily_counts(distinct_events(events_stream))
 
     def commit(batch: DataFrame, batch_id: int):
         tables.merge(batch, result_path, key="day", token=f"{checkpoint}#{batch_id}")
