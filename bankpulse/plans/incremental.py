@@ -14,7 +14,6 @@ extract), where Parquet pushdown and column pruning keep the scan narrow.
 Ordering inside the state uses CustomerId where the extract used RowNumber.
 """
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
