@@ -108,9 +108,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = None) -> str:
     target = f"{path}/data/{version}"
-    writer = df.write.mode("errorifexists")
     if partitioned_by:
-        writer = writer.partitionBy(partitioned_by)
+        # Gather each folder's rows into one task: one file per folder value,
+        # instead of one per task and value.
+        df = df.repartition(partitioned_by)
+        writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(target)
     return target
 
@@ -242,12 +246,9 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     current = read(spark, path)
     version = new_version()
     partitioned_by = live[0].get("partitioned_by")
-    if partitioned_by:
-        # One file per folder value: rows of a folder are gathered into one task.
-        packed = current.repartition(partitioned_by)
-    else:
-        # Bin-pack: coalescing merges neighbouring input splits without a shuffle.
-        packed = current.coalesce(wanted)
+    # Bin-pack: coalescing merges neighbouring input splits without a shuffle
+    # (a table laid out in folders is regrouped per folder when written).
+    packed = current if partitioned_by else current.coalesce(wanted)
     _write_data(packed, path, version, partitioned_by)
     _commit(spark, path, version, "full", current.schema, partitioned_by=partitioned_by)
     return True
