@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankpulse.plans import kpis
+from bankpulse.plans import gold_rows, kpis
 from bankpulse.plans.kpis import KPIS, ORDERED_KPIS, gold_table_name
 from bankpulse.plans.silver import to_silver
 from bankpulse.sources import tables
@@ -72,17 +72,32 @@ def _count_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
 def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
     """Compute every KPI from the silver just stored and store each as gold_kpi_<n>.
 
-    Returns the manifest (table_name, row_count), counted from the stored
-    tables. The KPI writes are independent jobs and run concurrently.
+    The sixteen row-returning KPIs come from one tagged pass over silver,
+    written once partitioned by KPI number; each of their tables adopts its
+    folder. The eighteen aggregate KPIs read only the columns they need and
+    run as concurrent jobs. Returns the manifest (table_name, row_count),
+    counted from the stored tables.
     """
     silver = tables.read(spark, layer_paths(root)["silver"])
     gold_root = layer_paths(root)["gold"]
 
+    rows_path = f"{gold_root}/_kpi_rows"
+    tables.overwrite(gold_rows.tagged_rows(silver), rows_path, partitioned_by=gold_rows.KPI_COLUMN, cluster=False)
+    rows_dir = tables.data_dirs(spark, rows_path)[0]
+    present = {r[0] for r in tables.read(spark, rows_path).select(gold_rows.KPI_COLUMN).distinct().collect()}
+    empty = spark.createDataFrame([], silver.schema)
+
     def build(item):
         n, (kpi_name, kpi) = item
         name = gold_table_name(n)
         path = f"{gold_root}/{name}"
-        tables.overwrite(sized_for_writing(kpi(silver), kpi_name in ORDERED_KPIS), path)
+        if kpi_name in gold_rows.ROW_KPIS:
+            if n in present:
+                tables.adopt(spark, path, f"{rows_dir}/{gold_rows.KPI_COLUMN}={n}", silver.schema)
+            else:
+                tables.overwrite(empty, path)
+        else:
+            tables.overwrite(sized_for_writing(kpi(silver), kpi_name in ORDERED_KPIS), path)
         tables.compact(spark, path)
         tables.register(spark, name, path)
         return name, path

@@ -41,6 +41,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("token", T.StringType()),
         T.StructField("partitioned_by", T.StringType()),
         T.StructField("schema", T.StringType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 
@@ -57,10 +58,10 @@ _KNOWN_LOCK = threading.Lock()
 
 
 def _commit(spark: SparkSession, path: str, version: str, kind: str, schema: T.StructType, key: str = None,
-            token: str = None, partitioned_by: str = None):
+            token: str = None, partitioned_by: str = None, location: str = None):
     history = commits(spark, path)
     entry = {"version": version, "kind": kind, "key": key, "token": token, "partitioned_by": partitioned_by,
-             "schema": schema.json()}
+             "schema": schema.json(), "location": location}
     record = spark.createDataFrame([tuple(entry[f.name] for f in _COMMIT_SCHEMA.fields)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{version}")
     with _KNOWN_LOCK:
@@ -106,9 +107,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(commits(spark, path))
 
 
-def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = None) -> str:
+def _location(path: str, commit: dict) -> str:
+    """Folder holding a commit's data: its own version folder, or an adopted one."""
+    return commit.get("location") or f"{path}/data/{commit['version']}"
+
+
+def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = None, cluster: bool = True) -> str:
     target = f"{path}/data/{version}"
-    if partitioned_by:
+    if partitioned_by and not cluster:
+        writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
+    elif partitioned_by:
         # Gather each folder's rows into one task: one file per folder value,
         # instead of one per task and value.
         df = df.repartition(partitioned_by)
@@ -119,18 +127,33 @@ def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = No
     return target
 
 
-def overwrite(df: DataFrame, path: str, partitioned_by: str = None) -> str:
+def overwrite(df: DataFrame, path: str, partitioned_by: str = None, cluster: bool = True) -> str:
     """Replace the table's content with ``df``; atomic for readers. Returns the version.
 
     ``partitioned_by`` names a column written as folders, so that filters on
-    it skip whole folders when the table is read.
+    it skip whole folders when the table is read. By default each folder's
+    rows are first gathered into one task (one file per folder); with
+    ``cluster=False`` every task writes its own share of each folder, which
+    keeps a folder holding most rows from landing in a single task.
     """
     version = new_version()
-    _write_data(df, path, version, partitioned_by)
+    _write_data(df, path, version, partitioned_by, cluster)
     _commit(df.sparkSession, path, version, "full", df.schema, partitioned_by=partitioned_by)
     return version
 
 
+def adopt(spark: SparkSession, path: str, location: str, schema: T.StructType) -> str:
+    """Replace the table's content with the Parquet files already in ``location``.
+
+    Used to publish one folder of a table written partitioned (for example
+    one KPI's rows out of a multi-KPI pass) as a table of its own without
+    copying it. The folder must stay in place; the library never deletes it.
+    """
+    version = new_version()
+    _commit(spark, path, version, "full", schema, location=location)
+    return version
+
+
 def append(df: DataFrame, path: str, token: str = None) -> str:
     """Add ``df``'s rows. With a ``token`` (e.g. a stream batch id) a repeat is skipped."""
     spark = df.sparkSession
@@ -171,7 +194,7 @@ def _live(spark: SparkSession, path: str) -> list:
 
 def data_dirs(spark: SparkSession, path: str) -> list:
     """Folders holding the current content (newest full version and later commits)."""
-    return [f"{path}/data/{c['version']}" for c in _live(spark, path)]
+    return [_location(path, c) for c in _live(spark, path)]
 
 
 def _read_versions(spark: SparkSession, path: str, versions: list) -> DataFrame:
@@ -180,7 +203,7 @@ def _read_versions(spark: SparkSession, path: str, versions: list) -> DataFrame:
     schema = versions[-1].get("schema")
     if schema:
         reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-    return reader.parquet(*[f"{path}/data/{c['version']}" for c in versions])
+    return reader.parquet(*[_location(path, c) for c in versions])
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -234,7 +257,7 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     more files than its size needs and no merge commits to fold.
     """
     live = _live(spark, path)
-    dirs = [f"{path}/data/{c['version']}" for c in live]
+    dirs = [_location(path, c) for c in live]
     if len(live) == 1 and (live[0].get("partitioned_by") or len(_read_versions(spark, path, live).inputFiles()) <= 1):
         # A single version that is one file, or laid out in folders (one file per folder
         # value after compaction), has nothing to fold or pack.
@@ -269,7 +292,7 @@ def register(spark: SparkSession, name: str, path: str, compact_first: bool = Tr
         kind = spark.catalog.getTable(name).tableType
         spark.sql(f"DROP VIEW {name}" if kind == "VIEW" else f"DROP TABLE {name}")
     if len(live) == 1:
-        spark.catalog.createTable(name, path=f"{path}/data/{live[0]['version']}", source="parquet")
+        spark.catalog.createTable(name, path=_location(path, live[0]), source="parquet")
     else:
-        sources = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}/data/{c['version']}`" for c in live)
+        sources = " UNION ALL ".join(f"SELECT * FROM parquet.`{_location(path, c)}`" for c in live)
         spark.sql(f"CREATE VIEW {name} AS {sources}")

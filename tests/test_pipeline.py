@@ -7,6 +7,7 @@ from bankpulse.plans.silver import to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_customers
+from tests.compare import assert_same_rows, spark_rows
 
 
 def test_refresh_twice_gives_identical_tables(spark, small_dir):
@@ -20,7 +21,10 @@ def test_refresh_twice_gives_identical_tables(spark, small_dir):
     silver = to_silver(extract)
     for n, (name, kpi) in enumerate(kpis.KPIS, start=1):
         assert first[f"gold_kpi_{n}"][1] == kpi(silver).count(), name
-        assert spark.table(f"gold_kpi_{n}").count() == first[f"gold_kpi_{n}"][1]
+        stored = spark.table(f"gold_kpi_{n}")
+        assert stored.count() == first[f"gold_kpi_{n}"][1]
+        assert stored.columns == kpi(silver).columns, name
+        assert_same_rows(spark_rows(stored), spark_rows(kpi(silver)))
     assert sorted(tuple(r) for r in tables.read(spark, f"{root}/bronze").collect()) == sorted(
         tuple(r) for r in extract.collect()
     )
