@@ -74,8 +74,10 @@ def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELI
 
     The sixteen row-returning KPIs come from one tagged pass over silver,
     written once partitioned by KPI number; each of their tables adopts its
-    folder. The eighteen aggregate KPIs read only the columns they need and
-    run as concurrent jobs. Returns the manifest (table_name, row_count),
+    folder. The eighteen aggregate KPIs read only the columns they need
+    (one or two narrow columns each, with partial aggregation) and run as
+    concurrent jobs; folding them into one pass would read more columns and
+    multiply every row in memory for little saving. Returns the manifest (table_name, row_count),
     counted from the stored tables.
     """
     silver = tables.read(spark, layer_paths(root)["silver"])
