@@ -3,6 +3,7 @@
 from bankpulse.functions.banding import age_group
 from bankpulse.functions.stats import exact_mean, rounded_mean, scaled_sum
 from bankpulse.functions.text import clean_surname, normalized_surname
+from bankpulse.functions.time import utc_date, utc_month
 
 __all__ = [
     "age_group",
@@ -11,4 +12,6 @@ __all__ = [
     "normalized_surname",
     "rounded_mean",
     "scaled_sum",
+    "utc_date",
+    "utc_month",
 ]

@@ -197,6 +197,11 @@ def churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.churn_events(read_customers(spark, data_dir), read_updates(spark, data_dir))
 
 
+def churn_events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly churn transitions per country."""
+    return changes.churn_events_by_month(read_customers(spark, data_dir), read_updates(spark, data_dir))
+
+
 # ---------------------------------------------------------------- landed CSV files
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bankpulse.functions.banding import age_group
 from bankpulse.functions.text import clean_surname
+from bankpulse.functions.time import utc_month
 from bankpulse.operators.ordered import BUCKET as BUCKET_OF_TIME
 from bankpulse.operators.ordered import min_of_later, next_value, previous_row, with_buckets
 from bankpulse.schema import ATTRIBUTE_COLUMNS
@@ -284,6 +285,14 @@ def churn_events(extract: DataFrame, updates: DataFrame) -> DataFrame:
     return with_base.filter(before == 0).select("CustomerId", "update_id", "changed_at", "Geography", "Age")
 
 
+def churn_events_by_month(extract: DataFrame, updates: DataFrame) -> DataFrame:
+    """Churn transitions per calendar month (UTC) of the change and per country of the exiting record."""
+    events = churn_events(extract, updates)
+    return events.groupBy(utc_month("changed_at").alias("month"), "Geography").agg(
+        F.count(F.lit(1)).alias("churned")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _ATTRS = ", ".join(ATTRIBUTE_COLUMNS)
@@ -343,3 +352,7 @@ SELECT o.CustomerId, o.update_id, o.changed_at, o.Geography, o.Age
 FROM o LEFT JOIN b ON o.CustomerId = b.CustomerId
 WHERE o.op = 'upsert' AND o.Exited = 1
   AND (CASE WHEN o.prev_op IS NULL THEN b.Exited WHEN o.prev_op = 'upsert' THEN o.prev_exited END) = 0"""
+
+CHURN_EVENTS_BY_MONTH_SQL = f"""WITH c AS ({CHURN_EVENTS_SQL})
+SELECT CAST(date_trunc('month', changed_at) AS DATE) AS month, Geography, count(*) AS churned
+FROM c GROUP BY 1, 2"""

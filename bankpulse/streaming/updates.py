@@ -15,6 +15,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.functions.time import utc_date
 from bankpulse.plans.changes import (
     BUCKET,
     CUSTOMER_CURRENT_STATE_SQL,
@@ -35,14 +36,10 @@ COMPACT_EVERY = 20
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def _utc_day(ts: str):
-    return F.expr(f"date_from_unix_date(CAST(floor(unix_micros({ts}) / 86400000000) AS INT))")
-
-
 def daily_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of changed_at: events, upserts, deletes and late events (landed >= 24h later)."""
     late = F.col("landed_at") >= F.col("changed_at") + F.expr(LATE_AFTER)
-    return events.groupBy(_utc_day("changed_at").alias("day")).agg(
+    return events.groupBy(utc_date("changed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("op") == "upsert", 1)).alias("upserts"),
         F.count(F.when(F.col("op") == "delete", 1)).alias("deletes"),

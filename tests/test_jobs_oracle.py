@@ -24,6 +24,7 @@ CASES = {
     "late_updates": changes.LATE_UPDATES_SQL,
     "redelivered_updates": changes.REDELIVERED_UPDATES_SQL,
     "churn_events": changes.CHURN_EVENTS_SQL,
+    "churn_events_by_month": changes.CHURN_EVENTS_BY_MONTH_SQL,
     "landed_file_reconcile": ingest.LANDED_FILE_RECONCILE_SQL,
 }
 
