@@ -1,9 +1,12 @@
 """The CSV line parser against a plain-Python parser built on the csv module."""
 
 import csv
+import io
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from bankpulse.plans.ingest import csv_scan
 from bankpulse.schema import CSV_HEADER, CSV_LINES_SCHEMA, EXTRACT_COLUMNS, EXTRACT_TYPES
@@ -108,3 +111,46 @@ def test_handmade_lines(spark):
         ("a.csv", 13): "bad_value",
         ("a.csv", 14): "field_count",
     }
+
+
+text_field = st.text(alphabet='ab ,"?\'é-', max_size=10)
+int_field = st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1))
+long_field = st.one_of(st.none(), st.integers(-(2**62), 2**62))
+money_field = st.one_of(st.none(), st.integers(-10**9, 10**9).map(lambda c: c / 100))
+
+
+@st.composite
+def records(draw):
+    values = []
+    for column in EXTRACT_COLUMNS:
+        kind = _kind(column)
+        if kind == "string":
+            values.append(draw(text_field))
+        elif kind == "bigint":
+            values.append(draw(long_field))
+        elif kind == "int":
+            values.append(draw(int_field))
+        else:
+            values.append(draw(money_field))
+    return values
+
+
+def _as_line(values):
+    out = io.StringIO()
+    csv.writer(out, lineterminator="").writerow(["" if v is None else v for v in values])
+    return out.getvalue()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(records(), min_size=1, max_size=30))
+def test_written_records_parse_back(spark, rows):
+    # Made-up records written with Python's csv writer, then parsed by the line parser.
+    lines = [("gen.csv", i + 2, _as_line(v)) for i, v in enumerate(rows)]
+    lines.append(("gen.csv", 1, CSV_HEADER))
+    parsed = {r["line_no"]: r for r in csv_scan(spark.createDataFrame(lines, CSV_LINES_SCHEMA)).collect()}
+    assert len(parsed) == len(rows)
+    for i, values in enumerate(rows):
+        got = parsed[i + 2]
+        for column, value in zip(EXTRACT_COLUMNS, values):
+            expected = None if value == "" else value
+            assert got[column] == expected, (column, value, got[column])
