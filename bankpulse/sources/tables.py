@@ -6,11 +6,14 @@ readable. A table here is a folder whose content is defined by small commit
 records, each written only after its data files are complete:
 
     <table>/data/<version>/part-*.parquet   data of one commit
-    <table>/_commits/<version>/part-*.json  one row: version, kind, key, token
+    <table>/_commits/<version>/part-*.json  one row describing the commit
 
 ``kind`` is ``full`` (replaces everything before it), ``append`` (adds rows)
 or ``merge`` (keyed upsert: each row replaces the earlier row with the same
-key; only the changed rows are written). A reader takes the newest ``full``
+key; only the changed rows are written). A commit also records the data's
+schema (reads need no inference and work for empty versions), an optional
+folder layout (``partitioned_by``) and, for a version that adopts a folder
+written elsewhere, its ``location``. A reader takes the newest ``full``
 commit and everything after it. Nothing is ever deleted: a failed write
 leaves no commit and the previous content stays readable; superseded
 versions remain for audit until an operator removes them.
