@@ -33,13 +33,21 @@ DELETED = "deleted"
 
 # The stored state is partitioned by a hash bucket of CustomerId, so that a
 # batch of changes reads only the buckets of its own customers. Choose the
-# bucket count so that a bucket holds about one target file (~128 MB).
+# bucket count so that a bucket holds about one target file (~128 MB). The
+# count is kept in the bucket column's metadata, so a stored state is always
+# read with the count it was written with.
 BUCKET = "_bucket"
 STATE_BUCKETS = 64
 
 
 def with_state_bucket(rows: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64("CustomerId"), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.xxhash64("CustomerId"), F.lit(buckets)).cast("int")
+    return rows.withColumn(BUCKET, bucket.alias(BUCKET, metadata={"buckets": buckets}))
+
+
+def state_buckets(stored: DataFrame) -> int:
+    """The bucket count a stored state was written with."""
+    return int(stored.schema[BUCKET].metadata.get("buckets", STATE_BUCKETS))
 
 
 def distinct_events(updates: DataFrame) -> DataFrame:
@@ -168,7 +176,8 @@ def visible(state: DataFrame) -> DataFrame:
     return state.filter(~F.col(DELETED)).drop(DELETED, BUCKET)
 
 
-def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=None) -> DataFrame:
+def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=None,
+                       buckets: int = STATE_BUCKETS) -> DataFrame:
     """Maintain the stored current state at ``path`` and return the current customers.
 
     On first use the extract's latest records are stored as the base. The
@@ -176,15 +185,17 @@ def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=
     whose event is newer than what is stored are written - so a rerun or a
     repeated feed changes nothing. ``shape`` maps state rows to the stored
     form (for example, cleaned like silver); it must keep the key, the
-    event ordering columns and the tombstone flag.
+    event ordering columns and the tombstone flag. ``buckets`` applies when
+    the state is first stored; later runs use the stored count.
     """
     spark = extract.sparkSession
     shape = shape or (lambda df: df)
     if not tables.exists(spark, path):
-        tables.overwrite(with_state_bucket(shape(base_state_rows(extract))), path, partitioned_by=BUCKET)
-    winners = with_state_bucket(shape(state_rows(latest_events(updates)))).persist()
+        tables.overwrite(with_state_bucket(shape(base_state_rows(extract)), buckets), path, partitioned_by=BUCKET)
+    current = tables.read(spark, path)
+    winners = with_state_bucket(shape(state_rows(latest_events(updates))), state_buckets(current)).persist()
     try:
-        stored = stored_buckets_of(tables.read(spark, path), winners)
+        stored = stored_buckets_of(current, winners)
         tables.merge(newer_than_stored(winners, stored), path, key="CustomerId")
     finally:
         winners.unpersist()

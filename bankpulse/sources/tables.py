@@ -203,10 +203,16 @@ def data_dirs(spark: SparkSession, path: str) -> list:
 def _read_versions(spark: SparkSession, path: str, versions: list) -> DataFrame:
     """Read the data of commits sharing one layout, with the schema recorded at commit time."""
     reader = spark.read
-    schema = versions[-1].get("schema")
-    if schema:
-        reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
-    return reader.parquet(*[_location(path, c) for c in versions])
+    recorded = versions[-1].get("schema")
+    schema = T.StructType.fromJson(json.loads(recorded)) if recorded else None
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(*[_location(path, c) for c in versions])
+    # Column metadata of folder-layout columns is not kept by the files; restore it.
+    for field in schema.fields if schema is not None else []:
+        if field.metadata and field.name in df.columns:
+            df = df.withMetadata(field.name, field.metadata)
+    return df
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

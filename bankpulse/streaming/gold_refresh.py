@@ -21,6 +21,7 @@ from bankpulse.plans.changes import (
     base_state_rows,
     latest_events,
     newer_than_stored,
+    state_buckets,
     state_rows,
     stored_buckets_of,
     visible,
@@ -54,8 +55,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: s
     Commits are tagged with ``stream`` (the checkpoint location) and the batch id.
     """
     spark = batch.sparkSession
-    candidates = with_state_bucket(_silver_shaped(state_rows(latest_events(batch)))).persist()
-    stored = stored_buckets_of(tables.read(spark, state_path), candidates)
+    current = tables.read(spark, state_path)
+    candidates = with_state_bucket(_silver_shaped(state_rows(latest_events(batch))), state_buckets(current)).persist()
+    stored = stored_buckets_of(current, candidates)
     changed = newer_than_stored(candidates, stored).persist()
     try:
         before = _current(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))

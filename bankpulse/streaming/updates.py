@@ -23,6 +23,7 @@ from bankpulse.plans.changes import (
     distinct_events,
     latest_events,
     newer_than_stored,
+    state_buckets,
     state_rows,
     stored_buckets_of,
     visible,
@@ -90,8 +91,9 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: s
     id, so a replay of the same batch by the same stream is skipped.
     """
     spark = batch.sparkSession
-    candidates = with_state_bucket(state_rows(latest_events(batch))).persist()
-    stored = stored_buckets_of(tables.read(spark, state_path), candidates)
+    current = tables.read(spark, state_path)
+    candidates = with_state_bucket(state_rows(latest_events(batch)), state_buckets(current)).persist()
+    stored = stored_buckets_of(current, candidates)
     changed = newer_than_stored(candidates, stored).persist()
     try:
         before = visible(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))

@@ -113,3 +113,16 @@ def test_batch_reads_only_its_customers_buckets(spark, feed):
     assert pruned and all(" IN (" in line or " = " in line for line in pruned)
     read_buckets = {r[0] for r in stored.select(changes.BUCKET).distinct().collect()}
     assert len(read_buckets) == 1
+
+
+def test_state_keeps_the_bucket_count_it_was_written_with(spark, feed):
+    root = work_dir(spark, "t-bucket-count")
+    extract, feed_rows = read_customers(spark, feed), read_updates(spark, feed)
+    changes.upsert_state_table(extract, feed_rows, f"{root}/state", buckets=8)
+    assert changes.state_buckets(tables.read(spark, f"{root}/state")) == 8
+    # A later run with the default count still buckets by the stored count.
+    state = changes.upsert_state_table(extract, feed_rows, f"{root}/state")
+    assert_same_rows(spark_rows(state.select(*changes.STATE_COLUMNS)),
+                     duck_rows(duck(feed), changes.CUSTOMER_CURRENT_STATE_SQL))
+    stored = tables.read(spark, f"{root}/state")
+    assert {r[0] for r in stored.select(changes.BUCKET).distinct().collect()} <= set(range(8))
