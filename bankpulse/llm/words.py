@@ -94,8 +94,14 @@ def word_spans(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def hash_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and each text's first word (one entry more than texts)."""
+    hashes, begins, _ = hash_words_and_endings(texts)
+    return hashes, begins
+
+
+def hash_words_and_endings(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `hash_words`, with each word's last two bytes as one number (a single byte counts twice)."""
     data, begins = text_bytes(texts)
-    hashes, starts, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    hashes, starts, endings, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)], 0
     while at < len(data):
         end = _cut(data, begins, at + BLOCK_BYTES)
         block = data[at:end]
@@ -105,8 +111,10 @@ def hash_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
         np.cumsum(_BYTE_VALUE[block] * _powers(_BASE, len(block)), out=sums[1:])
         hashes.append(mix((sums[last] - sums[first]) * _powers(_INVERSE, len(block))[first]))
         starts.append(first + at)
+        lower = _LOWER[block]
+        endings.append(lower[np.maximum(last - 2, first)].astype(np.uint16) << np.uint16(8) | lower[last - 1])
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begins)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), begins), np.concatenate(endings)
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
