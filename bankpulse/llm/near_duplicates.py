@@ -5,23 +5,25 @@ node. A node's signature has COORDINATES values, each the hash of MINIMA minima,
 nodes of Jaccard similarity J agree on a coordinate with probability J ** MINIMA. Nodes that
 are similar enough agree on MATCHES coordinates or more (all but about one in ten thousand of
 those exactly at the threshold), hence on at least one of the first COORDINATES - MATCHES + 1.
-Only this prefix is posted, under each pair of coordinate and value; lists with a single node
-are skipped.
+Only this prefix is posted, under each pair of coordinate and value. Lists with a single node
+are skipped, and so are nodes that share fewer than LISTS lists with anyone.
 
 A list is never expanded into its pairs. Each of its nodes meets a few hubs of the list, and
-only if the two are not yet known to be connected. Pairs that agree on enough coordinates are
-confirmed on the full shingle sets, the confirmed links merge components, and the lists meet
-again with other hubs until a round brings no link. So the work of a round is linear in the
-number of postings, however large a group of copies is.
+only if the two are not yet known to be connected and agree on enough coordinates, which a
+sketch of four bits a coordinate tells within the join. Such pairs are confirmed on the full
+shingle sets, the confirmed links merge components, lists within one component are done, and
+the others meet with other hubs until a round brings no link. So the work of a round is linear
+in the number of postings, however large a group of copies is.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.llm.components import components
@@ -35,6 +37,8 @@ COORDINATES = 32
 MINIMA = 3
 MATCHES = 10
 POSTED = COORDINATES - MATCHES + 1
+#: Lists that a node must share: similar nodes have about 14 of the 23 in common.
+LISTS = 4
 #: Hubs that each posting list gets in the rounds after the first.
 HUBS = 4
 
@@ -73,64 +77,94 @@ def _signatures(flat: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, sixteen coordinates to a number."""
+    out = np.zeros((len(signatures), COORDINATES // 16), np.uint64)
+    for k in range(COORDINATES):
+        out[:, k // 16] |= (signatures[:, k].view(np.uint64) & np.uint64(15)) << np.uint64(4 * (k % 16))
+    return out.view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
             flat, begins = shingle_sets(part.column("text"))
             sizes = np.diff(begins)
             full = sizes > 0
-            signatures = _signatures(flat, begins[:-1][full])
+            signatures = np.ascontiguousarray(_signatures(flat, begins[:-1][full]))
+            sketches = np.zeros((len(sizes), COORDINATES // 16), np.int64)
+            sketches[full] = _sketches(signatures)
             ids = np.zeros(len(sizes), np.int64)
             ids[full] = _set_ids(flat, begins[:-1][full])
-            offsets = np.concatenate(([0], np.cumsum(full * COORDINATES))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"),
-                    pa.array(sizes),
-                    pa.array(ids, mask=~full),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(signatures.ravel())),
-                ],
-                ["doc_id", "n_shingles", "set_id", "signature"],
-            )
-
-
-def _identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lists = mix(signatures[:, :POSTED].view(np.uint64) + np.arange(POSTED, dtype=np.uint64)).view(np.int64)
+            offsets = np.concatenate(([0], np.cumsum(full * POSTED))).astype(np.int32)
+            columns = {
+                "doc_id": part.column("doc_id"),
+                "n_shingles": pa.array(sizes),
+                "set_id": pa.array(ids, mask=~full),
+                "low": pa.array(sketches[:, 0]),
+                "high": pa.array(sketches[:, 1]),
+                "lists": pa.ListArray.from_arrays(pa.array(offsets), pa.array(lists.ravel())),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with their set's number, compressed for the way through the shuffle."""
     for batch in batches:
         for part in text_slices(batch):
             flat, begins = shingle_sets(part.column("text"))
             full = np.diff(begins) > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_set_ids(flat, begins[:-1][full])), part.column("text").filter(pa.array(full))], ["set_id", "text"]
-            )
+            texts = [zlib.compress(part.column("text")[int(k)].as_py().encode(), 1) for k in np.flatnonzero(full)]
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(flat, begins[:-1][full])), pa.array(texts, pa.binary())], ["node", "packed"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of pairs with both texts, those whose full sets are similar enough."""
+    """The components to merge: those of the pairs whose full sets are similar enough."""
     for batch in batches:
-        for part in text_slices(batch, "text_a"):
-            (one, at), (two, to) = shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b"))
+        for at in range(0, batch.num_rows, 64):
+            part = batch.slice(at, 64)
+            unpack = lambda side, part=part: pa.array([zlib.decompress(x.as_py()).decode() for x in part.column(side)], pa.large_string())
+            (one, first), (two, second) = shingle_sets(unpack("text_a")), shingle_sets(unpack("text_b"))
             linked = np.zeros(part.num_rows, bool)
             for i in range(part.num_rows):
-                x, y = one[at[i] : at[i + 1]], two[to[i] : to[i + 1]]
+                x, y = one[first[i] : first[i + 1]], two[second[i] : second[i + 1]]
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 linked[i] = 100 * shared >= SIMILARITY * (len(x) + len(y) - shared)
-            yield part.select(["a", "b"]).filter(pa.array(linked))
+            yield part.select(["x", "y"]).filter(pa.array(linked))
+
+
+def _agreeing(one: Column, two: Column) -> Column:
+    """Coordinates on which two sketch numbers agree."""
+    bits = one.bitwiseXOR(two)
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+    return 16 - F.bit_count(bits.bitwiseAND(0x1111111111111111))
+
+
+def _meetings(postings: DataFrame, round_no: int) -> DataFrame:
+    """Pairs a, b of a node and a hub of one of its lists, alike in sketch, with their different components x, y; each pair once."""
+    seeds = [F.xxhash64("node")] if not round_no else [F.xxhash64("node", "list", F.lit(round_no * HUBS + k)) for k in range(HUBS)]
+    node = F.struct("node", "component", "n_shingles", "low", "high")
+    best = [F.min_by(node, seed).alias(f"hub{k}") for k, seed in enumerate(seeds)]
+    hubs = postings.groupBy("list").agg(*best).select(F.col("list").alias("of"), F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(len(seeds))]))).alias("hub"))
+    alike = (
+        (F.col("list") == F.col("of"))
+        & (F.col("component") != F.col("hub.component"))
+        & (100 * F.least("n_shingles", "hub.n_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub.n_shingles"))
+        & (_agreeing(F.col("low"), F.col("hub.low")) + _agreeing(F.col("high"), F.col("hub.high")) >= MATCHES)
+    )
+    ends = F.array_sort(F.array(F.struct("node", "component"), F.struct("hub.node", "hub.component")))
+    met = postings.join(hubs, alike).select(ends.alias("ends")).distinct()
+    return met.select(*[F.col("ends")[k][of].alias(name) for k, of, name in ((0, "node", "a"), (1, "node", "b"), (0, "component", "x"), (1, "component", "y"))])
 
 
-def _meetings(postings: DataFrame, labels: DataFrame, round_no: int) -> DataFrame:
-    """Pairs of a node and a hub of one of its lists that are not connected yet, each pair once."""
-    seeds = [F.xxhash64("node")] if not round_no else [F.xxhash64("node", "coordinate", "value", F.lit(round_no * HUBS + k)) for k in range(HUBS)]
-    lists = postings.groupBy("coordinate", "value").agg(
-        F.count("*").alias("n"), *[F.min(F.struct(seed, F.col("node"))).alias(f"h{k}") for k, seed in enumerate(seeds)]
-    )
-    hubs = lists.where("n > 1").select("coordinate", "value", F.explode(F.array_distinct(F.array(*[f"h{k}.node" for k in range(len(seeds))]))).alias("hub"))
-    met = postings.join(hubs, ["coordinate", "value"]).where("node != hub")
-    pairs = met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    if not round_no:
-        return pairs
-    name = lambda side: labels.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
-    apart = F.coalesce("a_in", "a") != F.coalesce("b_in", "b")
-    return pairs.join(name("a"), "a", "left").join(name("b"), "b", "left").where(apart).select("a", "b")
+def _open_lists(postings: DataFrame, merged: DataFrame) -> DataFrame:
+    """The postings with their nodes' new components, without the lists that lie within one component."""
+    known = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    now = postings.join(known, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    apart = now.groupBy("list").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("list")
+    return now.join(apart, "list")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -142,35 +176,32 @@ def link_documents(docs: DataFrame) -> DataFrame:
     that repeat a doc_id are in its component each by its own text. A NULL doc_id is never the
     smallest, unless all of the component are NULL; kept is then true.
     """
-    rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sign, "doc_id long, n_shingles long, set_id long, signature array<long>"))
-    nodes = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
-    nodes = stored(nodes.withColumnRenamed("set_id", "node"))
-    every = nodes.select("node", F.posexplode(F.slice("signature", 1, POSTED)).alias("coordinate", "value"))
-    shared = every.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1").select("coordinate", "value")
-    postings = stored(every.join(shared, ["coordinate", "value"]))
-    wanted = postings.select(F.col("node").alias("set_id")).distinct()
-    texts = stored(
-        docs.select("text").mapInArrow(_identify, "set_id long, text string").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
-    )
-    links, labels, round_no = None, None, 0
+    signed = "doc_id long, n_shingles long, set_id long, low long, high long, lists array<long>"
+    rows = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sign, signed))
+    first = [F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "low", "high", "lists")]]
+    nodes = stored(rows.where("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(*first))
+    every = nodes.select("node", F.explode("lists").alias("list"))
+    shared = every.join(every.groupBy("list").count().where("count > 1").select("list"), "list")
+    wanted = stored(shared.groupBy("node").count().where(F.col("count") >= LISTS).select("node"))
+    posted = nodes.join(wanted, "node").select("node", F.col("node").alias("component"), "n_shingles", "low", "high", F.explode("lists").alias("list"))
+    texts = docs.select("text").mapInArrow(_pack, "node long, packed binary").join(wanted, "node", "left_semi")
+    texts = stored(texts.groupBy("node").agg(F.first("packed").alias("packed")))
+    text = lambda s: texts.select(F.col("node").alias(s), F.col("packed").alias(f"text_{s}"))
+    postings = stored(posted.join(posted.groupBy("list").count().where("count > 1").select("list"), "list"))
+    merges, round_no = None, 0
     while True:
-        pairs = _meetings(postings, labels, round_no)
-        side = lambda s: nodes.select(F.col("node").alias(s), F.col("signature").alias(f"s_{s}"), F.col("n_shingles").alias(f"n_{s}"))
-        near = (100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")) & (
-            F.size(F.filter(F.zip_with("s_a", "s_b", lambda x, y: x == y), lambda same: same)) >= MATCHES
-        )
-        pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b")
-        text = lambda s: texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}"))
-        found = stored(pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm, "a long, b long"))
+        pairs = _meetings(postings, round_no).join(text("a"), "a").join(text("b"), "b")
+        found = stored(pairs.mapInArrow(_confirm, "x long, y long"))
+        merges = found if merges is None else merges.unionByName(found)
         if round_no and found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        labels = stored(components(links))
+        postings = stored(_open_lists(postings, components(found)))
         round_no += 1
-    named = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labels = components(merges)
+    named = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_node = named.join(smallest, "component").select(F.col("node").alias("set_id"), "component_id")
-    out = rows.drop("signature").join(of_node, "set_id", "left")
+    out = rows.select("doc_id", "n_shingles", "set_id").join(of_node, "set_id", "left")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
