@@ -107,9 +107,10 @@ def latent_space(docs: DataFrame, items: list[str], weights: np.ndarray, rounds:
         shares = sample.mapInArrow(_apply_gram(basis, weights), "part binary").toLocalIterator()
         product = sum(np.frombuffer(row["part"], np.float32).reshape(TERMS, RANK) for row in shares)
         spread = basis.T @ product
-        basis = np.linalg.qr(product)[0]
-    _, turn = np.linalg.eigh((spread + spread.T) / 2)
-    return np.ascontiguousarray(basis @ turn[:, ::-1])
+        last, basis = basis, np.linalg.qr(product)[0]
+    # Equal spread in all directions keeps words that every text has from making passages alike.
+    sizes, turn = np.linalg.eigh((spread + spread.T) / 2)
+    return np.ascontiguousarray(last @ (turn / np.sqrt(np.maximum(sizes, 1e-3 * sizes.max()))).astype(np.float32))
 
 
 def common_length(one: list[int], two: list[int]) -> int:
