@@ -73,19 +73,18 @@ def previous_row(rows: DataFrame, key: str, order: list, fields: list, alias: st
 
 
 def min_of_later(rows: DataFrame, key: str, order: list, value: str, alias: str) -> DataFrame:
-    """``alias`` = minimum of ``value`` over the later rows of the same key (NULL if none)."""
-    bucket_min = rows.groupBy(key, BUCKET).agg(F.min(value).alias("_bmin"))
-    later_buckets = bucket_min.select(
-        key,
-        BUCKET,
-        F.min("_bmin").over(across_buckets(key).rowsBetween(1, Window.unboundedFollowing)).alias("_later_buckets"),
-    )
-    local = rows.withColumn(
-        "_later_local", F.min(value).over(in_bucket(key, order).rowsBetween(1, Window.unboundedFollowing))
+    """``alias`` = minimum of ``value`` over the later rows of the same key (NULL if none).
+
+    Rows are scanned from last to first, so that each minimum extends the one before it.
+    """
+    before = (Window.unboundedPreceding, -1)
+    from_last = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(*before)
+    from_last_bucket = Window.partitionBy(key).orderBy(F.col(BUCKET).desc()).rowsBetween(*before)
+    later_buckets = rows.groupBy(key, BUCKET).agg(F.min(value).alias("_bmin")).select(
+        key, BUCKET, F.min("_bmin").over(from_last_bucket).alias("_later_buckets")
     )
+    local = rows.withColumn("_later_local", F.min(value).over(from_last))
     joined = local.join(later_buckets, on=[key, BUCKET], how="left")
     return joined.withColumn(alias, F.least(F.col("_later_local"), F.col("_later_buckets"))).drop(
         "_later_local", "_later_buckets"
     )
-
-
