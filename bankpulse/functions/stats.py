@@ -2,14 +2,12 @@
 
 A floating-point sum depends on the order rows are added in, so the last
 digits of a plain ``avg`` change with partitioning. Here a column with at most
-``decimals`` decimal places is summed as an exact 64-bit integer of scaled
-units; the mean is then one correctly rounded division (unrounded form) or an
+``decimals`` decimal places is summed as an exact integer of scaled units
+(a decimal of 38 digits where there are decimals); the mean is then one correctly rounded division (unrounded form) or an
 exact integer half-up rounding (rounded form). Results do not depend on
 partitioning, and 1.005 rounds to 1.01.
 
-Limits: values must be finite with at most ``decimals`` decimals, and the
-scaled sum must stay below 9.2e18 (ANSI mode raises on overflow rather than
-returning a wrong total).
+Values must be finite; they are rounded to ``decimals`` decimals first.
 """
 
 from pyspark.sql import Column
@@ -21,11 +19,11 @@ def _col(c):
 
 
 def scaled_sum(column, decimals: int = 0) -> Column:
-    """Exact sum of ``column * 10**decimals`` as a long (NULLs skipped)."""
+    """Exact sum of ``column * 10**decimals`` as a long, or a decimal where ``decimals`` > 0 (NULLs skipped)."""
     c = _col(column)
     if decimals == 0:
         return F.sum(c.cast("long"))
-    return F.sum(F.rint(c * float(10**decimals)).cast("long"))
+    return F.sum(F.rint(c * float(10**decimals)).cast("decimal(28,0)"))
 
 
 def exact_mean(sum_col, count_col, decimals: int = 0) -> Column:

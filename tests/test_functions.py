@@ -71,3 +71,9 @@ def test_rounded_mean_of_integers_is_exact_half_up(spark, values):
     )
     mean = Decimal(sum(values)) / len(values)
     assert got == float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_money_sums_beyond_64_bits(spark):
+    df = spark.createDataFrame([(9e16,), (9e16,), (6e16,), (None,)], "Balance double")
+    sums = df.agg(scaled_sum("Balance", 2).alias("s"), F.count("Balance").alias("n"))
+    assert sums.select(rounded_mean("s", "n", 2)).first()[0] == 8e16
