@@ -6,7 +6,7 @@ readable. A table here is a folder whose content is defined by small commit
 records, each written only after its data files are complete:
 
     <table>/data/<version>/part-*.parquet   data of one commit
-    <table>/_commits/<version>/part-*.json  one row describing the commit
+    <table>/_commits/<version>.json          one record describing the commit
 
 ``kind`` is ``full`` (replaces everything before it), ``append`` (adds rows)
 or ``merge`` (keyed upsert: each row replaces the earlier row with the same
@@ -20,13 +20,11 @@ versions remain for audit until an operator removes them.
 
 Version ids are time-ordered strings, so commits sort by name.
 
-A table has one writer at a time (a batch job or one streaming query). The
-writing process keeps the commit list it has read or written in memory, so
-repeated reads of a table it maintains do not list the commit folder again.
+A table has one writer at a time (a batch job or one streaming query) and any
+number of readers, also in other processes.
 """
 
 import json
-import threading
 import time
 import uuid
 
@@ -36,18 +34,6 @@ from pyspark.sql import types as T
 
 SEQ = "_seq"
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("token", T.StringType()),
-        T.StructField("partitioned_by", T.StringType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("location", T.StringType()),
-    ]
-)
-
 # Target size of a data file after compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -56,54 +42,55 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-_KNOWN = {}
-_KNOWN_LOCK = threading.Lock()
+_RECORDS = {}
+
+
+def _commit_folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _commit(spark: SparkSession, path: str, version: str, kind: str, schema: T.StructType, key: str = None,
             token: str = None, partitioned_by: str = None, location: str = None):
-    history = commits(spark, path)
+    """Write one small file; it gets its name when it is complete, so readers never see a part of it."""
     entry = {"version": version, "kind": kind, "key": key, "token": token, "partitioned_by": partitioned_by,
              "schema": schema.json(), "location": location}
-    record = spark.createDataFrame([tuple(entry[f.name] for f in _COMMIT_SCHEMA.fields)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{version}")
-    with _KNOWN_LOCK:
-        _KNOWN[path] = history + [entry]
-
-
-def forget(path: str = None) -> None:
-    """Drop the in-memory commit list of ``path`` (or of every table), forcing a re-read."""
-    with _KNOWN_LOCK:
-        if path is None:
-            _KNOWN.clear()
-        else:
-            _KNOWN.pop(path, None)
+    folder, files = _commit_folder(spark, path)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft = new_path(folder, f".{version}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(bytearray(json.dumps(entry).encode()))
+    finally:
+        stream.close()
+    if not files.rename(draft, new_path(folder, f"{version}.json")):
+        raise OSError(f"commit {version} of {path} could not be stored")
 
 
 def commits(spark: SparkSession, path: str) -> list:
-    """The table's commit records, oldest first (a small metadata read, then kept in memory)."""
-    with _KNOWN_LOCK:
-        if path in _KNOWN:
-            return list(_KNOWN[path])
-    history = _read_commits(spark, path)
-    with _KNOWN_LOCK:
-        _KNOWN[path] = history
-    return list(history)
-
+    """The table's commit records, oldest first.
 
-def _read_commits(spark: SparkSession, path: str) -> list:
-    try:
-        rows = (
-            spark.read.schema(_COMMIT_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .json(f"{path}/_commits")
-            .collect()
-        )
-    except Exception as exc:  # no commit folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return []
-        raise
-    return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+    The folder is listed each time, so commits of other processes show at once; a record never
+    changes and is read once.
+    """
+    folder, files = _commit_folder(spark, path)
+    if not files.exists(folder):
+        return []
+    names = sorted(status.getPath().getName() for status in files.listStatus(folder))
+    history = []
+    for name in names:
+        if not name.endswith(".json") or name.startswith("."):
+            continue
+        known = _RECORDS.get((path, name))
+        if known is None:
+            stream = files.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name))
+            try:
+                known = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+            _RECORDS[path, name] = known
+        history.append(dict(known))
+    return history
 
 
 def exists(spark: SparkSession, path: str) -> bool:
