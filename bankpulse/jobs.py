@@ -309,14 +309,14 @@ def _run_to_end(query) -> None:
 def stream_updates_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily change-event counts maintained by a stream over the change feed."""
     root = work_dir(spark, "updates_per_day")
-    events = stream_sources.updates_stream(spark, data_dir, "customer_updates.parquet")
+    events = stream_sources.updates_stream(spark, stream_sources.whole_table(data_dir, "customer_updates"))
     _run_to_end(stream_updates.start_updates_per_day(events, f"{root}/result", f"{root}/checkpoint"))
     return stream_updates.read_updates_per_day(spark, f"{root}/result")
 
 
 def _customer_state_stream(spark: SparkSession, data_dir: str) -> str:
     root = work_dir(spark, "customer_state")
-    events = stream_sources.updates_stream(spark, data_dir, "customer_updates.parquet")
+    events = stream_sources.updates_stream(spark, stream_sources.whole_table(data_dir, "customer_updates"))
     query = stream_updates.start_customer_state(
         read_customers(spark, data_dir), events, f"{root}/state", f"{root}/counts", f"{root}/checkpoint"
     )
@@ -339,7 +339,7 @@ def stream_current_customers_by_country(spark: SparkSession, data_dir: str) -> D
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records of landed CSV files, appended to bronze by a restartable stream."""
     root = work_dir(spark, "csv_stream")
-    lines = stream_sources.csv_lines_stream(spark, data_dir, "customer_csv_lines.parquet")
+    lines = stream_sources.csv_lines_stream(spark, stream_sources.whole_table(data_dir, "customer_csv_lines"))
     query = csv_ingest.start_csv_ingest(
         lines, f"{root}/bronze", f"{root}/quarantine", f"{root}/loaded_files", f"{root}/checkpoint"
     )
@@ -353,7 +353,7 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the refreshed gold manifest (table_name, row_count) over current customers.
     """
     root = work_dir(spark, "gold_refresh")
-    events = stream_sources.updates_stream(spark, data_dir, "customer_updates.parquet")
+    events = stream_sources.updates_stream(spark, stream_sources.whole_table(data_dir, "customer_updates"))
     query = gold_refresh.start_gold_refresh(
         read_customers(spark, data_dir), events, f"{root}/state", f"{root}/deltas", f"{root}/checkpoint"
     )

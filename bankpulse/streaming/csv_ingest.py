@@ -1,20 +1,19 @@
 """Continuous ingestion of landed CSV files into bronze.
 
-Per batch: lines of files already loaded are ignored (a re-delivered file
-is read once), lines repeated within the batch by a re-delivery collapse on
-(file_name, line_no), valid records are appended to bronze and rejected
-lines to the quarantine, and the batch's file names are appended to the
-load log. Every commit carries the batch id, so a replayed batch is skipped.
+A file's lines may arrive over several batches, and a file may be delivered
+again. Per batch: lines that repeat a (file_name, line_no) of the batch or of
+the load log are ignored, valid records are appended to bronze and rejected
+lines to the quarantine, and the new line numbers are appended to the log,
+of which a batch reads only its own files' part. Every commit carries the batch id, so a replayed batch is skipped.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bankpulse.sources import tables
 from bankpulse.sources.csv_lines import parse_lines, rejected_lines, typed_records
 
 
-def _loaded_files(spark, log_path: str):
+def _loaded_lines(spark, log_path: str):
     if not tables.exists(spark, log_path):
         return None
     return tables.read(spark, log_path)
@@ -25,16 +24,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, bronze_path: str, quarantine_p
     """Load one batch of lines; commits are tagged with ``stream`` and the batch id."""
     spark = batch.sparkSession
     lines = batch.dropDuplicates(["file_name", "line_no"])
-    loaded = _loaded_files(spark, log_path)
+    loaded = _loaded_lines(spark, log_path)
     if loaded is not None:
-        lines = lines.join(loaded.select("file_name"), on="file_name", how="left_anti")
+        seen = loaded.join(lines.select("file_name").distinct(), on="file_name", how="left_semi")
+        lines = lines.join(seen, on=["file_name", "line_no"], how="left_anti")
     parsed = parse_lines(lines).persist()
     try:
         token = f"{stream}#{batch_id}"
         tables.append(typed_records(parsed), bronze_path, token=token)
         tables.append(rejected_lines(parsed), quarantine_path, token=token)
-        files = lines.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
-        tables.append(files, log_path, token=token)
+        tables.append(lines.select("file_name", "line_no"), log_path, token=token)
     finally:
         parsed.unpersist()
 

@@ -4,6 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.schema import CSV_LINES_SCHEMA, UPDATES_SCHEMA
+from bankpulse.sources.inputs import table_path
+
+
+def whole_table(data_dir: str, table: str) -> str:
+    """Path of a table for a stream, whether it is one Parquet file or a folder of them.
+
+    File streams take folders and patterns only, so the path ends in a pattern that matches itself.
+    """
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema, file_glob: str = None, max_files_per_trigger: int = None) -> DataFrame:

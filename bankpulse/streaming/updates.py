@@ -65,6 +65,9 @@ def start_updates_per_day(events_stream: DataFrame, result_path: str, checkpoint
 
 
 def read_updates_per_day(spark, result_path: str) -> DataFrame:
+    """The counts stored so far; no rows before the first events."""
+    if not tables.exists(spark, result_path):
+        return spark.createDataFrame([], "day date, events long, upserts long, deletes long, late_events long")
     return tables.read(spark, result_path).select("day", "events", "upserts", "deletes", "late_events")
 
 

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from bankpulse import jobs
 from bankpulse.plans import changes
 from bankpulse.plans.ingest import csv_scan
 from bankpulse.session import work_dir
@@ -126,3 +127,27 @@ def test_state_keeps_the_bucket_count_it_was_written_with(spark, feed):
                      duck_rows(duck(feed), changes.CUSTOMER_CURRENT_STATE_SQL))
     stored = tables.read(spark, f"{root}/state")
     assert {r[0] for r in stored.select(changes.BUCKET).distinct().collect()} <= set(range(8))
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, feed, tmp_path):
+    for name in ("bank_customers", "customer_updates", "customer_csv_lines"):
+        spark.read.parquet(f"{feed}/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.stream_updates_per_day, jobs.stream_customer_upsert, jobs.stream_bronze_ingest):
+        assert_same_rows(spark_rows(job(spark, str(tmp_path))), spark_rows(job(spark, feed)))
+
+
+def test_csv_stream_ingest_takes_files_that_span_batches(spark, feed):
+    table = pq.read_table(os.path.join(feed, "customer_csv_lines.parquet"))
+    parts = [list(range(k, table.num_rows, 4)) for k in range(4)]
+    root = work_dir(spark, "t-csv-span")
+    paths = (f"{root}/bronze", f"{root}/quarantine", f"{root}/log", f"{root}/ckpt")
+    _drop_files(table, f"{root}/landing", parts + [parts[0]], 0, 2)
+    _run(csv_ingest.start_csv_ingest(csv_lines_stream(spark, f"{root}/landing", max_files_per_trigger=1), *paths))
+    _drop_files(table, f"{root}/landing", parts + [parts[0]], 2, 5)
+    _run(csv_ingest.start_csv_ingest(csv_lines_stream(spark, f"{root}/landing", max_files_per_trigger=1), *paths))
+    assert_same_rows(spark_rows(csv_ingest.read_bronze(spark, f"{root}/bronze")), spark_rows(csv_scan(read_csv_lines(spark, feed))))
+
+
+def test_an_empty_feed_gives_no_days(spark, feed, tmp_path):
+    spark.read.parquet(f"{feed}/customer_updates.parquet").limit(0).write.parquet(f"{tmp_path}/customer_updates.parquet")
+    assert jobs.stream_updates_per_day(spark, str(tmp_path)).count() == 0
