@@ -37,10 +37,11 @@ COORDINATES = 32
 MINIMA = 3
 MATCHES = 10
 POSTED = COORDINATES - MATCHES + 1
+# Four bits also agree by chance, on one or two coordinates of a pair, so a sketch must show more than MATCHES.
 #: Lists that a node must share: similar nodes have about 14 of the 23 in common.
 LISTS = 4
 #: Hubs that each posting list gets in the rounds after the first.
-HUBS = 4
+HUBS = 3
 
 _FACTORS = mix(np.arange(1, COORDINATES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -152,7 +153,7 @@ def _meetings(postings: DataFrame, round_no: int) -> DataFrame:
         (F.col("list") == F.col("of"))
         & (F.col("component") != F.col("hub.component"))
         & (100 * F.least("n_shingles", "hub.n_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub.n_shingles"))
-        & (_agreeing(F.col("low"), F.col("hub.low")) + _agreeing(F.col("high"), F.col("hub.high")) >= MATCHES)
+        & (_agreeing(F.col("low"), F.col("hub.low")) + _agreeing(F.col("high"), F.col("hub.high")) > MATCHES)
     )
     ends = F.array_sort(F.array(F.struct("node", "component"), F.struct("hub.node", "hub.component")))
     met = postings.join(hubs, alike).select(ends.alias("ends")).distinct()
