@@ -11,9 +11,9 @@ are skipped, and so are nodes that share fewer than LISTS lists with anyone.
 A list is never expanded into its pairs. Each of its nodes meets a few hubs of the list, and
 only if the two are not yet known to be connected and agree on enough coordinates, which a
 sketch of four bits a coordinate tells within the join. Such pairs are confirmed on the full
-shingle sets, the confirmed links merge components, lists within one component are done, and
-the others meet with other hubs until a round brings no link. So the work of a round is linear
-in the number of postings, however large a group of copies is.
+shingle sets, each only once. The confirmed links merge components, lists within one component
+are done, and the others meet with other hubs until a round brings no link. So the work of a
+round is linear in the number of postings, however large a group of copies is.
 """
 
 from __future__ import annotations
@@ -189,10 +189,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts = stored(texts.groupBy("node").agg(F.first("packed").alias("packed")))
     text = lambda s: texts.select(F.col("node").alias(s), F.col("packed").alias(f"text_{s}"))
     postings = stored(posted.join(posted.groupBy("list").count().where("count > 1").select("list"), "list"))
-    merges, round_no = None, 0
+    merges, compared, round_no = None, None, 0
     while True:
-        pairs = _meetings(postings, round_no).join(text("a"), "a").join(text("b"), "b")
-        found = stored(pairs.mapInArrow(_confirm, "x long, y long"))
+        pairs = _meetings(postings, round_no)
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
+        found = stored(pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm, "x long, y long"))
         merges = found if merges is None else merges.unionByName(found)
         if round_no and found.isEmpty():
             break
