@@ -32,22 +32,29 @@ STATE_COLUMNS = ["CustomerId", *ATTRIBUTE_COLUMNS, "last_update_id", "last_chang
 DELETED = "deleted"
 
 # The stored state is partitioned by a hash bucket of CustomerId, so that a
-# batch of changes reads only the buckets of its own customers. Choose the
-# bucket count so that a bucket holds about one target file (~128 MB). The
-# count is kept in the bucket column's metadata, so a stored state is always
-# read with the count it was written with.
+# batch of changes reads only the buckets of its own customers. The bucket count
+# follows the number of customers, up to a number of folders that a listing can
+# bear; buckets of a larger state span several files. The count is kept in the
+# bucket column's metadata, so a stored state is always read with the count it
+# was written with.
 BUCKET = "_bucket"
-STATE_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
+MOST_BUCKETS = 8192
 
 
-def with_state_bucket(rows: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+def buckets_for(extract: DataFrame) -> int:
+    """Bucket count for a state that begins with the records of ``extract``."""
+    return min(MOST_BUCKETS, 1 + extract.count() // ROWS_PER_BUCKET)
+
+
+def with_state_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     bucket = F.pmod(F.xxhash64("CustomerId"), F.lit(buckets)).cast("int")
     return rows.withColumn(BUCKET, bucket.alias(BUCKET, metadata={"buckets": buckets}))
 
 
 def state_buckets(stored: DataFrame) -> int:
     """The bucket count a stored state was written with."""
-    return int(stored.schema[BUCKET].metadata.get("buckets", STATE_BUCKETS))
+    return int(stored.schema[BUCKET].metadata["buckets"])
 
 
 def distinct_events(updates: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ def visible(state: DataFrame) -> DataFrame:
 
 
 def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=None,
-                       buckets: int = STATE_BUCKETS) -> DataFrame:
+                       buckets: int = None) -> DataFrame:
     """Maintain the stored current state at ``path`` and return the current customers.
 
     On first use the extract's latest records are stored as the base. The
@@ -185,13 +192,15 @@ def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=
     whose event is newer than what is stored are written - so a rerun or a
     repeated feed changes nothing. ``shape`` maps state rows to the stored
     form (for example, cleaned like silver); it must keep the key, the
-    event ordering columns and the tombstone flag. ``buckets`` applies when
-    the state is first stored; later runs use the stored count.
+    event ordering columns and the tombstone flag. ``buckets`` (by default chosen
+    by the size of the extract) applies when the state is first stored; later
+    runs use the stored count.
     """
     spark = extract.sparkSession
     shape = shape or (lambda df: df)
     if not tables.exists(spark, path):
-        tables.overwrite(with_state_bucket(shape(base_state_rows(extract)), buckets), path, partitioned_by=BUCKET)
+        base = with_state_bucket(shape(base_state_rows(extract)), buckets or buckets_for(extract))
+        tables.overwrite(base, path, partitioned_by=BUCKET)
     current = tables.read(spark, path)
     winners = with_state_bucket(shape(state_rows(latest_events(updates))), state_buckets(current)).persist()
     try:

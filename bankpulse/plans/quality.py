@@ -29,15 +29,13 @@ def duplicate_rows(customers: DataFrame) -> DataFrame:
 def conflicting_customer_ids(customers: DataFrame) -> DataFrame:
     """Customer numbers held by two or more distinct RowNumbers, with those numbers ascending.
 
-    Pairs are de-duplicated first and counted per customer with partial
-    aggregation; only customers that do conflict gather their row numbers.
+    Customers whose lowest and highest RowNumber differ are found first, with two numbers a
+    customer; only they gather their row numbers.
     """
-    pairs = customers.select("CustomerId", "RowNumber").distinct()
-    per_customer = pairs.groupBy("CustomerId").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sort_array(F.collect_list("RowNumber")).alias("row_numbers"),
-    )
-    return per_customer.filter(F.col("records") >= 2)
+    spread = customers.groupBy("CustomerId").agg(F.min("RowNumber").alias("low"), F.max("RowNumber").alias("high"))
+    held = customers.select("CustomerId", "RowNumber").join(spread.filter("low < high"), on="CustomerId", how="left_semi")
+    numbers = held.groupBy("CustomerId").agg(F.sort_array(F.collect_set("RowNumber")).alias("row_numbers"))
+    return numbers.select("CustomerId", F.size("row_numbers").cast("long").alias("records"), "row_numbers")
 
 
 def column_profile(table: DataFrame) -> DataFrame:

@@ -107,9 +107,9 @@ def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = No
     if partitioned_by and not cluster:
         writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
     elif partitioned_by:
-        # Gather each folder's rows into one task: one file per folder value,
-        # instead of one per task and value.
-        df = df.repartition(partitioned_by)
+        # Gather each folder's rows into one task, so that small folders get one file. Adaptive
+        # execution cuts a folder larger than a target partition into several tasks and files.
+        df = df.hint("rebalance", partitioned_by)
         writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
     else:
         writer = df.write.mode("errorifexists")
@@ -122,7 +122,7 @@ def overwrite(df: DataFrame, path: str, partitioned_by: str = None, cluster: boo
 
     ``partitioned_by`` names a column written as folders, so that filters on
     it skip whole folders when the table is read. By default each folder's
-    rows are first gathered into one task (one file per folder); with
+    rows are first gathered into one task, or a few for a large folder; with
     ``cluster=False`` every task writes its own share of each folder, which
     keeps a folder holding most rows from landing in a single task.
     """
@@ -249,8 +249,9 @@ def file_stats(spark: SparkSession, dirs: list) -> tuple:
 def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
     """Rewrite the current content into files of about ``target_file_bytes``.
 
-    Rows are unchanged. Skipped (returns False) when the table already has no
-    more files than its size needs and no merge commits to fold.
+    Rows are unchanged. Skipped (returns False) when there are no later commits to fold and
+    the files are on average at least half the target size: a table that Spark has just
+    written from splits of that size stays as it is.
     """
     live = _live(spark, path)
     dirs = [_location(path, c) for c in live]
@@ -260,7 +261,7 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
         return False
     files, size = file_stats(spark, dirs)
     wanted = max(1, -(-size // target_file_bytes))
-    if files <= wanted and len(live) == 1:
+    if files <= 2 * wanted and len(live) == 1:
         return False
     current = read(spark, path)
     version = new_version()
@@ -273,22 +274,17 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     return True
 
 
-def register(spark: SparkSession, name: str, path: str, compact_first: bool = True) -> None:
+def register(spark: SparkSession, name: str, path: str) -> None:
     """Bind a catalog name to the table's current files, replacing an earlier binding.
 
     The earlier binding is dropped first; dropping an external table keeps
     its files. A table made of several commits is compacted first so the
     name points at one folder.
     """
-    live = _live(spark, path)
-    if len(live) > 1 and compact_first:
+    if len(_live(spark, path)) > 1:
         compact(spark, path)
-        live = _live(spark, path)
+    (location,) = data_dirs(spark, path)
     if spark.catalog.tableExists(name):
         kind = spark.catalog.getTable(name).tableType
         spark.sql(f"DROP VIEW {name}" if kind == "VIEW" else f"DROP TABLE {name}")
-    if len(live) == 1:
-        spark.catalog.createTable(name, path=_location(path, live[0]), source="parquet")
-    else:
-        sources = " UNION ALL ".join(f"SELECT * FROM parquet.`{_location(path, c)}`" for c in live)
-        spark.sql(f"CREATE VIEW {name} AS {sources}")
+    spark.catalog.createTable(name, path=location, source="parquet")

@@ -19,6 +19,7 @@ from bankpulse.plans import incremental
 from bankpulse.plans.changes import (
     BUCKET,
     base_state_rows,
+    buckets_for,
     latest_events,
     newer_than_stored,
     state_buckets,
@@ -44,7 +45,8 @@ def _current(state: DataFrame) -> DataFrame:
 def init_gold_state(extract: DataFrame, state_path: str, deltas_path: str) -> None:
     spark = extract.sparkSession
     if not tables.exists(spark, state_path):
-        tables.overwrite(with_state_bucket(_silver_shaped(base_state_rows(extract))), state_path, partitioned_by=BUCKET)
+        base = with_state_bucket(_silver_shaped(base_state_rows(extract)), buckets_for(extract))
+        tables.overwrite(base, state_path, partitioned_by=BUCKET)
     if not tables.exists(spark, deltas_path):
         tables.overwrite(incremental.kpi_deltas(_current(tables.read(spark, state_path)), 1), deltas_path)
 

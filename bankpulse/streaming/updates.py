@@ -20,6 +20,7 @@ from bankpulse.plans.changes import (
     BUCKET,
     CUSTOMER_CURRENT_STATE_SQL,
     base_state_rows,
+    buckets_for,
     distinct_events,
     latest_events,
     newer_than_stored,
@@ -54,6 +55,8 @@ def start_updates_per_day(events_stream: DataFrame, result_path: str, checkpoint
 
     def commit(batch: DataFrame, batch_id: int):
         tables.merge(batch, result_path, key="day", token=f"{checkpoint}#{batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            tables.compact(batch.sparkSession, result_path)
 
     return (
         counts.writeStream.outputMode("update")
@@ -78,11 +81,12 @@ def _country_deltas(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def init_customer_state(extract: DataFrame, state_path: str, counts_path: str) -> None:
+def init_customer_state(extract: DataFrame, state_path: str, counts_path: str, buckets: int = None) -> None:
     """Store the extract's latest records as the base state and its country counts (first run only)."""
     spark = extract.sparkSession
     if not tables.exists(spark, state_path):
-        tables.overwrite(with_state_bucket(base_state_rows(extract)), state_path, partitioned_by=BUCKET)
+        base = with_state_bucket(base_state_rows(extract), buckets or buckets_for(extract))
+        tables.overwrite(base, state_path, partitioned_by=BUCKET)
     if not tables.exists(spark, counts_path):
         tables.overwrite(_country_deltas(visible(tables.read(spark, state_path)), 1), counts_path)
 

@@ -103,9 +103,9 @@ def test_csv_stream_ingest_reads_each_file_once(spark, feed):
 def test_batch_reads_only_its_customers_buckets(spark, feed):
     root = work_dir(spark, "t-buckets")
     extract = read_customers(spark, feed)
-    state = changes.upsert_state_table(extract, read_updates(spark, feed), f"{root}/state")
+    state = changes.upsert_state_table(extract, read_updates(spark, feed), f"{root}/state", buckets=64)
     assert state.count() > 0
-    one_customer = changes.with_state_bucket(extract.limit(1).select("CustomerId"))
+    one_customer = changes.with_state_bucket(extract.limit(1).select("CustomerId"), 64)
     stored = changes.stored_buckets_of(tables.read(spark, f"{root}/state"), one_customer)
     printed = io.StringIO()
     with contextlib.redirect_stdout(printed):

@@ -58,6 +58,29 @@ def test_compaction_reduces_files_and_keeps_rows(spark):
     assert not tables.compact(spark, path)
 
 
+def test_files_of_at_least_half_the_target_size_are_left_alone(spark):
+    path = work_dir(spark, "t-fresh")
+    tables.overwrite(spark.range(40_000).repartition(4), path)
+    _, size = tables.file_stats(spark, tables.data_dirs(spark, path))
+    assert not tables.compact(spark, path, target_file_bytes=size // 3)
+    assert tables.compact(spark, path, target_file_bytes=size)
+
+
+def test_large_folder_is_written_by_several_tasks(spark):
+    path = work_dir(spark, "t-large-folder")
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.when(F.col("id") < 190_000, 0).otherwise(F.col("id") % 3).alias("part"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200KB")
+    try:
+        tables.overwrite(rows, path, partitioned_by="part")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = tables.read(spark, path).inputFiles()
+    assert len([f for f in files if "part=0/" in f]) > 1
+    assert len([f for f in files if "part=1/" in f]) == 1
+    assert tables.read(spark, path).count() == 200_000
+
+
 def test_register_twice_and_drop_keeps_files(spark):
     path = work_dir(spark, "t-register")
     tables.overwrite(spark.createDataFrame([(1,), (1,)], "k int"), path)
