@@ -8,7 +8,7 @@ tables write below the session's shared checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.plans import changes, ingest, insights, kpis, pipeline, quality
+from bankpulse.plans import changes, churn_trend, gold_rows, ingest, insights, kpis, pipeline, quality
 from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
@@ -202,6 +202,32 @@ def churn_events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.churn_events_by_month(read_customers(spark, data_dir), read_updates(spark, data_dir))
 
 
+def churn_rate_by_country_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly churn rate per country, over the customers present when the month began."""
+    return churn_trend.churn_rate_by_country_over_time(read_customers(spark, data_dir), read_updates(spark, data_dir))
+
+
+def kpi_list_changes(spark: SparkSession, data_dir: str, since: str = AS_OF_DEFAULT) -> DataFrame:
+    """Customers who entered or left each customer-listing KPI since an instant (UTC)."""
+    now = changes.current_state(read_customers(spark, data_dir), read_updates(spark, data_dir))
+    return gold_rows.list_changes(changes.silver_state(customer_as_of(spark, data_dir, since)), changes.silver_state(now))
+
+
+def customer_state_compaction(spark: SparkSession, data_dir: str, fold_at: str = AS_OF_DEFAULT, merges: int = 2) -> DataFrame:
+    """Store the current state, merge the feed in parts and fold it twice; returns the current customers.
+
+    The first fold comes after all events that landed before ``fold_at`` (UTC), the second at the end.
+    """
+    extract, updates = read_customers(spark, data_dir), read_updates(spark, data_dir)
+    path = f"{work_dir(spark, 'state_compaction')}/state"
+    early = F.col("landed_at") < utc_instant(fold_at)
+    for period in (early, ~early):
+        for part in range(merges):
+            changes.upsert_state_table(extract, updates.filter(period & (F.pmod("update_id", F.lit(merges)) == part)), path)
+        tables.compact(spark, path)
+    return changes.visible(tables.read(spark, path))
+
+
 # ---------------------------------------------------------------- landed CSV files
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,6 +324,21 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.full_refresh(read_customers(spark, data_dir), root, f"{root}/export")
 
 
+def landed_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed CSV files to bronze, each customer's newest record to silver, and the 34 gold tables."""
+    return pipeline.landed_files_to_gold(read_csv_lines(spark, data_dir), read_landed_files(spark, data_dir), work_dir(spark, "landed"))
+
+
+def superseded_data_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the retained customers, then from all, remove what that superseded, and list what storage holds."""
+    extract = read_customers(spark, data_dir)
+    root = work_dir(spark, "refresh")
+    for rows in (extract.filter(F.col("Exited") == 0), extract):
+        pipeline.full_refresh(rows, root, f"{root}/export")
+    pipeline.remove_superseded(spark, root, f"{root}/export")
+    return pipeline.stored_tables(spark, root, f"{root}/export")
+
+
 # ---------------------------------------------------------------- streams
 
 def _run_to_end(query) -> None:

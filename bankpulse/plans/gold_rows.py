@@ -93,3 +93,19 @@ def tagged_rows(s: DataFrame) -> DataFrame:
     """Silver rows, one per (row, KPI it belongs to), with the KPI number in ``kpi``."""
     tags = F.array(*[F.when(cond, F.lit(KPI_NUMBERS[name])) for name, cond in memberships(s)])
     return s.withColumn(KPI_COLUMN, F.explode(F.array_compact(tags)))
+
+
+def list_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Customers who entered or left each KPI that lists customers, between two silver states.
+
+    One row per table_name and CustomerId listed in exactly one of the states; change is 'entered'
+    or 'left'. Each state's lists use its own means and extremes.
+    """
+    listed = lambda state, is_now: tagged_rows(state).select(KPI_COLUMN, "CustomerId", F.lit(is_now).alias("_now"))
+    both = listed(before, False).unionByName(listed(now, True)).groupBy(KPI_COLUMN, "CustomerId")
+    moved = both.agg(F.min("_now").alias("_only_now"), F.max("_now").alias("_now")).filter(F.col("_only_now") == F.col("_now"))
+    return moved.select(
+        F.concat(F.lit("gold_kpi_"), KPI_COLUMN).alias("table_name"),
+        "CustomerId",
+        F.when(F.col("_now"), "entered").otherwise("left").alias("change"),
+    )

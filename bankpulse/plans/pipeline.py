@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankpulse.operators.extremes import whole
 from bankpulse.plans import gold_rows, kpis
 from bankpulse.plans.kpis import KPIS, ORDERED_KPIS, gold_table_name
 from bankpulse.plans.silver import to_silver
+from bankpulse.schema import EXTRACT_COLUMNS
 from bankpulse.sources import tables
+from bankpulse.sources.csv_lines import parse_lines, rejected_lines, typed_records
 
 BRONZE_NAME = "bronze_credit_card_data"
 SILVER_NAME = "silver_credit_card_data"
@@ -25,6 +28,9 @@ SILVER_NAME = "silver_credit_card_data"
 # Independent KPI writes submitted to Spark at once; each is its own job.
 GOLD_PARALLELISM = 8
 
+# Folder below the gold tables that holds the rows of all KPIs that list customers.
+KPI_ROWS = "_kpi_rows"
+
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -83,7 +89,7 @@ def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELI
     silver = tables.read(spark, layer_paths(root)["silver"])
     gold_root = layer_paths(root)["gold"]
 
-    rows_path = f"{gold_root}/_kpi_rows"
+    rows_path = f"{gold_root}/{KPI_ROWS}"
     tables.overwrite(gold_rows.tagged_rows(silver), rows_path, partitioned_by=gold_rows.KPI_COLUMN, cluster=False)
     rows_dir = tables.data_dirs(spark, rows_path)[0]
     present = {r[0] for r in tables.read(spark, rows_path).select(gold_rows.KPI_COLUMN).distinct().collect()}
@@ -127,9 +133,11 @@ def gold_publish(spark: SparkSession, root: str, destination: str, parallelism:
 
     Each table is copied as a new version under the destination, then an
     export record listing exactly these tables is committed last. Readers of
-    the export follow the newest export record, so tables no longer produced
-    drop out, and a publish that fails part-way leaves the previous export
-    intact. Returns (table_name, row_count) read back from the destination.
+    the export follow the newest export record, so a publish that fails
+    part-way leaves the previous export intact. What the new export replaces
+    is deleted last, tables no longer produced included, as far as this
+    process wrote it. Returns (table_name, row_count) read back from the
+    destination.
     """
     gold_root = layer_paths(root)["gold"]
     check_disjoint(gold_root, destination)
@@ -143,6 +151,7 @@ def gold_publish(spark: SparkSession, root: str, destination: str, parallelism:
         copied = list(pool.map(copy, names))
     record = spark.createDataFrame(copied, "table_name string, version string")
     tables.overwrite(record.coalesce(1), f"{destination}/_exports")
+    _remove_below(spark, destination, [f"{destination}/{name}" for name in [*names, "_exports"]])
     return read_export(spark, destination)
 
 
@@ -170,16 +179,89 @@ def full_refresh(extract: DataFrame, root: str, destination: str) -> DataFrame:
     silver = silver_build(spark, root)
     gold = gold_build(spark, root)
     gold_publish(spark, root, destination)
+    return _layer_counts(bronze, silver, gold)
+
+
+def _layer_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """layer, table_name and row_count of the stored tables; ``gold`` is the gold manifest."""
     counts = [
-        bronze.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("bronze").alias("layer"), F.lit(BRONZE_NAME).alias("table_name"), "row_count"
-        ),
-        silver.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("silver").alias("layer"), F.lit(SILVER_NAME).alias("table_name"), "row_count"
-        ),
-        gold.select(F.lit("gold").alias("layer"), "table_name", "row_count"),
+        rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for layer, name, rows in (("bronze", BRONZE_NAME, bronze), ("silver", SILVER_NAME, silver))
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, [*counts, gold.select(F.lit("gold").alias("layer"), "table_name", "row_count")])
+
+
+def newest_records(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per CustomerId, its record from the file that was delivered last, taken whole.
+
+    Files without a delivery count as oldest; ties go to the greater file name, then to the later line.
+    """
+    arrivals = landed.groupBy("file_name").agg(F.max("landed_at").alias("_arrived"))
+    known = records.filter(F.col("CustomerId").isNotNull()).join(arrivals, "file_name", "left")
+    newest = F.max_by(F.struct(*[c for c in EXTRACT_COLUMNS if c != "CustomerId"]), F.struct("_arrived", "file_name", "line_no"))
+    return known.groupBy("CustomerId").agg(newest.alias("_record")).select("CustomerId", "_record.*").select(*EXTRACT_COLUMNS)
+
+
+def landed_files_to_gold(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:
+    """Load all landed CSV files, keep each customer's newest record, and rebuild the gold tables from them.
+
+    Rejected lines go to the table ``quarantine`` below ``root``. Every table is replaced, so a rerun
+    appends nothing. Columns: layer, table_name, row_count (36 rows).
+    """
+    spark = lines.sparkSession
+    parsed = parse_lines(lines)
+    tables.overwrite(rejected_lines(parsed), f"{root}/quarantine")
+    bronze = store(typed_records(parsed), layer_paths(root)["bronze"], BRONZE_NAME)
+    silver = store(to_silver(newest_records(bronze, landed)), layer_paths(root)["silver"], SILVER_NAME)
+    return _layer_counts(bronze, silver, gold_build(spark, root))
+
+
+# ---------------------------------------------------------------- superseded data
+
+def _remove_below(spark: SparkSession, folder: str, produced: list) -> int:
+    """Delete what the current tables ``produced`` in ``folder`` have superseded, and tables no longer produced."""
+    in_use = [place for path in produced for place in tables.data_dirs(spark, path)]
+    return sum(tables.remove_superseded(spark, path, in_use, path not in produced) for path in tables.written_below(folder))
+
+
+def remove_superseded(spark: SparkSession, root: str, destination: str) -> int:
+    """Delete the data that earlier refreshes of this process left in bronze, silver, gold and the export.
+
+    Current tables stay readable throughout, and an interrupted removal can be run again. Returns the
+    number of removed versions, 0 if there was nothing left to remove.
+    """
+    paths = layer_paths(root)
+    names = [gold_table_name(n) for n in range(1, len(KPIS) + 1)]
+    removed = sum(tables.remove_superseded(spark, paths[layer], tables.data_dirs(spark, paths[layer])) for layer in ("bronze", "silver"))
+    removed += _remove_below(spark, paths["gold"], [f"{paths['gold']}/{name}" for name in names])
+    return removed + _remove_below(spark, destination, [f"{destination}/{name}" for name in [*names, "_exports"]])
+
+
+def stored_tables(spark: SparkSession, root: str, destination: str) -> DataFrame:
+    """Every table found in storage, with the rows that readers get and the rows in all data files of its location.
+
+    The two differ while superseded versions are in place. Columns: layer, table_name, row_count, stored_rows.
+    """
+    paths = layer_paths(root)
+    found = [("bronze", BRONZE_NAME, paths["bronze"]), ("silver", SILVER_NAME, paths["silver"])]
+    for layer, folder in (("gold", paths["gold"]), ("export", destination)):
+        names = sorted(place.rsplit("/", 1)[1] for place in tables.matching_dirs(spark, f"{folder}/*"))
+        found += [(layer, name, f"{folder}/{name}") for name in names if not name.startswith("_") and tables.exists(spark, f"{folder}/{name}")]
+
+    folder_of_lists = f"{paths['gold']}/{KPI_ROWS}"
+
+    def sizes(layer, name, path):
+        current = tables.read(spark, path)
+        places = tables.matching_dirs(spark, f"{path}/data/*")
+        if layer == "gold":  # the customer lists share one partitioned folder
+            places += tables.matching_dirs(spark, f"{folder_of_lists}/data/*/{gold_rows.KPI_COLUMN}={name.rsplit('_', 1)[1]}")
+        stored = spark.read.schema(current.schema).parquet(*places)
+        count = F.count(F.lit(1))
+        return current.agg(count.alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", whole(stored, count).alias("stored_rows")
+        )
+
+    return reduce(DataFrame.unionByName, [sizes(*table) for table in found])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
@@ -199,4 +281,8 @@ FULL_REFRESH_SQL = (
     f"UNION ALL SELECT 'silver', '{SILVER_NAME}', count(*) FROM bank_customers\n"
     f"UNION ALL SELECT 'gold', table_name, row_count FROM ({GOLD_BUILD_SQL})"
 )
+STORED_TABLES_SQL = (
+    f"SELECT layer, table_name, row_count, row_count AS stored_rows FROM ({FULL_REFRESH_SQL})\n"
+    f"UNION ALL SELECT 'export', table_name, row_count, row_count FROM ({GOLD_BUILD_SQL})"
+)
 BRONZE_INGEST_SQL = "SELECT * FROM bank_customers"

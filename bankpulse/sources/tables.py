@@ -14,9 +14,10 @@ key; only the changed rows are written). A commit also records the data's
 schema (reads need no inference and work for empty versions), an optional
 folder layout (``partitioned_by``) and, for a version that adopts a folder
 written elsewhere, its ``location``. A reader takes the newest ``full``
-commit and everything after it. Nothing is ever deleted: a failed write
-leaves no commit and the previous content stays readable; superseded
-versions remain for audit until an operator removes them.
+commit and everything after it. A failed write leaves no commit and the
+previous content stays readable. Superseded versions stay until
+``remove_superseded`` deletes them; it only touches versions written by the
+same process, so those of earlier runs are left to an operator.
 
 Version ids are time-ordered strings, so commits sort by name.
 
@@ -27,6 +28,7 @@ number of readers, also in other processes.
 import json
 import time
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,9 @@ def new_version() -> str:
 
 _RECORDS = {}
 
+# Versions that this process has written, by table path: the only ones it may delete.
+_WRITTEN = defaultdict(set)
+
 
 def _commit_folder(spark: SparkSession, path: str):
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
@@ -55,6 +60,7 @@ def _commit(spark: SparkSession, path: str, version: str, kind: str, schema: T.S
     """Write one small file; it gets its name when it is complete, so readers never see a part of it."""
     entry = {"version": version, "kind": kind, "key": key, "token": token, "partitioned_by": partitioned_by,
              "schema": schema.json(), "location": location}
+    _WRITTEN[path].add(version)
     folder, files = _commit_folder(spark, path)
     new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     draft = new_path(folder, f".{version}.draft")
@@ -103,6 +109,7 @@ def _location(path: str, commit: dict) -> str:
 
 
 def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = None, cluster: bool = True) -> str:
+    _WRITTEN[path].add(version)
     target = f"{path}/data/{version}"
     if partitioned_by and not cluster:
         writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
@@ -239,6 +246,7 @@ def file_stats(spark: SparkSession, dirs: list) -> tuple:
     row = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
         .load(dirs)
         .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
         .first()
@@ -274,6 +282,47 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     return True
 
 
+def written_below(folder: str) -> list:
+    """Paths of the tables below ``folder`` that hold versions written by this process."""
+    return sorted(path for path, versions in _WRITTEN.items() if versions and path.startswith(f"{folder.rstrip('/')}/"))
+
+
+def remove_superseded(spark: SparkSession, path: str, in_use: list, retired: bool = False) -> int:
+    """Delete this process's versions of the table that no reader of current content needs.
+
+    ``in_use`` lists data folders that must stay, also those that other tables have adopted. The
+    table's own current versions stay too, unless it is ``retired``. Data goes before its commit
+    record, so an interrupted removal can be run again. Records with a token stay: they keep a
+    repeated stream batch from being applied twice. Returns the number of versions and adopted-from
+    folders that were removed. Counts as a writer: run it when nobody else writes the table.
+    """
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    records, files = _commit_folder(spark, path)
+    history = {c["version"]: c for c in commits(spark, path)}
+    current = set() if retired or not history else {c["version"] for c in _live(spark, path)}
+    removed = 0
+    for version in sorted(_WRITTEN[path] - current):
+        folder = f"{path}/data/{version}"
+        if any(used.startswith(f"{folder}/") for used in in_use):
+            names = [status.getPath().getName() for status in files.listStatus(new_path(folder)) if status.isDirectory()]
+            unused = [name for name in names if f"{folder}/{name}" not in in_use]
+            removed += sum(files.delete(new_path(folder, name), True) for name in unused)
+        elif folder not in in_use:
+            files.delete(new_path(folder), True)
+            if retired or not history.get(version, {}).get("token"):
+                files.delete(new_path(records, f"{version}.json"), False)
+            _WRITTEN[path].discard(version)
+            removed += 1
+    return removed
+
+
+def matching_dirs(spark: SparkSession, pattern: str) -> list:
+    """Folders whose path matches the pattern (``*`` stands for any name)."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or [] if status.isDirectory()]
+
+
 def register(spark: SparkSession, name: str, path: str) -> None:
     """Bind a catalog name to the table's current files, replacing an earlier binding.
 
