@@ -8,7 +8,7 @@ tables write below the session's shared checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.plans import changes, churn_trend, gold_rows, ingest, insights, kpis, pipeline, quality
+from bankpulse.plans import changes, churn_risk, churn_trend, gold_rows, ingest, insights, kpis, pipeline, quality
 from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
@@ -213,6 +213,12 @@ def kpi_list_changes(spark: SparkSession, data_dir: str, since: str = AS_OF_DEFA
     return gold_rows.list_changes(changes.silver_state(customer_as_of(spark, data_dir, since)), changes.silver_state(now))
 
 
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current customer's estimated risk of leaving the bank."""
+    state = changes.current_state(read_customers(spark, data_dir), read_updates(spark, data_dir))
+    return churn_risk.churn_risk_scores(changes.silver_state(state))
+
+
 def customer_state_compaction(spark: SparkSession, data_dir: str, fold_at: str = AS_OF_DEFAULT, merges: int = 2) -> DataFrame:
     """Store the current state, merge the feed in parts and fold it twice; returns the current customers.
 
