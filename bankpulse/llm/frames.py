@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankpulse.session import checkpoint_root
@@ -34,6 +34,19 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
 
 
+def sample_of_each(df: DataFrame, group: str, value: str, most: int, slices: int = 256) -> DataFrame:
+    """Up to `most` rows of each group with their `place`: those whose value has the smallest hash, the same on every run.
+
+    The tasks of the input first agree in `slices` sets, so that the last step sees at most
+    `slices` * `most` rows of a group, however many tasks there are.
+    """
+    by_hash = (F.xxhash64(value), F.col(value))
+    rows = df.withColumn("_slice", F.spark_partition_id() % slices)
+    for keys in ([group, "_slice"], [group]):
+        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*by_hash))).where(F.col("place") <= most)
+    return rows.drop("_slice")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows written once to the shared checkpoint folder, so that later steps and lost executors reread them."""
     checkpoint_root(df.sparkSession)

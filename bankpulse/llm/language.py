@@ -17,10 +17,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm.frames import in_fold, read_table
+from bankpulse.llm.frames import in_fold, read_table, sample_of_each
 from bankpulse.llm.words import text_bytes, text_slices
 
 SAMPLE_TEXTS = 48
@@ -149,13 +149,8 @@ def _has_letter(text: str | None) -> bool:
 def labelled_samples(docs: DataFrame) -> dict[str, bytes]:
     """Sample text by language, from documents with lang and text. NULLs and texts without a letter are left out."""
     clip = F.substring("text", 1, 4 * SAMPLE_BYTES // SAMPLE_TEXTS)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    texts = (
-        docs.where(F.col("lang").isNotNull() & (F.col("lang") != "") & F.col("text").rlike(r"\p{L}"))
-        .select("lang", clip.alias("text"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= SAMPLE_TEXTS)
-    )
+    labelled = docs.where(F.col("lang").isNotNull() & (F.col("lang") != "") & F.col("text").rlike(r"\p{L}"))
+    texts = sample_of_each(labelled.select("lang", clip.alias("text")), "lang", "text", SAMPLE_TEXTS)
     by_language: dict[str, list[str]] = {}
     for row in sorted(texts.collect(), key=lambda r: (r["lang"], r["place"])):
         by_language.setdefault(row["lang"], []).append(row["text"])

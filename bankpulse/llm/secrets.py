@@ -15,10 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm.frames import others, read_table
+from bankpulse.llm.frames import others, read_table, sample_of_each
 from bankpulse.llm.grammar import Grammar
 from bankpulse.llm.words import text_bytes, text_slices
 
@@ -115,8 +115,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def labelled_examples(docs: DataFrame) -> dict[str, tuple[str, ...]]:
     """Up to EXAMPLES different values of each kind and as many ordinary words, the same on every run."""
     values = docs.select("text").mapInArrow(_examples, "kind string, value string").distinct()
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    rows = values.withColumn("place", place).where(F.col("place") <= EXAMPLES).collect()
+    rows = sample_of_each(values, "kind", "value", EXAMPLES).collect()
     kinds = sorted({r["kind"] for r in rows})
     return {k: tuple(sorted(r["value"] for r in rows if r["kind"] == k)) for k in kinds}
 

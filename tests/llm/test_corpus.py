@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bankpulse.llm import components, decontamination, language, language_model, mixing, near_duplicates, quality, secrets, surrogates, token_counts, url_filters
+from bankpulse.llm.frames import sample_of_each
 from bankpulse.llm.words import hash_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -194,3 +195,10 @@ def test_folds_use_crc32_of_the_id(spark):
 
     rows = spark.range(50).select("id", in_fold(F.col("id"), 7, 2).alias("held")).collect()
     assert all(r["held"] == (zlib.crc32(str(r["id"]).encode()) % 7 == 2) for r in rows)
+
+
+def test_samples_do_not_depend_on_the_partitions(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 'rare', NULL) AS kind", "CAST(id AS string) AS value")
+    one, many = ({tuple(r) for r in sample_of_each(rows.repartition(n), "kind", "value", 5, slices=4).collect()} for n in (1, 12))
+    assert one == many
+    assert sorted((k is None, p) for k, _, p in one) == [(null, p) for null in (False, True) for p in range(1, 6)]
