@@ -14,6 +14,10 @@ sketch of four bits a coordinate tells within the join. Such pairs are confirmed
 shingle sets, each only once. The confirmed links merge components, lists within one component
 are done, and the others meet with other hubs until a round brings no link. So the work of a
 round is linear in the number of postings, however large a group of copies is.
+
+Lists that then still span several components are finished exactly: all their pairs across
+components that agree on enough coordinates are confirmed. Hubs only save work, and the groups do
+not depend on them. Long lists are compared block by block, so that no task has a whole list.
 """
 
 from __future__ import annotations
@@ -42,6 +46,8 @@ POSTED = COORDINATES - MATCHES + 1
 LISTS = 4
 #: Hubs that each posting list gets in the rounds after the first.
 HUBS = 3
+#: Nodes of a list that meet the nodes of another such block in one group of the exact comparison.
+BLOCK_NODES = 512
 
 _FACTORS = mix(np.arange(1, COORDINATES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -149,14 +155,35 @@ def _meetings(postings: DataFrame, round_no: int) -> DataFrame:
     node = F.struct("node", "component", "n_shingles", "low", "high")
     best = [F.min_by(node, seed).alias(f"hub{k}") for k, seed in enumerate(seeds)]
     hubs = postings.groupBy("list").agg(*best).select(F.col("list").alias("of"), F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(len(seeds))]))).alias("hub"))
-    alike = (
-        (F.col("list") == F.col("of"))
-        & (F.col("component") != F.col("hub.component"))
-        & (100 * F.least("n_shingles", "hub.n_shingles") >= SIMILARITY * F.greatest("n_shingles", "hub.n_shingles"))
-        & (_agreeing(F.col("low"), F.col("hub.low")) + _agreeing(F.col("high"), F.col("hub.high")) > MATCHES)
+    return _ends(postings.join(hubs, (F.col("list") == F.col("of")) & _alike("hub")), "hub")
+
+
+def _remaining_pairs(postings: DataFrame) -> DataFrame:
+    """As `_meetings`, with all nodes of a list instead of hubs."""
+    blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    dealt = postings.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    node = F.struct("node", "component", "n_shingles", "low", "high", "block")
+    # Every two blocks meet once, under the lower and the higher number.
+    lower = dealt.withColumn("higher", F.explode(F.sequence("block", F.col("blocks") - 1)))
+    higher = dealt.select(F.col("list").alias("of"), F.explode(F.sequence(F.lit(0), "block")).alias("lower"), node.alias("other"))
+    meet = (F.col("list") == F.col("of")) & (F.col("block") == F.col("lower")) & (F.col("higher") == F.col("other.block"))
+    once = (F.col("block") != F.col("higher")) | (F.col("node") < F.col("other.node"))
+    return _ends(lower.join(higher, meet & once & _alike("other")), "other")
+
+
+def _alike(other: str) -> Column:
+    """Whether a node and another one are in different components and similar by size and sketch."""
+    return (
+        (F.col("component") != F.col(f"{other}.component"))
+        & (100 * F.least("n_shingles", f"{other}.n_shingles") >= SIMILARITY * F.greatest("n_shingles", f"{other}.n_shingles"))
+        & (_agreeing(F.col("low"), F.col(f"{other}.low")) + _agreeing(F.col("high"), F.col(f"{other}.high")) > MATCHES)
     )
-    ends = F.array_sort(F.array(F.struct("node", "component"), F.struct("hub.node", "hub.component")))
-    met = postings.join(hubs, alike).select(ends.alias("ends")).distinct()
+
+
+def _ends(pairs: DataFrame, other: str) -> DataFrame:
+    """Each pair of a node and another one once: the nodes a, b and their components x, y."""
+    ends = F.array_sort(F.array(F.struct("node", "component"), F.struct(f"{other}.node", f"{other}.component")))
+    met = pairs.select(ends.alias("ends")).distinct()
     return met.select(*[F.col("ends")[k][of].alias(name) for k, of, name in ((0, "node", "a"), (1, "node", "b"), (0, "component", "x"), (1, "component", "y"))])
 
 
@@ -189,17 +216,20 @@ def link_documents(docs: DataFrame) -> DataFrame:
     texts = stored(texts.groupBy("node").agg(F.first("packed").alias("packed")))
     text = lambda s: texts.select(F.col("node").alias(s), F.col("packed").alias(f"text_{s}"))
     postings = stored(posted.join(posted.groupBy("list").count().where("count > 1").select("list"), "list"))
-    merges, compared, round_no = None, None, 0
+    merges, compared, round_no, last = None, None, 0, False
     while True:
-        pairs = _meetings(postings, round_no)
+        pairs = _remaining_pairs(postings) if last else _meetings(postings, round_no)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
         found = stored(pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm, "x long, y long"))
         merges = found if merges is None else merges.unionByName(found)
-        if round_no and found.isEmpty():
+        if last:
             break
-        postings = stored(_open_lists(postings, components(found)))
-        round_no += 1
+        if round_no and found.isEmpty():
+            last = True
+        else:
+            postings = stored(_open_lists(postings, components(found)))
+            round_no += 1
     labels = components(merges)
     named = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -62,6 +62,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in rows} == {k: len(s) for k, s in enumerate(shingles)}
 
 
+def test_two_light_copies_among_many_heavily_edited_ones_are_linked(spark):
+    base, pick = made_up_text(6, 150).split(), random.Random(6)
+
+    def edited(k: int, places: list[int]) -> str:  # made-up copies
+        return " ".join(f"new{k}x{i}" if i in places else word for i, word in enumerate(base))
+
+    texts = [edited(0, [40]), edited(1, [110])] + [edited(k, pick.sample(range(5, 145, 7), 5)) for k in range(2, 1500)]
+    rows = near_duplicates.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id != component_id").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in rows] == [(1, 0)]
+
+
 def test_large_and_small_graphs_give_the_same_components(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(12)] + [(30, 20), (20, 25), (40, 40)], "x long, y long")
     result = lambda small: sorted(map(tuple, components.components(edges, small).collect()))
