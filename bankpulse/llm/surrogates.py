@@ -4,12 +4,15 @@ E-mail addresses, phone and card numbers, social security numbers, IP addresses
 title are found by pattern. Each distinct entity gets one surrogate from a keyed hash: digits for
 digits in the entity's own layout, card numbers with a valid check digit, names with a first name
 of the title's gender and letters of the same script. The same entity has the same surrogate in
-all documents. Surrogates that two entities share, or that exist as real entities, are drawn again.
+all documents. Surrogates that two entities share, or that exist as real entities, are drawn again,
+from a larger space each time, so that any number of entities finds free ones.
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +38,8 @@ FIRST_NAMES = {
     ("f", "cyrillic"): "Анна Вера Галина Дарья Елена Ирина Ксения Мария Нина Ольга".split(),
 }
 SYLLABLES = {"latin": "ba den fel gor hal ker lin mar nor ros sten tal ver wal zim".split(), "cyrillic": "ба вер гор дан зим кол лен мар нов пет ров сан тор фед шин".split()}
-DRAWS = 20
+#: Draws that keep the length of numbers and IP addresses; each later one adds a digit or a group.
+SAME_LENGTH_DRAWS = 20
 
 
 def _kind(entity: Column) -> Column:
@@ -68,13 +72,15 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _draw(kind: Column, canonical: Column, key: str, draw: int) -> Column:
-    """The surrogate of an entity in a given draw."""
+    """The surrogate of an entity in a given draw; later draws have longer names and mail domains, at last also longer numbers."""
+    longer = max(0, draw + 1 - SAME_LENGTH_DRAWS)
 
     def made(digest: Column) -> Column:
         digit = lambda k: _number(digest, k % 32, 10).cast("string")
         places = F.sequence(F.lit(1), F.greatest(F.length(canonical) - 1, F.lit(1)))
         digits = F.concat(canonical.substr(1, 1), F.array_join(F.transform(places, digit), ""))
         card = digits.substr(1, 15)
+        more = [digit(30 - k) for k in range(draw)]
         local = F.split_part(canonical, F.lit("@"), F.lit(1))
         letters = F.transform(
             F.split(local, ""),
@@ -82,18 +88,18 @@ def _draw(kind: Column, canonical: Column, key: str, draw: int) -> Column:
             .when(c.rlike(r"\p{L}"), F.char(_number(digest, i % 32, 26) + 97))
             .otherwise(c),
         )
-        email = F.concat(F.array_join(letters, ""), F.lit("@mail"), _number(digest, 31, 1000).cast("string"), F.lit(".example.org"))
-        ip = F.concat_ws(".", *[(_number(digest, k, 254) + 1).cast("string") for k in range(4)])
+        email = F.concat(F.array_join(letters, ""), F.lit("@mail"), _number(digest, 31, 1000).cast("string"), *more, F.lit(".example.org"))
+        ip = F.concat_ws(".", *[(_number(digest, k, 254) + 1).cast("string") for k in range(4)], *more[:longer])
         name = F.lit(None).cast("string")
         for script, syllables in SYLLABLES.items():
-            last = F.initcap(F.concat(*[_pick(syllables, _number(digest, k, len(syllables))) for k in range(1, 5)]))
+            last = F.initcap(F.concat(*[_pick(syllables, _number(digest, k % 32, len(syllables))) for k in range(1, 5 + draw)]))
             for gender, titles in TITLES.items():
                 fits = canonical.rlike(rf"(?i)^(?:{titles})\.? ") & (canonical.rlike(r"\p{IsCyrillic}$") == F.lit(script == "cyrillic"))
                 first = _pick(FIRST_NAMES[gender, script], _number(digest, 0, 10))
                 name = F.when(fits, F.concat_ws(" ", first, last)).otherwise(name)
         return (
             F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "name", name)
-            .when(kind == "card", F.concat(card, _check_digit(card))).otherwise(digits)
+            .when(kind == "card", F.concat(card, _check_digit(card), *more[:longer])).otherwise(F.concat(digits, *more[:longer]))
         )
 
     return bind(F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(draw)), kind, canonical), 512), made)
@@ -104,7 +110,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     known = stored(entities.select("kind", "canonical").distinct())
     real = known.select("kind", F.when(F.col("kind") == "name", F.regexp_replace("canonical", r"^\S+ ", "")).otherwise(F.col("canonical")).alias("used")).distinct()
     waiting, done = known, None
-    for draw in range(DRAWS):
+    for draw in count():
         first = F.row_number().over(Window.partitionBy("kind", "used").orderBy("canonical")) == 1
         drawn = waiting.withColumn("surrogate", _draw(F.col("kind"), F.col("canonical"), key, draw)).withColumn("used", F.lower("surrogate")).withColumn("first", first)
         taken = real if done is None else real.unionByName(done.select("kind", F.lower("surrogate").alias("used")))
@@ -115,16 +121,15 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         waiting = free.where("NOT free").select("kind", "canonical")
         if waiting.isEmpty():
             return done
-    raise ValueError(f"more entities of one kind than {DRAWS} draws find free surrogates for")
 
 
 def _fill(entity: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the layout of the entity."""
+    """The surrogate in the layout of the entity; digits that the layout has no place for follow at the end."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("next"))
     step = lambda acc, c: F.when(c.rlike(r"\d"), F.struct(F.concat(acc["out"], surrogate.substr(acc["next"], F.lit(1))).alias("out"), (acc["next"] + 1).alias("next"))).otherwise(
         F.struct(F.concat(acc["out"], c).alias("out"), acc["next"].alias("next"))
     )
-    digits = F.aggregate(F.split(entity, ""), start, step, lambda acc: acc["out"])
+    digits = F.aggregate(F.split(entity, ""), start, step, lambda acc: F.concat(acc["out"], F.substring(surrogate, acc["next"], F.length(surrogate))))
     named = F.concat_ws(" ", F.split_part(entity, F.lit(" "), F.lit(1)), surrogate)
     return F.when(kind.isin(*DIGITS), digits).when(kind == "name", named).otherwise(surrogate)
 

@@ -185,6 +185,13 @@ def test_surrogates_are_one_to_one_and_keep_their_form(spark):
     assert [out[k]["text"] for k in (3, 4, 5)] == [None, "", "plain"]
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up addresses, more than there are short surrogates for a local part of one letter.
+    entities = spark.range(30_000).selectExpr("'email' AS kind", "concat('a@host', id, '.example') AS canonical")
+    table = surrogates.surrogate_table(entities, "key")
+    assert table.count() == 30_000 == table.select("surrogate").distinct().count()
+
+
 def test_pipeline_keeps_what_is_clean(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, made_up_text(2, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
