@@ -147,10 +147,10 @@ def _has_letter(text: str | None) -> bool:
 
 
 def labelled_samples(docs: DataFrame) -> dict[str, bytes]:
-    """Sample text by language, from documents with lang and text. NULLs and texts without a letter are left out."""
+    """Sample text by language, from documents with lang and text. NULLs and texts without a letter are left out; copies count once."""
     clip = F.substring("text", 1, 4 * SAMPLE_BYTES // SAMPLE_TEXTS)
     labelled = docs.where(F.col("lang").isNotNull() & (F.col("lang") != "") & F.col("text").rlike(r"\p{L}"))
-    texts = sample_of_each(labelled.select("lang", clip.alias("text")), "lang", "text", SAMPLE_TEXTS)
+    texts = sample_of_each(labelled.select("lang", clip.alias("text")).distinct(), "lang", "text", SAMPLE_TEXTS)
     by_language: dict[str, list[str]] = {}
     for row in sorted(texts.collect(), key=lambda r: (r["lang"], r["place"])):
         by_language.setdefault(row["lang"], []).append(row["text"])

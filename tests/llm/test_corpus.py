@@ -137,6 +137,13 @@ def test_language_is_learned_and_odd_texts_have_none(spark, data_root):
     assert {r["lang_pred"] for r in language.identify_languages(odd, {}).collect()} == {"und"}
 
 
+def test_copies_fill_no_more_than_one_place_of_a_language_sample(spark):
+    texts = [made_up_text(k, 5) for k in range(40)]
+    rows = [("en", t) for t in texts for _ in range(60)]
+    sample = language.labelled_samples(spark.createDataFrame(rows, "lang string, text string"))["en"].decode()
+    assert all(sample.count(t) == 1 for t in texts)
+
+
 def test_language_model_beats_word_frequencies(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     out = language_model.score_documents(table.where("doc_id % 5 = 0"), table.where("doc_id % 5 > 0"))
