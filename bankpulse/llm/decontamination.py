@@ -1,17 +1,16 @@
-"""Benchmark items in documents, found by latent semantic retrieval and confirmed word by word.
-
-Passages are vectors of hashed words weighted by inverse document frequency (over all documents).
-A randomised singular value decomposition of such passages, computed by Spark tasks that each sum
-their share, gives a latent space in which reworded passages stay close. Documents are read in
-short overlapping passages. One whose weight lies mostly on words that no item has can't pass the
-later check and is left out; the others are compared with all item passages by cosine, and the
-near ones by longest common subsequence. A passage that has most of an item in order is a leak,
-and so is one with half of it if the item's last sentence, its answer, is complete.
+"""Benchmark items in documents, found and confirmed word by word.
+
+A text contains an item if some run of its words, somewhat more than twice as long as the item, has
+most of the item's words in order, or half of them if the item's last sentence, its answer, is
+complete. Every such run is found: half of an item's words can't all be among its most common
+ones, so the run has several of the others. Only these are looked up in an index, and only runs
+with enough of them are compared with the item by longest common subsequence.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,99 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm.frames import others, read_table, stored
+from bankpulse.llm.frames import others, read_table
 from bankpulse.llm.words import hash_words, text_slices
 
-TERMS = 1 << 16
-RANK = 32
-#: Documents whose beginnings train the latent space, and the characters taken from each.
-SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 2000
-#: Words in a passage and from one passage to the next.
-PASSAGE = 16
-STEP = 4
-#: Least share of a passage's weight on words of the items, and least cosine with an item's passage.
-COVERAGE = 0.6
-COSINE = 0.6
+#: Words that a run has besides twice the length of the item.
+SPARE = 16
 #: Share of an item's words, in order, that make a leak, alone or with the item's complete answer.
 COPIED = 0.8
 PARAPHRASED = 0.5
 LEAKS = "array<struct<item_id:long,share:double>>"
 
 
-def _terms(words: np.ndarray) -> np.ndarray:
-    return (words & np.uint64(TERMS - 1)).astype(np.int64)
-
-
-def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents by term, summed over the whole task; term -1 has the number of documents."""
-    seen = np.zeros(TERMS, np.int64)
-    documents = 0
-    for batch in batches:
-        for part in text_slices(batch):
-            words, begins = hash_words(part.column("text"))
-            owner = np.repeat(np.arange(part.num_rows), np.diff(begins))
-            seen += np.bincount(np.unique(owner * TERMS + _terms(words)) % TERMS, minlength=TERMS)
-            documents += part.num_rows
-    found = np.flatnonzero(seen)
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(seen[found], documents))], ["term", "n"])
-
-
-def term_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every term over all documents."""
-    counts = docs.select("text").mapInArrow(_document_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    n = np.zeros(TERMS + 1)
-    n[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    return np.log((n[-1] + 1) / (n[:-1] + 1)).astype(np.float32)
-
-
-def _passage_matrix(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Passages of the texts as sparse unit vectors: terms, values, and where each passage begins."""
-    words, begins = hash_words(texts)
-    starts = np.unique(np.concatenate([np.arange(a, b, PASSAGE) for a, b in zip(begins[:-1], begins[1:], strict=True)] or [[]])).astype(np.int64)
-    terms = _terms(words)
-    values = weights[terms].astype(np.float32)
-    if len(starts):
-        norms = np.sqrt(np.add.reduceat(values**2, starts))
-        values /= np.maximum(np.repeat(norms, np.diff(np.append(starts, len(terms)))), 1e-6)
-    return terms, values, starts
-
-
-def _apply_gram(basis: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each task's share of (transposed passage matrix) x (passage matrix) x basis."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
-        for batch in batches:
-            terms, values, starts = _passage_matrix(batch.column("text"), weights)
-            if len(starts):
-                latent = np.add.reduceat(basis[terms] * values[:, None], starts)
-                rows = np.repeat(latent, np.diff(np.append(starts, len(terms))), axis=0) * values[:, None]
-                order = np.argsort(terms, kind="stable")
-                first = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                total[terms[order][first]] += np.add.reduceat(rows[order], first)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-    return apply
-
-
-def latent_space(docs: DataFrame, items: list[str], weights: np.ndarray, rounds: int = 2, tasks: int = 4) -> np.ndarray:
-    """Term vectors from a randomised SVD of passages: of a bounded sample of documents, and of all items."""
-    spark = docs.sparkSession
-    clip = docs.where("text IS NOT NULL").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("at"))
-    sample = clip.orderBy("at", "text").limit(SAMPLE_TEXTS).select("text").unionByName(spark.createDataFrame([(t,) for t in items], "text string"))
-    sample = stored(sample.repartition(tasks))
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((TERMS, RANK)).astype(np.float32))[0]
-    for _ in range(rounds):
-        shares = sample.mapInArrow(_apply_gram(basis, weights), "part binary").toLocalIterator()
-        product = sum(np.frombuffer(row["part"], np.float32).reshape(TERMS, RANK) for row in shares)
-        spread = basis.T @ product
-        last, basis = basis, np.linalg.qr(product)[0]
-    # Equal spread in all directions keeps words that every text has from making passages alike.
-    sizes, turn = np.linalg.eigh((spread + spread.T) / 2)
-    return np.ascontiguousarray(last @ (turn / np.sqrt(np.maximum(sizes, 1e-3 * sizes.max()))).astype(np.float32))
-
-
 def common_length(one: list[int], two: list[int]) -> int:
     """Length of the longest common subsequence, with one bit for each place of the first sequence."""
     places: dict[int, int] = {}
@@ -125,79 +42,93 @@ def common_length(one: list[int], two: list[int]) -> int:
         open_ = ((open_ + met) | (open_ - met)) & full
     return len(one) - open_.bit_count()
 
+@dataclass(frozen=True)
+class Item:
+    """An item's words, its answer's words, and how many of its indexed words a run must have."""
+
+    id: int
+    words: list[int]
+    answer: list[int]
+    least: int
+
+    @property
+    def run(self) -> int:
+        return 2 * len(self.words) + SPARE
+
+    def share(self, run: list[int]) -> float:
+        """The share of the item's words that the run has in order, 0 if that makes no leak."""
+        share = common_length(self.words, run) / len(self.words)
+        whole = share >= PARAPHRASED and len(self.answer) < len(self.words) and common_length(self.answer, run) == len(self.answer)
+        return share if share >= COPIED or whole else 0.0
+
+    def best_share(self, text: list[int], first: int, last: int) -> float:
+        """The largest share of the runs that begin from `first` to `last`; the best one begins with a word of the item."""
+        if common_length(self.words, text[first : last + self.run]) < PARAPHRASED * len(self.words):
+            return 0.0
+        own = set(self.words)
+        return max((self.share(text[at : at + self.run]) for at in range(first, last + 1) if text[at] in own), default=0.0)
+
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """The items' words, the latent vectors of their passages, and the weights to read documents with."""
-
-    ids: list[int]
-    words: list[list[int]]
-    answers: list[list[int]]
-    familiar: np.ndarray
-    least_weight: float
-    vectors: np.ndarray
+    """The items, and for each indexed word (sorted hashes) the items that it stands for."""
+
+    items: list[Item]
+    words: np.ndarray
+    begins: np.ndarray
     owners: np.ndarray
-    weights: np.ndarray
-    space: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], weights: np.ndarray, space: np.ndarray) -> ItemIndex:
-        words, begins = hash_words(pa.array([t for _, t in items], pa.string()))
-        each = [words[a:b] for a, b in zip(begins[:-1], begins[1:], strict=True)]
-        familiar = np.zeros(1 << 22, bool)  # by the last bits of a word's hash
-        familiar[(words & np.uint64(len(familiar) - 1)).astype(np.int64)] = True
-        lightest = min(float(weights[_terms(own[:PASSAGE])].sum()) for own in each)
-        vectors, owners = [np.zeros((0, space.shape[1]), np.float32)], []
-        for k, own in enumerate(each):
-            sums = np.concatenate((np.zeros((1, space.shape[1]), np.float32), np.cumsum(space[_terms(own)] * weights[_terms(own)][:, None], axis=0)))
-            starts = np.arange(0, max(1, len(own) - PASSAGE + 1), STEP)
-            vectors.append(sums[np.minimum(starts + PASSAGE, len(own))] - sums[starts])
-            owners += [k] * len(starts)
-        stacked = np.concatenate(vectors)
-        stacked /= np.maximum(np.linalg.norm(stacked, axis=1, keepdims=True), 1e-6)
-        last = [len(re.split(r"(?<=[.?!])\s+", text.strip())[-1].split()) for _, text in items]
-        answers = [own[len(own) - n :].tolist() for own, n in zip(each, last, strict=True)]
-        return cls([i for i, _ in items], [e.tolist() for e in each], answers, familiar, lightest, stacked, np.array(owners, np.int64), weights, space)
-
-    def near_passages(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, item and place of the passage most like the item, for every text and item that are close somewhere."""
-        terms = _terms(words)
-        weight = self.weights[terms].astype(np.float64)
-        counts = np.maximum(-(-(np.diff(begins) - PASSAGE) // STEP) + 1, np.minimum(np.diff(begins), 1))
-        owner = np.repeat(np.arange(len(counts)), counts)
-        starts = begins[owner] + STEP * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
-        ends = np.minimum(starts + PASSAGE, begins[owner + 1])
-        span = lambda values: (sums := np.concatenate(([0.0], np.cumsum(values))))[ends] - sums[starts]
-        familiar = self.familiar[(words & np.uint64(len(self.familiar) - 1)).astype(np.int64)]
-        held = span(weight * familiar)
-        near = np.flatnonzero((held >= COVERAGE * span(weight)) & (held >= COVERAGE * self.least_weight))
-        texts, items, places, likeness = [], [], [], []
-        for part in np.array_split(near, len(near) // 2048 + 1):
-            place = np.minimum(starts[part][:, None] + np.arange(PASSAGE), len(words) - 1)
-            inside = np.arange(PASSAGE) < (ends[part] - starts[part])[:, None]
-            vectors = np.einsum("ij,ijk->ik", (weight[place] * inside).astype(np.float32), self.space[terms[place]])
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-            cosine = vectors @ self.vectors.T
-            row, column = np.nonzero(cosine >= COSINE)
-            texts.append(owner[part][row])
-            items.append(self.owners[column])
-            places.append(starts[part][row])
-            likeness.append(cosine[row, column])
-        text, item, place = np.concatenate(texts), np.concatenate(items), np.concatenate(places)
-        order = np.lexsort((place, -np.concatenate(likeness), item, text))
-        text, item, place = text[order], item[order], place[order]
-        best = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0))
-        return text[best], item[best], place[best]
+    def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
+        hashes, begins = hash_words(pa.array([t for _, t in items], pa.string()))
+        each = [hashes[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+        common = Counter(word for own in each for word in set(own))
+        built, pairs = [], set()
+        for k, ((item_id, text), own) in enumerate(zip(items, each, strict=True)):
+            needed = int(np.ceil(PARAPHRASED * len(own)))
+            least = (needed + 1) // 2
+            # A leak has `needed` words; at most needed - least of them are left out of the index.
+            indexed = sorted(own, key=lambda word: (common[word], word))[: len(own) - needed + least]
+            pairs |= {(word, k) for word in indexed}
+            last = len(re.split(r"(?<=[.?!])\s+", text.strip())[-1].split())
+            built.append(Item(item_id, own, own[len(own) - last :], least))
+        ordered = sorted(pairs)
+        words, first = np.unique(np.array([w for w, _ in ordered], np.uint64), return_index=True)
+        return cls(built, words, np.append(first, len(ordered)), np.array([k for _, k in ordered], np.int64))
+
+    def starts(self, words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, and the first and last begin of runs that have enough indexed words of the item."""
+        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = np.flatnonzero(self.words[place] == words)
+        place = place[at]
+        counts = self.begins[place + 1] - self.begins[place]
+        item = self.owners[np.arange(counts.sum()) + np.repeat(self.begins[place] - (np.cumsum(counts) - counts), counts)]
+        at = np.repeat(at, counts)
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], at[order]
+        text = np.searchsorted(begins, at, "right") - 1
+        runs, least = np.array([i.run for i in self.items]), np.array([i.least for i in self.items])
+        end = np.arange(len(at)) + least[item] - 1
+        inside = np.minimum(end, len(at) - 1)
+        enough = np.flatnonzero((end < len(at)) & (item[inside] == item) & (text[inside] == text) & (at[inside] - at < runs[item]))
+        item, text, last = item[enough], text[enough], at[enough]
+        first = np.maximum(at[inside[enough]] - runs[item] + 1, begins[text])
+        # Begins that overlap are looked at once.
+        new = np.ones(len(enough), bool)
+        new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (first[1:] > last[:-1] + 1)
+        heads = np.flatnonzero(new)
+        tails = np.append(heads[1:], len(enough))[: len(heads)] - 1
+        return zip(text[heads].tolist(), item[heads].tolist(), first[heads].tolist(), last[tails].tolist(), strict=True)
 
     def leaks(self, words: np.ndarray, begins: np.ndarray) -> list[list[dict]]:
-        """For each text, the items that it contains and the share of their words."""
+        """For each text, the items that it contains and the largest share of their words."""
         out: list[dict[int, float]] = [{} for _ in begins[1:]]
-        for text, item, place in zip(*self.near_passages(words, begins), strict=True):
-            own, answer = self.words[item], self.answers[item]
-            around = words[max(begins[text], place - len(own)) : min(begins[text + 1], place + PASSAGE + len(own))].tolist()
-            share = common_length(own, around) / len(own)
-            if share >= COPIED or share >= PARAPHRASED and len(answer) < len(own) and common_length(answer, around) == len(answer):
-                out[text][self.ids[item]] = max(share, out[text].get(self.ids[item], 0))
+        for text, k, first, last in self.starts(words, begins):
+            item = self.items[k]
+            end = min(last + item.run, int(begins[text + 1]))
+            share = item.best_share(words[first:end].tolist(), 0, last - first)
+            if share:
+                out[text][item.id] = max(share, out[text].get(item.id, 0))
         return [[{"item_id": i, "share": s} for i, s in sorted(found.items())] for found in out]
 
 
@@ -223,8 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rest = docs.select(*others(docs, ["leaks"]))
     if not items:
         return rest.withColumn("leaks", F.array().cast(LEAKS))
-    weights = term_weights(docs)
-    index = ItemIndex.build(sorted(items), weights, latent_space(docs, [t for _, t in items], weights))
+    index = ItemIndex.build(sorted(items))
     fields = ", ".join(f"`{name}` {kind}" for name, kind in rest.dtypes)
     return rest.mapInArrow(_search(index), f"{fields}, leaks {LEAKS}")
 

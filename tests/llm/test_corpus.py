@@ -163,6 +163,36 @@ def test_benchmark_items_are_found_whole_and_reworded(spark):
     assert {(r["doc_id"], r["leaks"][0]["item_id"]) for r in leaks} == {(1, 7), (2, 7)}
 
 
+def test_no_benchmark_item_is_lost_to_the_search():
+    pick = random.Random(8)  # made-up items and leaks
+    items = [(k, f"{made_up_text(k, 12 + 3 * k)}? {made_up_text(k + 50, 3)}.") for k in range(12)]
+    index = decontamination.ItemIndex.build(items)
+    texts = []
+    for k in range(150):
+        own = items[k % 12][1].split()
+        changed = [f"new{k}x{i}" if i < len(own) - 3 and pick.random() < k % 7 / 10 else word for i, word in enumerate(own)]
+        quote = own[:8] + made_up_text(k + 900, 150).split() if k % 2 else []
+        texts.append(" ".join([*quote, *made_up_text(k + 300, k % 9).split(), *changed, *made_up_text(k + 600, 40).split()]))
+    words, begins = hash_words(pa.array(texts))
+
+    def plain_common(one, two):
+        row = [0] * (len(two) + 1)
+        for x in one:
+            before = row
+            row = [0]
+            for j, y in enumerate(two):
+                row.append(before[j] + 1 if x == y else max(before[j + 1], row[j]))
+        return row[-1]
+
+    assert all(decontamination.common_length(a, b) == plain_common(a, b) for a, b in [(pick.choices(range(5), k=20), pick.choices(range(5), k=30)) for _ in range(50)])
+    want = []
+    for a, b in zip(begins[:-1], begins[1:], strict=True):
+        text = words[a:b].tolist()
+        shares = {i.id: max(i.share(text[at : at + i.run]) for at in range(len(text))) for i in index.items}
+        want.append([{"item_id": k, "share": s} for k, s in shares.items() if s])
+    assert index.leaks(words, begins) == want and sum(map(bool, want)) > 100
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.com/en/x?q=/net/", "http://www.example.com/en/1", "x://b.net/es/", "ftp://notexample.com/en/", "nothing", None, "http://spam-farm.example.org/a", "http://b.net"]
     out = url_filters.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_filters.SITE_RULES + url_filters.PATTERN_RULES)
