@@ -193,6 +193,14 @@ def test_no_benchmark_item_is_lost_to_the_search():
     assert index.leaks(words, begins) == want and sum(map(bool, want)) > 100
 
 
+def test_a_quote_does_not_hide_a_reworded_item(spark):
+    item = made_up_text(9, 40) + "? " + made_up_text(10, 3) + "."
+    reworded = " ".join(f"new{i}" if i % 3 == 1 and i < 40 else word for i, word in enumerate(item.split()))
+    text = " ".join([" ".join(item.split()[:16]), made_up_text(11, 300), reworded])
+    found = decontamination.find_leaks(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [leak["item_id"] for leak in found.first()["leaks"]] == [7]
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.com/en/x?q=/net/", "http://www.example.com/en/1", "x://b.net/es/", "ftp://notexample.com/en/", "nothing", None, "http://spam-farm.example.org/a", "http://b.net"]
     out = url_filters.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_filters.SITE_RULES + url_filters.PATTERN_RULES)
