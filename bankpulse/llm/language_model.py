@@ -4,9 +4,10 @@ Texts are words followed by an end token. The probability of a word is that of i
 the words before, times that of the word within its class. Classes are the most frequent words,
 one each, and the rest by their endings. The first factor is a softmax over features of the
 context, hashed into a fixed number of rows: the classes of the last word, of the last two
-together, and of the second and third last word with a gap between (skips). Its weights come
-from gradients that Spark tasks sum over a bounded sample of texts. The second factor is smoothed
-frequency, from exact counts over all training texts.
+together, and of the second and third last word with a gap between (skips). All training texts are
+counted by the classes of three words and the class that follows. There are only so many of these
+contexts, however many texts there are, and Spark tasks sum the gradients for the weights over
+them. The second factor is smoothed frequency, also from exact counts over all training texts.
 
 Counts of frequent words travel with the tasks. Rare words are looked up by a join, which a
 frequent word could not enter and so never skews.
@@ -32,9 +33,7 @@ OWN_CLASS = 63
 FEATURES = 1 << 12
 #: Distinct words whose counts every task holds.
 FREQUENT = 1 << 17
-#: Texts that train the softmax, the characters taken from each, and the tasks and rounds to do it.
-SAMPLE_TEXTS = 1500
-SAMPLE_CHARS = 1500
+#: Tasks and rounds that train the softmax.
 TASKS = 6
 ROUNDS = 8
 RATE = 0.3
@@ -122,16 +121,22 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(words.view(np.uint64)[order], n[order], classes[order], sizes, sums["total"] or 0, sums["distinct"])
 
 
-def _features(classes: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
-    """Rows of the weights for the context of each token, one array for each sort of feature."""
-    before = []
+def _contexts(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The classes of the three words before each token, as one number."""
+    out = np.zeros(len(classes), np.int64)
     within = np.arange(len(classes)) - np.repeat(begins[:-1], np.diff(begins))
-    for back in (1, 2, 3):
+    for back in (3, 2, 1):
         shifted = np.full(len(classes), START)
         shifted[back:] = classes[:-back]
-        before.append(np.where(within >= back, shifted, START).astype(np.uint64))
-    one, two, three = before
+        out = out * (CLASSES + 1) + np.where(within >= back, shifted, START)
+    return out
+
+
+def _features(contexts: np.ndarray) -> list[np.ndarray]:
+    """Rows of the weights for each context, one array for each sort of feature."""
     size = np.uint64(CLASSES + 1)
+    rest, one = np.divmod(contexts.astype(np.uint64), size)
+    three, two = np.divmod(rest, size)
     keys = [one, size + one * size + two, np.uint64(1 << 20) + two, np.uint64(1 << 21) + three]
     return [(mix(k + np.uint64(1)) % np.uint64(FEATURES)).astype(np.int64) for k in keys]
 
@@ -147,36 +152,68 @@ def _log_softmax(weights: np.ndarray, bias: np.ndarray, features: list[np.ndarra
     return scores
 
 
-def _gradient(weights: np.ndarray, bias: np.ndarray, vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each task's sum of (seen - expected) by feature and class."""
+def _count_contexts(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Tokens of a task by context and class, merged as long as they fit into a few million entries."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys // CLASSES), pa.array((keys % CLASSES).astype(np.int32)), pa.array(counts)], ["context", "class", "n"])
 
-    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(weights)
         for batch in batches:
-            for part in text_slices(batch, most_bytes=1 << 16):
+            for part in text_slices(batch, most_bytes=4 << 20):
                 words, endings, begins = tokens(part.column("text"))
                 classes, _ = vocabulary.classify(words, endings)
-                features = _features(classes, begins)
-                error = -np.exp(_log_softmax(weights, bias, features))
-                error[np.arange(len(classes)), classes] += 1
+                found, n = np.unique(_contexts(classes, begins) * CLASSES + classes, return_counts=True)
+                keys, which = np.unique(np.concatenate((keys, found)), return_inverse=True)
+                counts = np.bincount(which, np.concatenate((counts, n)), len(keys)).astype(np.int64)
+                if len(keys) > 3_000_000:
+                    yield table()
+                    keys, counts = keys[:0], counts[:0]
+        yield table()
+
+    return count
+
+
+def count_contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All tokens of the documents by context: one row each, with the classes that follow and how often each does."""
+    counted = docs.select("text").mapInArrow(_count_contexts(vocabulary), "context long, class int, n long")
+    each = counted.groupBy("context", "class").agg(F.sum("n").alias("n"))
+    return each.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("next"))
+
+
+def _gradient(weights: np.ndarray, bias: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each task's sum of (seen - expected) by feature and class."""
+
+    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(weights.shape)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                following = part.column("next")
+                owner, pairs = following.value_parent_indices().to_numpy(), following.flatten()
+                error = np.zeros((part.num_rows, CLASSES))
+                error[owner, pairs.field("class").to_numpy()] = pairs.field("n").to_numpy()
+                features = _features(part.column("context").to_numpy())
+                error -= np.exp(_log_softmax(weights, bias, features)) * error.sum(1, keepdims=True)
                 for rows in features:
                     order = np.argsort(rows, kind="stable")
                     first = np.flatnonzero(np.diff(rows[order], prepend=-1))
                     total[rows[order][first]] += np.add.reduceat(error[order], first)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part"])
 
     return gradient
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias of the class softmax, by adaptive gradient steps over a sample of the documents."""
-    clip = docs.where("text IS NOT NULL").select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("at"))
-    sample = stored(clip.orderBy("at", "text").limit(SAMPLE_TEXTS).select("text").repartition(TASKS))
+    """Weights and bias of the class softmax, by adaptive gradient steps over all tokens of the documents."""
+    contexts = stored(count_contexts(docs, vocabulary).repartition(TASKS))
     bias = np.log(vocabulary.class_sizes / vocabulary.class_sizes.sum()).astype(np.float32)
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     squares = np.full_like(weights, 1e-3)
     for _ in range(ROUNDS):
-        shares = sample.mapInArrow(_gradient(weights, bias, vocabulary), "part binary").toLocalIterator()
+        shares = contexts.mapInArrow(_gradient(weights, bias), "part binary").collect()
         step = sum(np.frombuffer(row["part"], np.float32).reshape(weights.shape) for row in shares)
         squares += step**2
         weights = weights + RATE * step / np.sqrt(squares)
@@ -193,7 +230,7 @@ def _score(weights: np.ndarray, bias: np.ndarray, vocabulary: Vocabulary) -> Cal
             for part in text_slices(batch, most_bytes=1 << 18):
                 words, endings, begins = tokens(part.column("text"))
                 classes, counts = vocabulary.classify(words, endings)
-                features = _features(classes, begins)
+                features = _features(_contexts(classes, begins))
                 likely = np.zeros(len(words))
                 for at in range(0, len(words), 4096):
                     own = slice(at, at + 4096)

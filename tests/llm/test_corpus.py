@@ -153,6 +153,13 @@ def test_language_model_beats_word_frequencies(spark, data_root):
     assert [r["n_tokens"] for r in language_model.score_documents(odd, table.limit(5)).collect()] == [1, 1]
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    text = "filler " * 400 + "alpha beta " * 300
+    rows = spark.createDataFrame([(1, "alpha beta " * 10), (2, "alpha " * 10 + "beta " * 10)], "doc_id long, text string")
+    out = {r["doc_id"]: r for r in language_model.score_documents(rows, spark.createDataFrame([(text,)], "text string")).collect()}
+    assert out[1]["base_score"] == pytest.approx(out[2]["base_score"]) and out[1]["score"] > out[2]["score"] + 5
+
+
 def test_benchmark_items_are_found_whole_and_reworded(spark):
     item = "Which bridge crosses the old river near the northern market square today? The silver stone bridge does."
     items = spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
