@@ -24,6 +24,17 @@ def others(df: DataFrame, names: Iterable[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def boxed(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Every row as one struct `row`, next to the columns that an operation needs: what it adds can't clash with the caller's columns."""
+    return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), *columns)
+
+
+def unboxed(df: DataFrame, *added: str) -> DataFrame:
+    """The columns in `row`, then the `added` ones, which replace columns of the same name."""
+    kept = [c for c in df.schema["row"].dataType.names if c.lower() not in {a.lower() for a in added}]
+    return df.select(*[F.col("row").getField(c).alias(c) for c in kept], *added)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, however often the body names it."""
     return F.transform(F.array(value), body)[0]
