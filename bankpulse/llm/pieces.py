@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,19 @@ MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 _MARKED_WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 #: Characters (or bytes of ids) in a task's table; a fuller one starts anew, which costs time but changes nothing.
-TABLE_SIZE = 1 << 23
+TABLE_SIZE = 1 << 21
+
+
+def _cut(data: bytes | list, lengths: Iterable[int]) -> list:
+    """Consecutive pieces of the data, of the given lengths."""
+    ends = [0, *accumulate(lengths)]
+    return [data[a:b] for a, b in pairwise(ends)]
 
 
 class WordTable(dict):
     """Values of distinct keys, computed for all new keys of a batch at once."""
 
-    def __init__(self, compute: Callable[[list], Iterable]) -> None:
+    def __init__(self, compute: Callable[[list], list]) -> None:
         super().__init__()
         self.compute, self.filled = compute, 0
 
@@ -43,14 +49,14 @@ class WordTable(dict):
         if self.filled > TABLE_SIZE:
             self.clear()
             self.filled = 0
-        new = [key for key in dict.fromkeys(keys) if key not in self]
+        new = list(set(keys).difference(self))
         self.update(zip(new, self.compute(new), strict=True))
         self.filled += sum(map(len, new))
         return list(map(self.__getitem__, keys))
 
 
 class PieceCodec:
-    """A model with the tables of one Python worker."""
+    """A model with the tables of one Python worker. Runs of ids are held as bytes, four for each id."""
 
     def __init__(self, model: bytes) -> None:
         self.model = SentencePieceProcessor(model_proto=model)
@@ -61,21 +67,24 @@ class PieceCodec:
         self.mark = [self.model.piece_to_id(MARK)]
         self.ids, self.texts = WordTable(self._segment), WordTable(self._join)
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
+    def _segment(self, words: list[str]) -> list[bytes]:
         # The library adds the first mark itself, but not to an empty text.
-        return [ids or self.mark for ids in self.model.encode([word[1:] for word in words], num_threads=1)]
+        ids = [found or self.mark for found in self.model.encode([word[1:] for word in words], num_threads=1)]
+        return _cut(np.fromiter(chain.from_iterable(ids), np.int32).tobytes(), [4 * len(x) for x in ids])
 
     def _join(self, runs: list[bytes]) -> list[str]:
         # The library drops a first mark.
-        ids = [np.frombuffer(run, np.int32).tolist() for run in runs]
-        return [" " * bool(self.opens[run[0]]) + text for run, text in zip(ids, self.model.decode(ids, num_threads=1), strict=True)]
+        flat = np.frombuffer(b"".join(runs), np.int32)
+        ids = _cut(flat.tolist(), [len(run) // 4 for run in runs])
+        first = self.opens[[run[0] for run in ids]].tolist() if ids else []
+        return [" " + text if opens else text for opens, text in zip(first, self.model.decode(ids, num_threads=1), strict=True)]
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         words = [_MARKED_WORD.findall(" " + text) if text else [] for text in texts]
         found = self.ids.look_up(list(chain.from_iterable(words)))
-        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))))
+        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)))
         offsets = ends[np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))]
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1])))
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
@@ -83,10 +92,8 @@ class PieceCodec:
         opens = self.opens[flat]
         opens[ends[:-1][np.diff(ends) > 0]] = True
         begins = np.flatnonzero(opens)
-        data, cuts = flat.tobytes(), [*(4 * begins).tolist(), 4 * len(flat)]
-        found = self.texts.look_up([data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
-        places = np.searchsorted(begins, ends).tolist()
-        return ["".join(found[a:b]).removeprefix(" ") for a, b in zip(places[:-1], places[1:], strict=True)]
+        found = self.texts.look_up(_cut(flat.tobytes(), (4 * np.diff(np.append(begins, len(flat)))).tolist()))
+        return ["".join(x).removeprefix(" ") for x in _cut(found, np.diff(np.searchsorted(begins, ends)).tolist())]
 
 
 @lru_cache(maxsize=1)
