@@ -230,8 +230,8 @@ def customer_state_compaction(spark: SparkSession, data_dir: str, fold_at: str =
     for period in (early, ~early):
         for part in range(merges):
             changes.upsert_state_table(extract, updates.filter(period & (F.pmod("update_id", F.lit(merges)) == part)), path)
-        tables.compact(spark, path)
-    return changes.visible(tables.read(spark, path))
+        changes.fold_state(spark, path)
+    return changes.visible(changes.read_state(spark, path))
 
 
 # ---------------------------------------------------------------- landed CSV files
@@ -281,8 +281,8 @@ def table_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extract, bind bronze_credit_card_data to it twice, query it by name."""
     path = f"{work_dir(spark, 'table_register')}/table"
     tables.overwrite(read_customers(spark, data_dir), path)
-    tables.register(spark, pipeline.BRONZE_NAME, path)
-    tables.register(spark, pipeline.BRONZE_NAME, path)
+    tables.register(spark, pipeline.BRONZE_NAME, tables.current_folders(spark, path)[-1])
+    tables.register(spark, pipeline.BRONZE_NAME, tables.current_folders(spark, path)[-1])
     return spark.table(pipeline.BRONZE_NAME)
 
 
@@ -291,7 +291,7 @@ def table_compact(spark: SparkSession, data_dir: str, small_files: int = 16) ->
     path = f"{work_dir(spark, 'table_compact')}/table"
     tables.overwrite(read_customers(spark, data_dir).repartition(small_files), path)
     tables.compact(spark, path)
-    tables.register(spark, pipeline.BRONZE_NAME, path)
+    tables.register(spark, pipeline.BRONZE_NAME, tables.current_folders(spark, path)[-1])
     return spark.table(pipeline.BRONZE_NAME)
 
 

@@ -183,6 +183,31 @@ def visible(state: DataFrame) -> DataFrame:
     return state.filter(~F.col(DELETED)).drop(DELETED, BUCKET)
 
 
+def _stored_order():
+    return F.struct("last_changed_at", "last_update_id")
+
+
+def read_state(spark, path: str) -> DataFrame:
+    """The stored state at ``path``, one row for each customer: the newest of its base row and its changes.
+
+    An extract row has no event and is older than every event. A filter on the bucket reaches the scan.
+    """
+    rows = tables.read(spark, path)
+    if len(tables.current_folders(spark, path)) == 1:
+        return rows
+    keys = [BUCKET, "CustomerId"]
+    newest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), _stored_order()).alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
+
+
+def fold_state(spark, path: str) -> bool:
+    """Make base and changes of the stored state one new base; returns whether there were changes."""
+    if len(tables.current_folders(spark, path)) == 1:
+        return False
+    tables.overwrite(read_state(spark, path), path, partitioned_by=BUCKET)
+    return True
+
+
 def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=None,
                        buckets: int = None) -> DataFrame:
     """Maintain the stored current state at ``path`` and return the current customers.
@@ -201,14 +226,14 @@ def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=
     if not tables.exists(spark, path):
         base = with_state_bucket(shape(base_state_rows(extract)), buckets or buckets_for(extract))
         tables.overwrite(base, path, partitioned_by=BUCKET)
-    current = tables.read(spark, path)
+    current = read_state(spark, path)
     winners = with_state_bucket(shape(state_rows(latest_events(updates))), state_buckets(current)).persist()
     try:
         stored = stored_buckets_of(current, winners)
-        tables.merge(newer_than_stored(winners, stored), path, key="CustomerId")
+        tables.add(newer_than_stored(winners, stored), path, tables.new_version(), partitioned_by=BUCKET)
     finally:
         winners.unpersist()
-    return visible(tables.read(spark, path))
+    return visible(read_state(spark, path))
 
 
 def _silver_shaped(state: DataFrame) -> DataFrame:

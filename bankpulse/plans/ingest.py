@@ -18,10 +18,10 @@ def csv_validate(lines: DataFrame, bronze_path: str, quarantine_path: str) -> Da
     The lines are parsed once; both outputs are written from the cached parse
     result, then the quarantine is returned (file_name, line_no, line, reason).
     """
-    parsed = parse_lines(lines).persist()
+    parsed, load = parse_lines(lines).persist(), tables.new_version()
     try:
-        tables.append(typed_records(parsed), bronze_path)
-        tables.append(rejected_lines(parsed), quarantine_path)
+        tables.add(typed_records(parsed), bronze_path, load)
+        tables.add(rejected_lines(parsed), quarantine_path, load)
     finally:
         parsed.unpersist()
     return tables.read(lines.sparkSession, quarantine_path)

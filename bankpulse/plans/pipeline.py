@@ -1,10 +1,14 @@
 """The batch refresh: extract -> bronze -> silver -> 34 gold tables -> export.
 
-Every layer is a versioned table (see :mod:`bankpulse.sources.tables`): a
-refresh replaces content atomically, a failed step leaves the previous
-content readable, and a rerun simply commits new versions. Catalog names are
-re-pointed only after the data is committed. Compaction runs after each
-write but rewrites only when the files are smaller than the target size.
+Bronze and silver are stored tables (see :mod:`bankpulse.sources.tables`). The gold tables of one
+refresh, and those of one export, share a release folder:
+
+    <layer>/<version>/table=gold_kpi_<n>/part-*.parquet
+    <layer>/<version>/manifest/part-*.parquet
+
+The manifest is written last, and readers take the newest release that has one. So a refresh or
+export that stops part-way leaves the previous one readable, and a release holds exactly the
+tables that were produced for it.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +16,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bankpulse.operators.extremes import whole
 from bankpulse.plans import gold_rows, kpis
@@ -28,13 +31,9 @@ SILVER_NAME = "silver_credit_card_data"
 # Independent KPI writes submitted to Spark at once; each is its own job.
 GOLD_PARALLELISM = 8
 
-# Folder below the gold tables that holds the rows of all KPIs that list customers.
-KPI_ROWS = "_kpi_rows"
-
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
-)
-
+# The file that completes a release.
+RELEASED = f"manifest/{tables.DONE}"
+TABLE_COLUMN = "table"
 
 def layer_paths(root: str) -> dict:
     return {"bronze": f"{root}/bronze", "silver": f"{root}/silver", "gold": f"{root}/gold"}
@@ -54,7 +53,7 @@ def store(df: DataFrame, path: str, name: str) -> DataFrame:
     spark = df.sparkSession
     tables.overwrite(df, path)
     tables.compact(spark, path)
-    tables.register(spark, name, path)
+    tables.register(spark, name, tables.current_folders(spark, path)[-1])
     return tables.read(spark, path)
 
 
@@ -69,50 +68,72 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
     return store(to_silver(bronze), layer_paths(root)["silver"], SILVER_NAME)
 
 
-def _count_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return tables.read(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count"
-    )
+def released_tables(spark: SparkSession, release: str) -> dict:
+    """The folder of each table found in a release, by table name."""
+    found = tables.matching(spark, f"{release}/{TABLE_COLUMN}=*")
+    return {place.rsplit("=", 1)[1]: place for place in found}
 
 
-def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
-    """Compute every KPI from the silver just stored and store each as gold_kpi_<n>.
-
-    The sixteen row-returning KPIs come from one tagged pass over silver,
-    written once partitioned by KPI number; each of their tables adopts its
-    folder. The eighteen aggregate KPIs read only the columns they need
-    (one or two narrow columns each, with partial aggregation) and run as
-    concurrent jobs; folding them into one pass would read more columns and
-    multiply every row in memory for little saving. Returns the manifest (table_name, row_count),
-    counted from the stored tables.
-    """
-    silver = tables.read(spark, layer_paths(root)["silver"])
-    gold_root = layer_paths(root)["gold"]
+def current_release(spark: SparkSession, layer: str) -> str:
+    """The newest complete release folder of the gold layer or of an export."""
+    releases = tables.complete(spark, layer, RELEASED)
+    if not releases:
+        raise FileNotFoundError(f"no complete release at {layer}")
+    return releases[-1]
 
-    rows_path = f"{gold_root}/{KPI_ROWS}"
-    tables.overwrite(gold_rows.tagged_rows(silver), rows_path, partitioned_by=gold_rows.KPI_COLUMN, cluster=False)
-    rows_dir = tables.data_dirs(spark, rows_path)[0]
-    present = {r[0] for r in tables.read(spark, rows_path).select(gold_rows.KPI_COLUMN).distinct().collect()}
-    empty = spark.createDataFrame([], silver.schema)
 
-    def build(item):
-        n, (kpi_name, kpi) = item
-        name = gold_table_name(n)
-        path = f"{gold_root}/{name}"
-        if kpi_name in gold_rows.ROW_KPIS:
-            if n in present:
-                tables.adopt(spark, path, f"{rows_dir}/{gold_rows.KPI_COLUMN}={n}", silver.schema)
-            else:
-                tables.overwrite(empty, path)
-        else:
-            tables.overwrite(sized_for_writing(kpi(silver), kpi_name in ORDERED_KPIS), path)
-        tables.compact(spark, path)
-        tables.register(spark, name, path)
-        return name, path
+def read_released(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """A table of the current release."""
+    return spark.read.parquet(f"{current_release(spark, layer)}/{TABLE_COLUMN}={name}")
+
+
+def _counts(rows_of: dict) -> DataFrame:
+    """table_name and row_count of each table."""
+    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, rows in rows_of.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def write_release(spark: SparkSession, release: str, results: dict, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
+    """Write the tables (name -> rows) to the release folder, complete it, and return its manifest (table_name, row_count).
+
+    The manifest counts all tables found in the folder, also those written there before.
+    """
+
+    def write(item):
+        item[1].write.parquet(f"{release}/{TABLE_COLUMN}={item[0]}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        built = list(pool.map(build, enumerate(KPIS, start=1)))
-    return reduce(DataFrame.unionByName, [_count_rows(spark, path, name) for name, path in built])
+        list(pool.map(write, results.items()))
+    stored = {name: spark.read.parquet(place) for name, place in released_tables(spark, release).items()}
+    _counts(stored).coalesce(1).write.parquet(f"{release}/manifest")
+    return spark.read.parquet(f"{release}/manifest")
+
+
+def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
+    """Compute every KPI from the silver just stored, as a new gold release, and bind gold_kpi_<n> to its tables.
+
+    The sixteen KPIs that list customers come from one pass over silver, written partitioned by
+    table. The eighteen aggregate KPIs read only the columns they need (one or two narrow columns
+    each, with partial aggregation) and run as concurrent jobs; folding them into one pass would
+    read more columns and multiply every row in memory for little saving. Returns the manifest
+    (table_name, row_count).
+    """
+    silver = tables.read(spark, layer_paths(root)["silver"])
+    release = tables.new_folder(layer_paths(root)["gold"])
+    listed = gold_rows.tagged_rows(silver).withColumn(TABLE_COLUMN, F.concat(F.lit("gold_kpi_"), gold_rows.KPI_COLUMN)).drop(gold_rows.KPI_COLUMN)
+    listed.hint("rebalance", TABLE_COLUMN).write.partitionBy(TABLE_COLUMN).parquet(release)
+    present = released_tables(spark, release)
+    results = {}
+    for n, (kpi_name, kpi) in enumerate(KPIS, start=1):
+        name = gold_table_name(n)
+        if kpi_name not in gold_rows.ROW_KPIS:
+            results[name] = sized_for_writing(kpi(silver), kpi_name in ORDERED_KPIS)
+        elif name not in present:
+            results[name] = silver.limit(0)
+    manifest = write_release(spark, release, results, parallelism)
+    for name, place in released_tables(spark, release).items():
+        tables.register(spark, name, place)
+    return manifest
 
 
 def _segments(path: str) -> list:
@@ -131,42 +152,24 @@ def check_disjoint(source: str, destination: str) -> None:
 def gold_publish(spark: SparkSession, root: str, destination: str, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
     """Replace the export at ``destination`` with the current gold tables.
 
-    Each table is copied as a new version under the destination, then an
-    export record listing exactly these tables is committed last. Readers of
-    the export follow the newest export record, so a publish that fails
-    part-way leaves the previous export intact. What the new export replaces
-    is deleted last, tables no longer produced included, as far as this
-    process wrote it. Returns (table_name, row_count) read back from the
-    destination.
+    The tables are copied into a new release, which readers see when its manifest is written last.
+    Tables that are no longer produced are not in it, whichever process exported them before.
+    Superseded exports of this process are then deleted. Returns (table_name, row_count) read
+    back from the destination.
     """
     gold_root = layer_paths(root)["gold"]
     check_disjoint(gold_root, destination)
-    names = [gold_table_name(n) for n in range(1, len(KPIS) + 1)]
-
-    def copy(name):
-        version = tables.overwrite(tables.read(spark, f"{gold_root}/{name}"), f"{destination}/{name}")
-        return name, version
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        copied = list(pool.map(copy, names))
-    record = spark.createDataFrame(copied, "table_name string, version string")
-    tables.overwrite(record.coalesce(1), f"{destination}/_exports")
-    _remove_below(spark, destination, [f"{destination}/{name}" for name in [*names, "_exports"]])
+    source = released_tables(spark, current_release(spark, gold_root))
+    copies = {name: spark.read.parquet(place) for name, place in source.items()}
+    write_release(spark, tables.new_folder(destination), copies, parallelism)
+    tables.remove_superseded(spark, destination, RELEASED)
     return read_export(spark, destination)
 
 
 def read_export(spark: SparkSession, destination: str) -> DataFrame:
-    """(table_name, row_count) of every table in the newest export at ``destination``."""
-    listed = tables.read(spark, f"{destination}/_exports").collect()
-    parts = [
-        spark.read.parquet(f"{destination}/{r['table_name']}/data/{r['version']}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(r["table_name"]).alias("table_name"), "row_count")
-        for r in listed
-    ]
-    if not parts:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+    """(table_name, row_count) of every table found in the current export at ``destination``."""
+    found = released_tables(spark, current_release(spark, destination))
+    return _counts({name: spark.read.parquet(place) for name, place in found.items()})
 
 
 def full_refresh(extract: DataFrame, root: str, destination: str) -> DataFrame:
@@ -192,11 +195,11 @@ def _layer_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> Data
 
 
 def newest_records(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per CustomerId, its record from the file that was delivered last, taken whole.
+    """Per CustomerId, its record from the newest file, taken whole.
 
-    Files without a delivery count as oldest; ties go to the greater file name, then to the later line.
+    A file is as old as its first delivery; delivering it again doesn't renew it. Files without a delivery count as oldest; ties go to the greater file name, then to the later line.
     """
-    arrivals = landed.groupBy("file_name").agg(F.max("landed_at").alias("_arrived"))
+    arrivals = landed.groupBy("file_name").agg(F.min("landed_at").alias("_arrived"))
     known = records.filter(F.col("CustomerId").isNotNull()).join(arrivals, "file_name", "left")
     newest = F.max_by(F.struct(*[c for c in EXTRACT_COLUMNS if c != "CustomerId"]), F.struct("_arrived", "file_name", "line_no"))
     return known.groupBy("CustomerId").agg(newest.alias("_record")).select("CustomerId", "_record.*").select(*EXTRACT_COLUMNS)
@@ -218,46 +221,34 @@ def landed_files_to_gold(lines: DataFrame, landed: DataFrame, root: str) -> Data
 
 # ---------------------------------------------------------------- superseded data
 
-def _remove_below(spark: SparkSession, folder: str, produced: list) -> int:
-    """Delete what the current tables ``produced`` in ``folder`` have superseded, and tables no longer produced."""
-    in_use = [place for path in produced for place in tables.data_dirs(spark, path)]
-    return sum(tables.remove_superseded(spark, path, in_use, path not in produced) for path in tables.written_below(folder))
-
-
 def remove_superseded(spark: SparkSession, root: str, destination: str) -> int:
     """Delete the data that earlier refreshes of this process left in bronze, silver, gold and the export.
 
     Current tables stay readable throughout, and an interrupted removal can be run again. Returns the
-    number of removed versions, 0 if there was nothing left to remove.
+    number of removed folders, 0 if there was nothing left to remove.
     """
     paths = layer_paths(root)
-    names = [gold_table_name(n) for n in range(1, len(KPIS) + 1)]
-    removed = sum(tables.remove_superseded(spark, paths[layer], tables.data_dirs(spark, paths[layer])) for layer in ("bronze", "silver"))
-    removed += _remove_below(spark, paths["gold"], [f"{paths['gold']}/{name}" for name in names])
-    return removed + _remove_below(spark, destination, [f"{destination}/{name}" for name in [*names, "_exports"]])
+    removed = sum(tables.remove_superseded(spark, paths[layer]) for layer in ("bronze", "silver"))
+    return removed + sum(tables.remove_superseded(spark, layer, RELEASED) for layer in (paths["gold"], destination))
 
 
 def stored_tables(spark: SparkSession, root: str, destination: str) -> DataFrame:
     """Every table found in storage, with the rows that readers get and the rows in all data files of its location.
 
-    The two differ while superseded versions are in place. Columns: layer, table_name, row_count, stored_rows.
+    The two differ while superseded data is in place. Columns: layer, table_name, row_count, stored_rows.
     """
     paths = layer_paths(root)
-    found = [("bronze", BRONZE_NAME, paths["bronze"]), ("silver", SILVER_NAME, paths["silver"])]
+    found = [(layer, name, tables.current_folders(spark, paths[layer]), f"{paths[layer]}/*") for layer, name in (("bronze", BRONZE_NAME), ("silver", SILVER_NAME))]
     for layer, folder in (("gold", paths["gold"]), ("export", destination)):
-        names = sorted(place.rsplit("/", 1)[1] for place in tables.matching_dirs(spark, f"{folder}/*"))
-        found += [(layer, name, f"{folder}/{name}") for name in names if not name.startswith("_") and tables.exists(spark, f"{folder}/{name}")]
-
-    folder_of_lists = f"{paths['gold']}/{KPI_ROWS}"
+        current = released_tables(spark, current_release(spark, folder))
+        names = sorted({place.rsplit("=", 1)[1] for place in tables.matching(spark, f"{folder}/*/{TABLE_COLUMN}=*")})
+        found += [(layer, name, [current[name]] if name in current else [], f"{folder}/*/{TABLE_COLUMN}={name}") for name in names]
 
-    def sizes(layer, name, path):
-        current = tables.read(spark, path)
-        places = tables.matching_dirs(spark, f"{path}/data/*")
-        if layer == "gold":  # the customer lists share one partitioned folder
-            places += tables.matching_dirs(spark, f"{folder_of_lists}/data/*/{gold_rows.KPI_COLUMN}={name.rsplit('_', 1)[1]}")
-        stored = spark.read.schema(current.schema).parquet(*places)
+    def sizes(layer, name, current, everywhere):
         count = F.count(F.lit(1))
-        return current.agg(count.alias("row_count")).select(
+        stored = spark.read.parquet(*tables.matching(spark, everywhere))
+        rows = spark.read.parquet(*current) if current else stored.limit(0)
+        return rows.agg(count.alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", whole(stored, count).alias("stored_rows")
         )
 

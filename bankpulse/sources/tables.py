@@ -1,339 +1,151 @@
-"""Versioned Parquet tables: atomic overwrite, append, keyed merge, compaction, catalog names.
-
-Plain Parquet has no transaction log, and ``mode('overwrite')`` deletes the
-old files before the new ones exist, so a failed job would leave nothing
-readable. A table here is a folder whose content is defined by small commit
-records, each written only after its data files are complete:
-
-    <table>/data/<version>/part-*.parquet   data of one commit
-    <table>/_commits/<version>.json          one record describing the commit
-
-``kind`` is ``full`` (replaces everything before it), ``append`` (adds rows)
-or ``merge`` (keyed upsert: each row replaces the earlier row with the same
-key; only the changed rows are written). A commit also records the data's
-schema (reads need no inference and work for empty versions), an optional
-folder layout (``partitioned_by``) and, for a version that adopts a folder
-written elsewhere, its ``location``. A reader takes the newest ``full``
-commit and everything after it. A failed write leaves no commit and the
-previous content stays readable. Superseded versions stay until
-``remove_superseded`` deletes them; it only touches versions written by the
-same process, so those of earlier runs are left to an operator.
-
-Version ids are time-ordered strings, so commits sort by name.
-
-A table has one writer at a time (a batch job or one streaming query) and any
-number of readers, also in other processes.
+"""Stored tables: every write is a new folder of Parquet files below the table's path.
+
+A reader takes the newest folder in which Spark has left its ``_SUCCESS`` file, so a write that
+fails or is under way changes nothing for readers, and a rerun simply writes the next folder.
+Streams add folders to the content instead of replacing it; each is named for its batch, which
+makes a repeated batch show. Folders stay until :func:`remove_superseded` deletes those that this
+process has written; those of earlier runs are left to the operator's retention rules.
+
+A table has one writer at a time and any number of readers.
 """
 
-import json
+import hashlib
 import time
 import uuid
-from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SEQ = "_seq"
+DONE = "_SUCCESS"
+# Names: <time>-<random> for a content, <time>-<random>.add-<batch> for an addition to it, and
+# <folder>.schema for an empty file with the columns of a folder that is partitioned.
+ADDED = ".add-"
+SCHEMA = ".schema"
 
 # Target size of a data file after compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Folders that this process has written, the only ones it may delete.
+_WRITTEN = set()
+
 
 def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-_RECORDS = {}
-
-# Versions that this process has written, by table path: the only ones it may delete.
-_WRITTEN = defaultdict(set)
+def new_folder(path: str, suffix: str = "") -> str:
+    """The folder of the next write below ``path``."""
+    folder = f"{path}/{new_version()}{suffix}"
+    _WRITTEN.add(folder)
+    return folder
 
 
-def _commit_folder(spark: SparkSession, path: str):
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_commits")
-    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
+def matching(spark: SparkSession, pattern: str) -> list:
+    """Files and folders whose path matches the pattern (``*`` stands for any name), in order."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
+    return sorted(status.getPath().toString() for status in found or [])
 
-def _commit(spark: SparkSession, path: str, version: str, kind: str, schema: T.StructType, key: str = None,
-            token: str = None, partitioned_by: str = None, location: str = None):
-    """Write one small file; it gets its name when it is complete, so readers never see a part of it."""
-    entry = {"version": version, "kind": kind, "key": key, "token": token, "partitioned_by": partitioned_by,
-             "schema": schema.json(), "location": location}
-    _WRITTEN[path].add(version)
-    folder, files = _commit_folder(spark, path)
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    draft = new_path(folder, f".{version}.draft")
-    stream = files.create(draft, False)
-    try:
-        stream.write(bytearray(json.dumps(entry).encode()))
-    finally:
-        stream.close()
-    if not files.rename(draft, new_path(folder, f"{version}.json")):
-        raise OSError(f"commit {version} of {path} could not be stored")
 
+def complete(spark: SparkSession, path: str, done: str = DONE) -> list:
+    """Folders below ``path`` that hold the file ``done``, oldest first."""
+    names = [found.removesuffix(f"/{done}").rsplit("/", 1)[1] for found in matching(spark, f"{path}/*/{done}")]
+    return [f"{path}/{name}" for name in names if not name.endswith(SCHEMA)]
 
-def commits(spark: SparkSession, path: str) -> list:
-    """The table's commit records, oldest first.
 
-    The folder is listed each time, so commits of other processes show at once; a record never
-    changes and is read once.
-    """
-    folder, files = _commit_folder(spark, path)
-    if not files.exists(folder):
-        return []
-    names = sorted(status.getPath().getName() for status in files.listStatus(folder))
-    history = []
-    for name in names:
-        if not name.endswith(".json") or name.startswith("."):
-            continue
-        known = _RECORDS.get((path, name))
-        if known is None:
-            stream = files.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name))
-            try:
-                known = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-            finally:
-                stream.close()
-            _RECORDS[path, name] = known
-        history.append(dict(known))
-    return history
+def current_folders(spark: SparkSession, path: str) -> list:
+    """The newest content and what was added since."""
+    folders = complete(spark, path)
+    contents = [i for i, folder in enumerate(folders) if ADDED not in folder]
+    return folders[contents[-1] :] if contents else folders
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(commits(spark, path))
-
-
-def _location(path: str, commit: dict) -> str:
-    """Folder holding a commit's data: its own version folder, or an adopted one."""
-    return commit.get("location") or f"{path}/data/{commit['version']}"
-
-
-def _write_data(df: DataFrame, path: str, version: str, partitioned_by: str = None, cluster: bool = True) -> str:
-    _WRITTEN[path].add(version)
-    target = f"{path}/data/{version}"
-    if partitioned_by and not cluster:
-        writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
-    elif partitioned_by:
-        # Gather each folder's rows into one task, so that small folders get one file. Adaptive
-        # execution cuts a folder larger than a target partition into several tasks and files.
-        df = df.hint("rebalance", partitioned_by)
-        writer = df.write.mode("errorifexists").partitionBy(partitioned_by)
-    else:
-        writer = df.write.mode("errorifexists")
-    writer.parquet(target)
-    return target
-
-
-def overwrite(df: DataFrame, path: str, partitioned_by: str = None, cluster: bool = True) -> str:
-    """Replace the table's content with ``df``; atomic for readers. Returns the version.
-
-    ``partitioned_by`` names a column written as folders, so that filters on
-    it skip whole folders when the table is read. By default each folder's
-    rows are first gathered into one task, or a few for a large folder; with
-    ``cluster=False`` every task writes its own share of each folder, which
-    keeps a folder holding most rows from landing in a single task.
-    """
-    version = new_version()
-    _write_data(df, path, version, partitioned_by, cluster)
-    _commit(df.sparkSession, path, version, "full", df.schema, partitioned_by=partitioned_by)
-    return version
+    return bool(complete(spark, path))
 
 
-def adopt(spark: SparkSession, path: str, location: str, schema: T.StructType) -> str:
-    """Replace the table's content with the Parquet files already in ``location``.
-
-    Used to publish one folder of a table written partitioned (for example
-    one KPI's rows out of a multi-KPI pass) as a table of its own without
-    copying it. The folder must stay in place; the library never deletes it.
-    """
-    version = new_version()
-    _commit(spark, path, version, "full", schema, location=location)
-    return version
+def _write(df: DataFrame, folder: str, partitioned_by: str = None) -> None:
+    if partitioned_by is None:
+        df.write.parquet(folder)
+        return
+    # An empty partitioned write leaves no file that tells the columns.
+    df.limit(0).coalesce(1).write.parquet(f"{folder}{SCHEMA}")
+    # Each partition's rows are gathered; adaptive execution cuts large partitions into several files.
+    df.hint("rebalance", partitioned_by).write.partitionBy(partitioned_by).parquet(folder)
 
 
-def append(df: DataFrame, path: str, token: str = None) -> str:
-    """Add ``df``'s rows. With a ``token`` (e.g. a stream batch id) a repeat is skipped."""
-    spark = df.sparkSession
-    if token is not None and any(c["token"] == token for c in commits(spark, path)):
-        return None
-    version = new_version()
-    _write_data(df, path, version)
-    _commit(spark, path, version, "append", df.schema, token=token)
-    return version
+def overwrite(df: DataFrame, path: str, partitioned_by: str = None) -> str:
+    """Replace the table's content with ``df``; returns its folder.
 
+    ``partitioned_by`` names a column written as folders, so that filters on it skip files.
+    """
+    folder = new_folder(path)
+    _write(df, folder, partitioned_by)
+    return folder
 
-def merge(changes: DataFrame, path: str, key: str, token: str = None) -> str:
-    """Upsert by ``key``: each change row replaces the current row with that key.
 
-    ``changes`` has the table's columns, one row per key (reduce first).
-    Only the changed rows are written; readers fold them over the base.
-    Deletion is modelled by the caller as a flag column, which also keeps a
-    tombstone so that an older, late change cannot revive a deleted key.
-    """
-    spark = changes.sparkSession
-    if token is not None and any(c["token"] == token for c in commits(spark, path)):
-        return None
-    version = new_version()
-    _write_data(changes, path, version)
-    _commit(spark, path, version, "merge", changes.schema, key=key, token=token)
-    return version
-
-
-def _live(spark: SparkSession, path: str) -> list:
-    history = commits(spark, path)
-    if not history:
-        raise FileNotFoundError(f"no committed table at {path}")
-    start = max(i for i, c in enumerate(history) if c["kind"] == "full") if any(
-        c["kind"] == "full" for c in history
-    ) else 0
-    return history[start:]
-
-
-def data_dirs(spark: SparkSession, path: str) -> list:
-    """Folders holding the current content (newest full version and later commits)."""
-    return [_location(path, c) for c in _live(spark, path)]
-
-
-def _read_versions(spark: SparkSession, path: str, versions: list) -> DataFrame:
-    """Read the data of commits sharing one layout, with the schema recorded at commit time."""
-    reader = spark.read
-    recorded = versions[-1].get("schema")
-    schema = T.StructType.fromJson(json.loads(recorded)) if recorded else None
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(*[_location(path, c) for c in versions])
-    # Column metadata of folder-layout columns is not kept by the files; restore it.
-    for field in schema.fields if schema is not None else []:
-        if field.metadata and field.name in df.columns:
-            df = df.withMetadata(field.name, field.metadata)
-    return df
+def add(df: DataFrame, path: str, batch: str, partitioned_by: str = None) -> bool:
+    """Add ``df``'s rows to the content, once for each ``batch``; returns whether they were added."""
+    suffix = f"{ADDED}{hashlib.sha256(batch.encode()).hexdigest()[:20]}"
+    if any(folder.endswith(suffix) for folder in complete(df.sparkSession, path)):
+        return False
+    _write(df, new_folder(path, suffix), partitioned_by)
+    return True
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current rows.
-
-    Appends are unioned. Merge commits are folded by key: for every key the
-    newest change replaces the base row (an aggregation on the key, which
-    combines partially in each task).
-    """
-    live = _live(spark, path)
-    base_commits = [c for c in live if c["kind"] in ("full", "append")]
-    merges = [c for c in live if c["kind"] == "merge"]
-    base = None
-    if base_commits:
-        base = _read_versions(spark, path, base_commits)
-    if not merges:
-        return base
-    key = merges[0]["key"]
-    parts = [_read_versions(spark, path, [c]).withColumn(SEQ, F.lit(i)) for i, c in enumerate(merges)]
-    changes = parts[0]
-    for p in parts[1:]:
-        changes = changes.unionByName(p, allowMissingColumns=True)
-    columns = [c for c in changes.columns if c != SEQ]
-    latest = (
-        changes.groupBy(key)
-        .agg(F.max_by(F.struct(*[c for c in columns if c != key]), SEQ).alias("_w"))
-        .select(key, "_w.*")
-    )
-    if base is None:
-        return latest.select(*columns)
-    untouched = base.join(latest.select(key), on=key, how="left_anti")
-    return untouched.select(*columns).unionByName(latest.select(*columns))
-
-
-def file_stats(spark: SparkSession, dirs: list) -> tuple:
-    """(files, bytes) of the Parquet data files in ``dirs``; file contents are not read."""
-    row = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(dirs)
-        .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
-        .first()
-    )
-    return int(row["files"]), int(row["bytes"])
+    """The table's current rows: its content and all additions."""
+    folders = current_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no complete table at {path}")
+    if not matching(spark, f"{folders[0]}{SCHEMA}/{DONE}"):
+        return spark.read.parquet(*folders)
+    schema = spark.read.parquet(f"{folders[0]}{SCHEMA}").schema
+    # Folders with partitions can't be read together.
+    rows = reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(folder) for folder in folders])
+    for field in schema.fields:
+        if field.metadata:  # not kept for the partition column
+            rows = rows.withMetadata(field.name, field.metadata)
+    return rows
 
 
 def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> bool:
-    """Rewrite the current content into files of about ``target_file_bytes``.
+    """Rewrite the current rows into files of about ``target_file_bytes``; returns whether that was needed.
 
-    Rows are unchanged. Skipped (returns False) when there are no later commits to fold and
-    the files are on average at least half the target size: a table that Spark has just
-    written from splits of that size stays as it is.
+    Nothing is done for a single content whose files average at least half that size.
     """
-    live = _live(spark, path)
-    dirs = [_location(path, c) for c in live]
-    if len(live) == 1 and (live[0].get("partitioned_by") or len(_read_versions(spark, path, live).inputFiles()) <= 1):
-        # A single version that is one file, or laid out in folders (one file per folder
-        # value after compaction), has nothing to fold or pack.
-        return False
-    files, size = file_stats(spark, dirs)
-    wanted = max(1, -(-size // target_file_bytes))
-    if files <= 2 * wanted and len(live) == 1:
+    folders = current_folders(spark, path)
+    rows = read(spark, path)
+    files = len(rows.inputFiles())
+    wanted = max(1, -(-stored_bytes(spark, folders) // target_file_bytes))
+    if len(folders) == 1 and (files <= 1 or files <= 2 * wanted):
         return False
-    current = read(spark, path)
-    version = new_version()
-    partitioned_by = live[0].get("partitioned_by")
-    # Bin-pack: coalescing merges neighbouring input splits without a shuffle
-    # (a table laid out in folders is regrouped per folder when written).
-    packed = current if partitioned_by else current.coalesce(wanted)
-    _write_data(packed, path, version, partitioned_by)
-    _commit(spark, path, version, "full", current.schema, partitioned_by=partitioned_by)
+    overwrite(rows.coalesce(wanted), path)
     return True
 
 
-def written_below(folder: str) -> list:
-    """Paths of the tables below ``folder`` that hold versions written by this process."""
-    return sorted(path for path, versions in _WRITTEN.items() if versions and path.startswith(f"{folder.rstrip('/')}/"))
+def stored_bytes(spark: SparkSession, folders: list) -> int:
+    places = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
+    return sum(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength() for p in places)
 
 
-def remove_superseded(spark: SparkSession, path: str, in_use: list, retired: bool = False) -> int:
-    """Delete this process's versions of the table that no reader of current content needs.
-
-    ``in_use`` lists data folders that must stay, also those that other tables have adopted. The
-    table's own current versions stay too, unless it is ``retired``. Data goes before its commit
-    record, so an interrupted removal can be run again. Records with a token stay: they keep a
-    repeated stream batch from being applied twice. Returns the number of versions and adopted-from
-    folders that were removed. Counts as a writer: run it when nobody else writes the table.
-    """
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    records, files = _commit_folder(spark, path)
-    history = {c["version"]: c for c in commits(spark, path)}
-    current = set() if retired or not history else {c["version"] for c in _live(spark, path)}
-    removed = 0
-    for version in sorted(_WRITTEN[path] - current):
-        folder = f"{path}/data/{version}"
-        if any(used.startswith(f"{folder}/") for used in in_use):
-            names = [status.getPath().getName() for status in files.listStatus(new_path(folder)) if status.isDirectory()]
-            unused = [name for name in names if f"{folder}/{name}" not in in_use]
-            removed += sum(files.delete(new_path(folder, name), True) for name in unused)
-        elif folder not in in_use:
-            files.delete(new_path(folder), True)
-            if retired or not history.get(version, {}).get("token"):
-                files.delete(new_path(records, f"{version}.json"), False)
-            _WRITTEN[path].discard(version)
-            removed += 1
-    return removed
-
-
-def matching_dirs(spark: SparkSession, pattern: str) -> list:
-    """Folders whose path matches the pattern (``*`` stands for any name)."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place)
-    return [status.getPath().toString() for status in found or [] if status.isDirectory()]
+def register(spark: SparkSession, name: str, folder: str) -> None:
+    """Bind a catalog name to a folder, replacing an earlier binding; dropping an external table keeps its files."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        spark.sql(f"DROP VIEW {name}" if kind == "VIEW" else f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
 
 
-def register(spark: SparkSession, name: str, path: str) -> None:
-    """Bind a catalog name to the table's current files, replacing an earlier binding.
+def remove_superseded(spark: SparkSession, path: str, done: str = DONE) -> int:
+    """Delete what this process wrote below ``path`` before the newest complete folder; returns the number of folders.
 
-    The earlier binding is dropped first; dropping an external table keeps
-    its files. A table made of several commits is compacted first so the
-    name points at one folder.
+    Additions stay, since their names keep a repeated batch from being added twice.
     """
-    if len(_live(spark, path)) > 1:
-        compact(spark, path)
-    (location,) = data_dirs(spark, path)
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        spark.sql(f"DROP VIEW {name}" if kind == "VIEW" else f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    newest = [folder for folder in complete(spark, path, done) if ADDED not in folder][-1:]
+    old = sorted(f for f in _WRITTEN if f.rsplit("/", 1)[0] == path and ADDED not in f and newest and f < newest[0])
+    for folder in old:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        _WRITTEN.discard(folder)
+    return len(old)

@@ -4,7 +4,7 @@ A file's lines may arrive over several batches, and a file may be delivered
 again. Per batch: lines that repeat a (file_name, line_no) of the batch or of
 the load log are ignored, valid records are appended to bronze and rejected
 lines to the quarantine, and the new line numbers are appended to the log,
-of which a batch reads only its own files' part. Every commit carries the batch id, so a replayed batch is skipped.
+of which a batch reads only its own files' part. Every addition is named for its batch, so a replayed batch is skipped.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ def _loaded_lines(spark, log_path: str):
 
 def ingest_batch(batch: DataFrame, batch_id: int, bronze_path: str, quarantine_path: str, log_path: str,
                  stream: str = "") -> None:
-    """Load one batch of lines; commits are tagged with ``stream`` and the batch id."""
+    """Load one batch of lines; additions are named for ``stream`` and the batch id."""
     spark = batch.sparkSession
     lines = batch.dropDuplicates(["file_name", "line_no"])
     loaded = _loaded_lines(spark, log_path)
@@ -31,9 +31,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, bronze_path: str, quarantine_p
     parsed = parse_lines(lines).persist()
     try:
         token = f"{stream}#{batch_id}"
-        tables.append(typed_records(parsed), bronze_path, token=token)
-        tables.append(rejected_lines(parsed), quarantine_path, token=token)
-        tables.append(lines.select("file_name", "line_no"), log_path, token=token)
+        tables.add(typed_records(parsed), bronze_path, token)
+        tables.add(rejected_lines(parsed), quarantine_path, token)
+        tables.add(lines.select("file_name", "line_no"), log_path, token)
     finally:
         parsed.unpersist()
 

@@ -7,11 +7,7 @@ caught up, :func:`publish_gold` writes the 34 gold tables: grouped KPIs from
 the summed deltas, row KPIs and whole-table statistics from the state table.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bankpulse.functions.banding import age_group
 from bankpulse.functions.text import clean_surname
@@ -20,8 +16,10 @@ from bankpulse.plans.changes import (
     BUCKET,
     base_state_rows,
     buckets_for,
+    fold_state,
     latest_events,
     newer_than_stored,
+    read_state,
     state_buckets,
     state_rows,
     stored_buckets_of,
@@ -29,6 +27,7 @@ from bankpulse.plans.changes import (
     with_state_bucket,
 )
 from bankpulse.plans.kpis import ORDERED_KPIS, gold_table_name
+from bankpulse.plans.pipeline import write_release
 from bankpulse.sources import tables
 
 COMPACT_EVERY = 20
@@ -48,29 +47,29 @@ def init_gold_state(extract: DataFrame, state_path: str, deltas_path: str) -> No
         base = with_state_bucket(_silver_shaped(base_state_rows(extract)), buckets_for(extract))
         tables.overwrite(base, state_path, partitioned_by=BUCKET)
     if not tables.exists(spark, deltas_path):
-        tables.overwrite(incremental.kpi_deltas(_current(tables.read(spark, state_path)), 1), deltas_path)
+        tables.overwrite(incremental.kpi_deltas(_current(read_state(spark, state_path)), 1), deltas_path)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: str, stream: str = "") -> None:
     """Merge one batch into the state and append its KPI deltas, each at most once.
 
-    Commits are tagged with ``stream`` (the checkpoint location) and the batch id.
+    Additions are named for ``stream`` (the checkpoint location) and the batch id.
     """
     spark = batch.sparkSession
-    current = tables.read(spark, state_path)
+    current = read_state(spark, state_path)
     candidates = with_state_bucket(_silver_shaped(state_rows(latest_events(batch))), state_buckets(current)).persist()
     stored = stored_buckets_of(current, candidates)
     changed = newer_than_stored(candidates, stored).persist()
     try:
         before = _current(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
         deltas = incremental.kpi_deltas(before, -1).unionByName(incremental.kpi_deltas(_current(changed), 1))
-        tables.append(deltas, deltas_path, token=f"{stream}#deltas-{batch_id}")
-        tables.merge(changed, state_path, key="CustomerId", token=f"{stream}#state-{batch_id}")
+        tables.add(deltas, deltas_path, f"{stream}#deltas-{batch_id}")
+        tables.add(changed, state_path, f"{stream}#state-{batch_id}", partitioned_by=BUCKET)
     finally:
         changed.unpersist()
         candidates.unpersist()
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        tables.compact(spark, state_path)
+        fold_state(spark, state_path)
         tables.compact(spark, deltas_path)
 
 
@@ -88,25 +87,9 @@ def start_gold_refresh(extract: DataFrame, events_stream: DataFrame, state_path:
 
 def publish_gold(spark, state_path: str, deltas_path: str, gold_root: str, parallelism: int = 8) -> DataFrame:
     """Write the 34 gold tables from the current state and deltas; returns (table_name, row_count)."""
-    state = _current(tables.read(spark, state_path))
+    state = _current(read_state(spark, state_path))
     deltas = tables.read(spark, deltas_path)
     built = incremental.gold_from_state(state, deltas)
 
-    def write(item):
-        n, (name, df) = item
-        path = f"{gold_root}/{gold_table_name(n)}"
-        tables.overwrite(df if name in ORDERED_KPIS else df.hint("rebalance"), path)
-        tables.compact(spark, path)
-        return gold_table_name(n), path
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        written = list(pool.map(write, enumerate(built, start=1)))
-    return reduce(
-        DataFrame.unionByName,
-        [
-            tables.read(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-            for name, path in written
-        ],
-    )
+    results = {gold_table_name(n): df if name in ORDERED_KPIS else df.hint("rebalance") for n, (name, df) in enumerate(built, start=1)}
+    return write_release(spark, tables.new_folder(gold_root), results, parallelism)

@@ -3,7 +3,7 @@
 * :func:`start_updates_per_day` keeps daily event counts. Redelivered events
   are dropped by a stateful de-duplication on update_id; the daily counts are
   a stateful aggregation without a watermark, so a late event still updates
-  its own day. Changed days are merged into the result table per batch.
+  its own day. Changed days are added to the result table per batch.
 * :func:`start_customer_state` applies the feed to a stored current-state
   table (keyed by CustomerId, with tombstones for deletes) and keeps live
   per-country counts of current and exited customers. Per batch, each
@@ -22,8 +22,10 @@ from bankpulse.plans.changes import (
     base_state_rows,
     buckets_for,
     distinct_events,
+    fold_state,
     latest_events,
     newer_than_stored,
+    read_state,
     state_buckets,
     state_rows,
     stored_buckets_of,
@@ -54,9 +56,9 @@ def start_updates_per_day(events_stream: DataFrame, result_path: str, checkpoint
     counts = daily_counts(distinct_events(events_stream))
 
     def commit(batch: DataFrame, batch_id: int):
-        tables.merge(batch, result_path, key="day", token=f"{checkpoint}#{batch_id}")
+        tables.add(batch, result_path, f"{checkpoint}#{batch_id}")
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            tables.compact(batch.sparkSession, result_path)
+            tables.overwrite(read_updates_per_day(batch.sparkSession, result_path), result_path)
 
     return (
         counts.writeStream.outputMode("update")
@@ -68,10 +70,14 @@ def start_updates_per_day(events_stream: DataFrame, result_path: str, checkpoint
 
 
 def read_updates_per_day(spark, result_path: str) -> DataFrame:
-    """The counts stored so far; no rows before the first events."""
+    """The counts stored so far; no rows before the first events.
+
+    A day's counts only grow, so the row with most events is its newest.
+    """
     if not tables.exists(spark, result_path):
         return spark.createDataFrame([], "day date, events long, upserts long, deletes long, late_events long")
-    return tables.read(spark, result_path).select("day", "events", "upserts", "deletes", "late_events")
+    counts = F.struct("events", "upserts", "deletes", "late_events")
+    return tables.read(spark, result_path).groupBy("day").agg(F.max(counts).alias("_newest")).select("day", "_newest.*")
 
 
 def _country_deltas(rows: DataFrame, sign: int) -> DataFrame:
@@ -88,17 +94,17 @@ def init_customer_state(extract: DataFrame, state_path: str, counts_path: str, b
         base = with_state_bucket(base_state_rows(extract), buckets or buckets_for(extract))
         tables.overwrite(base, state_path, partitioned_by=BUCKET)
     if not tables.exists(spark, counts_path):
-        tables.overwrite(_country_deltas(visible(tables.read(spark, state_path)), 1), counts_path)
+        tables.overwrite(_country_deltas(visible(read_state(spark, state_path)), 1), counts_path)
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: str, stream: str = "") -> None:
     """Merge one batch of events into the state and the country counts, at most once.
 
-    Commits are tagged with ``stream`` (the checkpoint location) and the batch
+    Additions are named for ``stream`` (the checkpoint location) and the batch
     id, so a replay of the same batch by the same stream is skipped.
     """
     spark = batch.sparkSession
-    current = tables.read(spark, state_path)
+    current = read_state(spark, state_path)
     candidates = with_state_bucket(state_rows(latest_events(batch)), state_buckets(current)).persist()
     stored = stored_buckets_of(current, candidates)
     changed = newer_than_stored(candidates, stored).persist()
@@ -106,13 +112,13 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: s
         before = visible(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
         after = visible(changed)
         deltas = _country_deltas(before, -1).unionByName(_country_deltas(after, 1))
-        tables.append(deltas, counts_path, token=f"{stream}#counts-{batch_id}")
-        tables.merge(changed, state_path, key="CustomerId", token=f"{stream}#state-{batch_id}")
+        tables.add(deltas, counts_path, f"{stream}#counts-{batch_id}")
+        tables.add(changed, state_path, f"{stream}#state-{batch_id}", partitioned_by=BUCKET)
     finally:
         changed.unpersist()
         candidates.unpersist()
     if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        tables.compact(spark, state_path)
+        fold_state(spark, state_path)
         tables.compact(spark, counts_path)
 
 
@@ -130,7 +136,7 @@ def start_customer_state(extract: DataFrame, events_stream: DataFrame, state_pat
 
 def read_current_customers(spark, state_path: str) -> DataFrame:
     """Current customers from the stored state (tombstones removed)."""
-    return visible(tables.read(spark, state_path))
+    return visible(read_state(spark, state_path))
 
 
 def read_country_counts(spark, counts_path: str) -> DataFrame:

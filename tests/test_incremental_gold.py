@@ -5,9 +5,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from bankpulse.plans import changes, incremental, kpis
+from bankpulse.plans import changes, incremental, kpis, pipeline
 from bankpulse.session import work_dir
-from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_customers, read_updates
 from bankpulse.streaming import gold_refresh
 from bankpulse.streaming.sources import updates_stream
@@ -40,7 +39,7 @@ def refreshed(spark, data_root):
 
 def test_state_equals_batch_current_state(spark, refreshed):
     root, _, expected_state = refreshed
-    stored = gold_refresh._current(tables.read(spark, f"{root}/state")).select(*expected_state.columns)
+    stored = gold_refresh._current(changes.read_state(spark, f"{root}/state")).select(*expected_state.columns)
     assert_same_rows(spark_rows(stored), spark_rows(expected_state))
 
 
@@ -52,6 +51,6 @@ def test_gold_table_equals_recomputation(spark, refreshed, n, name):
         direct = getattr(kpis, name)(expected_state)
     else:
         direct = dict(incremental.gold_from_state(expected_state, incremental.kpi_deltas(expected_state, 1)))[name]
-    stored = tables.read(spark, f"{root}/gold/gold_kpi_{n}")
+    stored = pipeline.read_released(spark, f"{root}/gold", f"gold_kpi_{n}")
     assert manifest[f"gold_kpi_{n}"] == stored.count()
     assert_same_rows(spark_rows(stored.select(*direct.columns)), spark_rows(direct))

@@ -1,6 +1,7 @@
 """The full refresh: bronze, silver, gold and export."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bankpulse.plans import kpis, pipeline
 from bankpulse.plans.silver import to_silver
@@ -34,19 +35,26 @@ def test_publish_replaces_export_contents(spark, small_dir):
     extract = read_customers(spark, small_dir)
     root = work_dir(spark, "t-publish")
     destination = f"{root}/export"
-    # An earlier export holding a table the refresh no longer produces.
-    tables.overwrite(spark.createDataFrame([(1,)], "x int"), f"{destination}/gold_kpi_99")
-    tables.overwrite(
-        spark.createDataFrame([("gold_kpi_99", tables.commits(spark, f"{destination}/gold_kpi_99")[-1]["version"])],
-                              "table_name string, version string"),
-        f"{destination}/_exports",
-    )
+    # An earlier export, by another process, with a table that is no longer produced.
+    earlier = f"{destination}/{tables.new_version()}"
+    pipeline.write_release(spark, earlier, {"gold_kpi_99": spark.range(1), "gold_kpi_1": spark.range(1)})
+    assert {r["table_name"] for r in pipeline.read_export(spark, destination).collect()} == {"gold_kpi_99", "gold_kpi_1"}
     pipeline.bronze_ingest(extract, root)
     pipeline.silver_build(spark, root)
     manifest = {r["table_name"]: r["row_count"] for r in pipeline.gold_build(spark, root).collect()}
     exported = {r["table_name"]: r["row_count"] for r in pipeline.gold_publish(spark, root, destination).collect()}
     assert exported == manifest
-    assert "gold_kpi_99" not in exported
+    assert len(exported) == 34 and "gold_kpi_99" not in exported
+    assert tables.matching(spark, earlier), "only what this process wrote may be deleted"
+
+
+def test_an_export_that_stops_leaves_the_previous_one(spark):
+    destination = f"{work_dir(spark, 't-stop')}/export"
+    pipeline.write_release(spark, tables.new_folder(destination), {"gold_kpi_1": spark.range(3)})
+    failing = spark.range(5).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        pipeline.write_release(spark, tables.new_folder(destination), {"gold_kpi_1": spark.range(9), "gold_kpi_2": failing})
+    assert [tuple(r) for r in pipeline.read_export(spark, destination).collect()] == [("gold_kpi_1", 3)]
 
 
 @pytest.mark.parametrize("suffix", ["/gold", "/gold/gold_kpi_1", ""])

@@ -27,12 +27,11 @@ def test_removal_leaves_only_current_tables(spark, small_dir):
 
 def test_removal_spares_versions_written_elsewhere(spark):
     path = f"{work_dir(spark, 't-elsewhere')}/table"
-    for n in (1, 2):
-        version = tables.overwrite(spark.range(n), path)
-        if n == 1:
-            tables._WRITTEN[path].discard(version)  # as if another process had written it
-    assert tables.remove_superseded(spark, path, tables.data_dirs(spark, path)) == 0
-    assert len(tables.matching_dirs(spark, f"{path}/data/*")) == 2
+    spark.range(1).write.parquet(f"{path}/{tables.new_version()}")  # as another process would
+    own = [tables.overwrite(spark.range(n), path) for n in (2, 3)]
+    assert tables.remove_superseded(spark, path) == 1 and tables.remove_superseded(spark, path) == 0
+    left = tables.complete(spark, path)
+    assert len(left) == 2 and own[0] not in left and tables.read(spark, path).count() == 3
 
 
 def test_newest_record_of_each_customer(spark):
@@ -40,7 +39,7 @@ def test_newest_record_of_each_customer(spark):
     rows = [("a", 2, 1, 1, "old"), ("b", 2, 1, 1, None), ("b", 3, 2, 2, "x"), ("b", 4, 3, 2, "y"), ("c", 2, 1, 1, "none"), ("c", 3, 1, 3, "only"), ("a", 9, 9, None, "z")]
     records = spark.createDataFrame(rows, types)
     records = records.select("*", *[F.lit(None).cast("int").alias(c) for c in pipeline.EXTRACT_COLUMNS if c not in records.columns])
-    landed = spark.createDataFrame([("a", 1), ("b", 2), ("a", 0)], "file_name string, at long").select("file_name", F.timestamp_seconds("at").alias("landed_at"))
+    landed = spark.createDataFrame([("a", 1), ("b", 2), ("a", 9)], "file_name string, at long").select("file_name", F.timestamp_seconds("at").alias("landed_at"))
     got = {(r.CustomerId, r.RowNumber, r.Surname) for r in pipeline.newest_records(records, landed).collect()}
     assert got == {(1, 1, None), (2, 3, "y"), (3, 1, "only")}
 

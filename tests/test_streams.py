@@ -11,7 +11,6 @@ from bankpulse import jobs
 from bankpulse.plans import changes
 from bankpulse.plans.ingest import csv_scan
 from bankpulse.session import work_dir
-from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_csv_lines, read_customers, read_updates
 from bankpulse.streaming import csv_ingest, updates
 from bankpulse.streaming.sources import csv_lines_stream, updates_stream
@@ -106,7 +105,7 @@ def test_batch_reads_only_its_customers_buckets(spark, feed):
     state = changes.upsert_state_table(extract, read_updates(spark, feed), f"{root}/state", buckets=64)
     assert state.count() > 0
     one_customer = changes.with_state_bucket(extract.limit(1).select("CustomerId"), 64)
-    stored = changes.stored_buckets_of(tables.read(spark, f"{root}/state"), one_customer)
+    stored = changes.stored_buckets_of(changes.read_state(spark, f"{root}/state"), one_customer)
     printed = io.StringIO()
     with contextlib.redirect_stdout(printed):
         stored.explain("formatted")
@@ -120,12 +119,12 @@ def test_state_keeps_the_bucket_count_it_was_written_with(spark, feed):
     root = work_dir(spark, "t-bucket-count")
     extract, feed_rows = read_customers(spark, feed), read_updates(spark, feed)
     changes.upsert_state_table(extract, feed_rows, f"{root}/state", buckets=8)
-    assert changes.state_buckets(tables.read(spark, f"{root}/state")) == 8
+    assert changes.state_buckets(changes.read_state(spark, f"{root}/state")) == 8
     # A later run with the default count still buckets by the stored count.
     state = changes.upsert_state_table(extract, feed_rows, f"{root}/state")
     assert_same_rows(spark_rows(state.select(*changes.STATE_COLUMNS)),
                      duck_rows(duck(feed), changes.CUSTOMER_CURRENT_STATE_SQL))
-    stored = tables.read(spark, f"{root}/state")
+    stored = changes.read_state(spark, f"{root}/state")
     assert {r[0] for r in stored.select(changes.BUCKET).distinct().collect()} <= set(range(8))
 
 

@@ -1,4 +1,4 @@
-"""The versioned table store: overwrite, failure safety, merge, compaction and catalog names."""
+"""Stored tables: overwrite, failure safety, additions, compaction and catalog names."""
 
 import os
 
@@ -29,30 +29,32 @@ def test_failed_overwrite_leaves_previous_content(spark):
     assert _rows(tables.read(spark, path)) == [(1, 1)]
 
 
-def test_append_with_token_is_applied_once(spark):
-    path = work_dir(spark, "t-append")
+def test_a_repeated_batch_is_added_once(spark):
+    path = work_dir(spark, "t-add")
     df = spark.createDataFrame([(1,)], "k int")
     tables.overwrite(df, path)
-    assert tables.append(df, path, token="batch-0") is not None
-    assert tables.append(df, path, token="batch-0") is None
+    assert tables.add(df, path, "batch-0")
+    tables.compact(spark, path)
+    assert not tables.add(df, path, "batch-0")
     assert _rows(tables.read(spark, path)) == [(1,), (1,)]
 
 
-def test_merge_replaces_rows_by_key(spark):
-    path = work_dir(spark, "t-merge")
-    tables.overwrite(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string"), path)
-    tables.merge(spark.createDataFrame([(2, "B"), (4, "D")], "k int, v string"), path, key="k")
-    tables.merge(spark.createDataFrame([(2, "BB")], "k int, v string"), path, key="k")
-    assert _rows(tables.read(spark, path)) == [(1, "a"), (2, "BB"), (3, "c"), (4, "D")]
+def test_empty_partitioned_table_keeps_its_columns(spark):
+    path = work_dir(spark, "t-empty")
+    rows = spark.createDataFrame([(1, 2)], "k int, part int")
+    tables.overwrite(rows.limit(0), path, partitioned_by="part")
+    assert tables.read(spark, path).collect() == []
+    tables.add(rows, path, "batch-0", partitioned_by="part")
+    assert _rows(tables.read(spark, path).select("k", "part")) == [(1, 2)]
 
 
 def test_compaction_reduces_files_and_keeps_rows(spark):
     path = work_dir(spark, "t-compact")
     df = spark.range(1000).select((F.col("id") % 7).alias("k"))
     tables.overwrite(df.repartition(12), path)
-    before_files, _ = tables.file_stats(spark, tables.data_dirs(spark, path))
+    before_files = len(tables.read(spark, path).inputFiles())
     assert tables.compact(spark, path)
-    after_files, _ = tables.file_stats(spark, tables.data_dirs(spark, path))
+    after_files = len(tables.read(spark, path).inputFiles())
     assert before_files == 12 and after_files == 1
     assert _rows(tables.read(spark, path)) == _rows(df)
     assert not tables.compact(spark, path)
@@ -61,7 +63,7 @@ def test_compaction_reduces_files_and_keeps_rows(spark):
 def test_files_of_at_least_half_the_target_size_are_left_alone(spark):
     path = work_dir(spark, "t-fresh")
     tables.overwrite(spark.range(40_000).repartition(4), path)
-    _, size = tables.file_stats(spark, tables.data_dirs(spark, path))
+    size = tables.stored_bytes(spark, tables.current_folders(spark, path))
     assert not tables.compact(spark, path, target_file_bytes=size // 3)
     assert tables.compact(spark, path, target_file_bytes=size)
 
@@ -84,12 +86,12 @@ def test_large_folder_is_written_by_several_tasks(spark):
 def test_register_twice_and_drop_keeps_files(spark):
     path = work_dir(spark, "t-register")
     tables.overwrite(spark.createDataFrame([(1,), (1,)], "k int"), path)
-    tables.register(spark, "t_register_probe", path)
-    tables.register(spark, "t_register_probe", path)
+    tables.register(spark, "t_register_probe", tables.current_folders(spark, path)[0])
+    tables.register(spark, "t_register_probe", tables.current_folders(spark, path)[0])
     assert _rows(spark.table("t_register_probe")) == [(1,), (1,)]
     spark.sql("DROP TABLE t_register_probe")
     assert _rows(tables.read(spark, path)) == [(1,), (1,)]
-    assert os.listdir(tables.data_dirs(spark, path)[0].replace("file:", ""))
+    assert os.listdir(tables.current_folders(spark, path)[0].replace("file:", ""))
 
 
 def test_scan_pushes_filter_and_prunes_columns(spark):
