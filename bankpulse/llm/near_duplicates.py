@@ -15,9 +15,13 @@ shingle sets, each only once. The confirmed links merge components, lists within
 are done, and the others meet with other hubs until a round brings no link. So the work of a
 round is linear in the number of postings, however large a group of copies is.
 
-Lists that then still span several components are finished exactly: all their pairs across
-components that agree on enough coordinates are confirmed. Hubs only save work, and the groups do
-not depend on them. Long lists are compared block by block, so that no task has a whole list.
+Lists that then still span several components are finished: all their nodes from different
+components are compared, so hubs only save work and the groups do not depend on them. Most of
+these nodes are copies edited too heavily to be linked. For them alone a sketch of SHARP_BITS
+one-bit minima is made, which tells such pairs from similar ones within the join (one link in
+thirty thousand is missed at the threshold, none in practice above it), and a pair leaves the join
+from its first common list only. Long lists are compared block by block, so that no task has a
+whole list.
 """
 
 from __future__ import annotations
@@ -47,9 +51,15 @@ LISTS = 4
 #: Hubs that each posting list gets in the rounds after the first.
 HUBS = 3
 #: Nodes of a list that meet the nodes of another such block in one group of the exact comparison.
-BLOCK_NODES = 512
+BLOCK_NODES = 1024
+#: Bits of the sharp sketch. Two sets of similarity J agree on a bit with probability (1 + J) / 2.
+SHARP_BITS = 1024
+_AGREE = (1 + SIMILARITY / 100) / 2
+#: Bits on which linked nodes agree: the expected number less four standard deviations.
+SHARP_MATCHES = int(SHARP_BITS * _AGREE - 4 * (SHARP_BITS * _AGREE * (1 - _AGREE)) ** 0.5)
 
 _FACTORS = mix(np.arange(1, COORDINATES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+_SHARP_FACTORS = mix(np.arange(1 << 20, (1 << 20) + SHARP_BITS, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,13 +136,27 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(_set_ids(flat, begins[:-1][full])), pa.array(texts, pa.binary())], ["node", "packed"])
 
 
+def _unpack(column: pa.Array) -> pa.Array:
+    return pa.array([zlib.decompress(x.as_py()).decode() for x in column], pa.large_string())
+
+
+def _sharpen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sharp sketch of each packed text, 64 bits to a number."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            part = batch.slice(at, 64)
+            flat, begins = shingle_sets(_unpack(part.column("packed")))
+            bits = np.stack([mix(np.minimum.reduceat(flat * factor, begins[:-1])) >> np.uint64(63) for factor in _SHARP_FACTORS], axis=1)
+            numbers = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(list(numbers), pa.list_(pa.int64()))], ["node", "sharp"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The components to merge: those of the pairs whose full sets are similar enough."""
     for batch in batches:
         for at in range(0, batch.num_rows, 64):
             part = batch.slice(at, 64)
-            unpack = lambda side, part=part: pa.array([zlib.decompress(x.as_py()).decode() for x in part.column(side)], pa.large_string())
-            (one, first), (two, second) = shingle_sets(unpack("text_a")), shingle_sets(unpack("text_b"))
+            (one, first), (two, second) = shingle_sets(_unpack(part.column("text_a"))), shingle_sets(_unpack(part.column("text_b")))
             linked = np.zeros(part.num_rows, bool)
             for i in range(part.num_rows):
                 x, y = one[first[i] : first[i + 1]], two[second[i] : second[i + 1]]
@@ -158,17 +182,22 @@ def _meetings(postings: DataFrame, round_no: int) -> DataFrame:
     return _ends(postings.join(hubs, (F.col("list") == F.col("of")) & _alike("hub")), "hub")
 
 
-def _remaining_pairs(postings: DataFrame) -> DataFrame:
-    """As `_meetings`, with all nodes of a list instead of hubs."""
+def _remaining_pairs(postings: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """As `_meetings`, with all nodes of a list instead of hubs, and alike in their sharp sketch too."""
+    still_open = texts.join(postings.select("node").distinct(), "node", "left_semi")
+    sharp = still_open.mapInArrow(_sharpen, "node long, sharp array<long>").join(nodes.select("node", "lists"), "node")
     blocks = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    dealt = postings.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    node = F.struct("node", "component", "n_shingles", "low", "high", "block")
+    dealt = stored(postings.join(blocks, "list").join(sharp, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    node = F.struct("node", "component", "n_shingles", "low", "high", "block", "sharp", "lists")
     # Every two blocks meet once, under the lower and the higher number.
     lower = dealt.withColumn("higher", F.explode(F.sequence("block", F.col("blocks") - 1)))
     higher = dealt.select(F.col("list").alias("of"), F.explode(F.sequence(F.lit(0), "block")).alias("lower"), node.alias("other"))
     meet = (F.col("list") == F.col("of")) & (F.col("block") == F.col("lower")) & (F.col("higher") == F.col("other.block"))
     once = (F.col("block") != F.col("higher")) | (F.col("node") < F.col("other.node"))
-    return _ends(lower.join(higher, meet & once & _alike("other")), "other")
+    differing = sum(F.bit_count(F.col("sharp")[i].bitwiseXOR(F.col("other.sharp")[i])) for i in range(SHARP_BITS // 64))
+    # Both have their lists in the order of the coordinates, and a common list of two components is open.
+    first_common = F.array_intersect("lists", "other.lists")[0] == F.col("list")
+    return _ends(lower.join(higher, meet & once & _alike("other") & (differing <= SHARP_BITS - SHARP_MATCHES) & first_common), "other")
 
 
 def _alike(other: str) -> Column:
@@ -218,7 +247,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     postings = stored(posted.join(posted.groupBy("list").count().where("count > 1").select("list"), "list"))
     merges, compared, round_no, last = None, None, 0, False
     while True:
-        pairs = _remaining_pairs(postings) if last else _meetings(postings, round_no)
+        pairs = _remaining_pairs(postings, nodes, texts) if last else _meetings(postings, round_no)
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
         found = stored(pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm, "x long, y long"))
