@@ -8,7 +8,7 @@ tables write below the session's shared checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.plans import changes, churn_risk, churn_trend, gold_rows, ingest, insights, kpis, pipeline, quality
+from bankpulse.plans import changes, churn_risk, churn_segments, churn_trend, drift, gold_rows, ingest, insights, kpis, pipeline, quality, retention
 from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
@@ -207,6 +207,22 @@ def churn_rate_by_country_over_time(spark: SparkSession, data_dir: str) -> DataF
     return churn_trend.churn_rate_by_country_over_time(read_customers(spark, data_dir), read_updates(spark, data_dir))
 
 
+def customer_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers still with the bank by months since first seen."""
+    return retention.retention_curve(retention.customer_times(read_customers(spark, data_dir), read_updates(spark, data_dir)))
+
+
+def high_churn_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute combinations whose customers leave more often than those of every broader group."""
+    return churn_segments.high_churn_segments(silver_of(spark, data_dir))
+
+
+def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each attribute's distribution between the extract and the current state."""
+    extract = read_customers(spark, data_dir)
+    return drift.attribute_drift(changes.latest_extract_records(extract), changes.current_state(extract, read_updates(spark, data_dir)))
+
+
 def kpi_list_changes(spark: SparkSession, data_dir: str, since: str = AS_OF_DEFAULT) -> DataFrame:
     """Customers who entered or left each customer-listing KPI since an instant (UTC)."""
     now = changes.current_state(read_customers(spark, data_dir), read_updates(spark, data_dir))
