@@ -8,7 +8,7 @@ tables write below the session's shared checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.plans import changes, churn_risk, churn_segments, churn_trend, drift, gold_rows, ingest, insights, kpis, pipeline, quality, retention
+from bankpulse.plans import changes, churn_risk, churn_segments, churn_trend, drift, gold_rows, ingest, insights, known_history, kpis, pipeline, quality, retention
 from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
@@ -182,6 +182,11 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.history(read_updates(spark, data_dir))
 
 
+def customer_history_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's history with the time in which the bank knew it so."""
+    return known_history.history_as_known(read_updates(spark, data_dir))
+
+
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that landed after a newer event of the same customer."""
     return changes.late_updates(read_updates(spark, data_dir))

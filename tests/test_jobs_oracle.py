@@ -3,7 +3,7 @@
 import pytest
 
 from bankpulse import jobs
-from bankpulse.plans import changes, churn_segments, drift, ingest, insights, quality, retention
+from bankpulse.plans import changes, churn_segments, drift, ingest, insights, known_history, quality, retention
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = {
@@ -25,6 +25,7 @@ CASES = {
     "redelivered_updates": changes.REDELIVERED_UPDATES_SQL,
     "churn_events": changes.CHURN_EVENTS_SQL,
     "churn_events_by_month": changes.CHURN_EVENTS_BY_MONTH_SQL,
+    "customer_history_as_known": known_history.CUSTOMER_HISTORY_AS_KNOWN_SQL,
     "customer_retention_curve": retention.CUSTOMER_RETENTION_CURVE_SQL,
     "high_churn_segments": churn_segments.HIGH_CHURN_SEGMENTS_SQL,
     "attribute_drift": drift.ATTRIBUTE_DRIFT_SQL,
