@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankpulse.llm.frames import WORD, others, read_table, stored
+from bankpulse.llm.frames import WORD, boxed, read_table, stored, unboxed
 
 ADDED = ("size", "source_size", "target", "taken", "finish_time")
 SLICES = 1024
@@ -68,8 +68,10 @@ def mix_sources(
     are taken with 0 words; NULL sources are one source; repeated rows are separate documents.
     """
     shuffle = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = docs.select(
-        *others(docs, ADDED),
+    rows = boxed(docs, "doc_id", "source", "size").select(
+        "row",
+        "doc_id",
+        "source",
         F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"),
         shuffle.alias("_shuffle"),
         F.pmod(shuffle, F.lit(SLICES)).alias("_slice"),
@@ -89,9 +91,8 @@ def mix_sources(
         F.least(F.greatest(F.floor("target") - begin - F.col("source_size") * k, F.lit(0)), F.col("size")) for k in range(most_passes)
     )
     finish = (begin + F.col("size")) / F.when(F.col("target") > 0, F.col("target"))
-    return served.select(
-        *others(docs, ADDED), "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish_time")
-    ).orderBy("finish_time", "doc_id")
+    mixed = served.select("row", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish_time"))
+    return unboxed(mixed, *ADDED).orderBy("finish_time", "doc_id")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

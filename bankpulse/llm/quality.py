@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.llm.frames import WORD, bind, others, read_table
+from bankpulse.llm.frames import WORD, bind, boxed, read_table, unboxed
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Words in a window that must not come back within a text.
@@ -77,8 +77,8 @@ def ledger(docs: DataFrame) -> DataFrame:
     added = (*MEASURES, "n_lines", "failed")
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
-    measured = docs.select(
-        *others(docs, added),
+    measured = boxed(docs, "text").select(
+        "row",
         bind(
             F.regexp_extract_all(text, F.lit(WORD), 0),
             lambda w: F.struct(
@@ -86,14 +86,14 @@ def ledger(docs: DataFrame) -> DataFrame:
                 F.aggregate(w, F.lit(0).cast("long"), lambda n, x: n + F.length(x)).alias("word_chars"),
                 _repeat_words(w).alias("n_repeat_words"),
             ),
-        ).alias("_words"),
-        bind(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("_lines"),
+        ).alias("words"),
+        bind(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("lines"),
         (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-    ).select(*others(docs, added), "_words.*", "_lines.*", "n_symbols")
+    ).select("row", "words.*", "lines.*", "n_symbols")
     failed = F.lit(0).cast("long")
     for bit, (_, condition) in enumerate(RULES):
         failed = failed + F.when(F.expr(condition), F.lit(1 << bit)).otherwise(0)
-    return measured.withColumn("failed", failed)
+    return unboxed(measured.withColumn("failed", failed), *added)
 
 
 def policy_mask(version: int) -> int:

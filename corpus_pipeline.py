@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankpulse.llm.decontamination import find_leaks
-from bankpulse.llm.frames import WORD, read_table
+from bankpulse.llm.frames import WORD, boxed, read_table, unboxed
 from bankpulse.llm.language import NO_LANGUAGE, identify_languages, labelled_samples
 from bankpulse.llm.mixing import mix_sources
 from bankpulse.llm.near_duplicates import link_documents
@@ -33,24 +33,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    Of rows that share a doc_id, the first by text stays; rows without an id stay once for each text.
+    Rows that share a doc_id, or have none, stay once for each text.
     """
-    kept = link_documents(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    again = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    rows = docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").withColumn("_again", again).where("_again = 1").drop("_again")
-    return rows.unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    kept = link_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = boxed(docs, "doc_id", "text")
+    found = rows.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    again = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("doc_id"))
+    once = found.withColumn("again", again).where("again = 1").select("row")
+    return unboxed(once.unionByName(rows.where("doc_id IS NULL").dropDuplicates(["text"]).select("row")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0).drop("leaks")
+    return unboxed(find_leaks(boxed(docs, "text"), read_table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0))
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    found = find_secrets(docs, labelled_examples(docs))
-    clean = found.withColumn("text", mask_secrets(F.col("text"), F.col("secrets"))).drop("secrets")
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = find_secrets(boxed(docs, "text"), labelled_examples(docs))
+    clean = found.select("row", mask_secrets(F.col("text"), F.col("secrets")).alias("text"))
+    return unboxed(clean.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
