@@ -8,9 +8,9 @@ tables write below the session's shared checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankpulse.plans import changes, churn_risk, churn_segments, churn_trend, drift, gold_rows, ingest, insights, known_history, kpis, pipeline, quality, retention
+from bankpulse.plans import activity, changes, churn_risk, churn_segments, churn_trend, drift, gold_rows, ingest, insights, known_history, kpis, pipeline, quality, retention, same_person
 from bankpulse.plans.silver import ages_banded, surnames_cleaned, to_silver
-from bankpulse.session import work_dir
+from bankpulse.session import checkpoint_root, work_dir
 from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_csv_lines, read_customers, read_landed_files, read_updates
 from bankpulse.streaming import csv_ingest, gold_refresh
@@ -187,6 +187,19 @@ def customer_history_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return known_history.history_as_known(read_updates(spark, data_dir))
 
 
+def activity_by_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed customers and balance quartiles of every 7, 30 and 90 days, from stored daily summaries."""
+    path = f"{work_dir(spark, 'activity')}/days"
+    activity.store_summaries(read_updates(spark, data_dir), path, "feed")
+    return activity.activity(activity.read_summaries(spark, path))
+
+
+def same_person_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer numbers with the smallest number of the same person, found by comparing personal details."""
+    checkpoint_root(spark)
+    return same_person.same_person(same_person.read_register(spark, data_dir))
+
+
 def late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that landed after a newer event of the same customer."""
     return changes.late_updates(read_updates(spark, data_dir))
