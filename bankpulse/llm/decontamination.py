@@ -5,13 +5,18 @@ most of the item's words in order, or half of them if the item's last sentence,
 complete. Every such run is found: half of an item's words can't all be among its most common
 ones, so the run has several of the others. Only these are looked up in an index, and only runs
 with enough of them are compared with the item by longest common subsequence.
+
+An item whose words were mostly replaced by related ones shares too few for that. Such paraphrases are
+retrieved in a latent space (:mod:`bankpulse.llm.latent`): a passage whose cosine with the item's is high is a
+leak if it has the complete answer and some of the item's words in order. Passages end where the
+rarest word of an answer stands, since no other passage can have an answer.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankpulse.llm.frames import others, read_table
+from bankpulse.llm.latent import latent_space, passage_vectors, term_weights, terms_of
 from bankpulse.llm.words import hash_words, text_slices
 
 #: Words that a run has besides twice the length of the item.
@@ -27,6 +33,9 @@ SPARE = 16
 #: Share of an item's words, in order, that make a leak, alone or with the item's complete answer.
 COPIED = 0.8
 PARAPHRASED = 0.5
+#: Least cosine of a paraphrase, and the share of words that it still has in order, its answer among them.
+COSINE = 0.6
+REWORDED = 0.25
 LEAKS = "array<struct<item_id:long,share:double>>"
 
 
@@ -120,8 +129,8 @@ class ItemIndex:
         tails = np.append(heads[1:], len(enough))[: len(heads)] - 1
         return zip(text[heads].tolist(), item[heads].tolist(), first[heads].tolist(), last[tails].tolist(), strict=True)
 
-    def leaks(self, words: np.ndarray, begins: np.ndarray) -> list[list[dict]]:
-        """For each text, the items that it contains and the largest share of their words."""
+    def leaks(self, words: np.ndarray, begins: np.ndarray, more: Iterable[tuple[int, int, float]] = ()) -> list[list[dict]]:
+        """For each text, the items that it contains and the largest share of their words; `more` are leaks found otherwise."""
         out: list[dict[int, float]] = [{} for _ in begins[1:]]
         for text, k, first, last in self.starts(words, begins):
             item = self.items[k]
@@ -129,16 +138,57 @@ class ItemIndex:
             share = item.best_share(words[first:end].tolist(), 0, last - first)
             if share:
                 out[text][item.id] = max(share, out[text].get(item.id, 0))
+        for text, item_id, share in more:
+            out[text][item_id] = max(share, out[text].get(item_id, 0))
         return [[{"item_id": i, "share": s} for i, s in sorted(found.items())] for found in out]
 
 
-def _search(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+@dataclass(frozen=True)
+class Paraphrases:
+    """The items that have an answer, with the latent vector of the passage up to their answer's rarest word."""
+
+    items: list[Item]
+    keys: np.ndarray
+    vectors: np.ndarray
+    space: np.ndarray
+
+    @classmethod
+    def build(cls, items: list[Item], weights: np.ndarray, space: np.ndarray) -> Paraphrases:
+        answered = [i for i in items if 0 < len(i.answer) < len(i.words)]
+        words = np.array([w for i in answered for w in i.words], np.uint64)
+        begins = np.cumsum([0, *[len(i.words) for i in answered]])
+        rarest = [int(np.argmax(weights[terms_of(np.array(i.answer, np.uint64))])) for i in answered]
+        ends = np.array([b - len(i.answer) + r + 1 for i, b, r in zip(answered, begins[1:], rarest, strict=True)], np.int64)
+        vectors = passage_vectors(words, begins[:-1], ends, space) if answered else np.zeros((0, space.shape[1]), np.float32)
+        return cls(answered, words[ends - 1], vectors, space)
+
+    def leaks(self, words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Text, item id and share of words for each paraphrase found."""
+        places = np.flatnonzero(np.isin(words, self.keys))
+        texts = np.searchsorted(begins, places, "right") - 1
+        for at in range(0, len(places), 4096):
+            place, text = places[at : at + 4096], texts[at : at + 4096]
+            near = passage_vectors(words, begins[text], place + 1, self.space) @ self.vectors.T >= COSINE
+            # Only an item's own rarest word can end its answer's passage.
+            for row, k in zip(*np.nonzero(near & (words[place][:, None] == self.keys)), strict=True):
+                item, p, t = self.items[k], int(place[row]), int(text[row])
+                first, last = int(begins[t]), int(begins[t + 1])
+                answer = words[max(first, p - len(item.answer)) : min(last, p + len(item.answer) + 1)].tolist()
+                if common_length(item.answer, answer) < len(item.answer):
+                    continue
+                share = common_length(item.words, words[max(first, p - len(item.words)) : min(last, p + len(item.answer) + 1)].tolist()) / len(item.words)
+                if share >= REWORDED:
+                    yield t, item.id, share
+
+
+def _search(index: ItemIndex, paraphrases: Paraphrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
         for batch in batches:
             for part in text_slices(batch):
                 words, begins = hash_words(part.column("text"))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(index.leaks(words, begins), kind)], [*part.schema.names, "leaks"])
+                found = index.leaks(words, begins, paraphrases.leaks(words, begins))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, kind)], [*part.schema.names, "leaks"])
 
     return search
 
@@ -155,8 +205,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not items:
         return rest.withColumn("leaks", F.array().cast(LEAKS))
     index = ItemIndex.build(sorted(items))
+    weights = term_weights(docs)
+    paraphrases = Paraphrases.build(index.items, weights, latent_space(docs, weights))
     fields = ", ".join(f"`{name}` {kind}" for name, kind in rest.dtypes)
-    return rest.mapInArrow(_search(index), f"{fields}, leaks {LEAKS}")
+    return rest.mapInArrow(_search(index, paraphrases), f"{fields}, leaks {LEAKS}")
 
 
 def list_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,6 +208,22 @@ def test_a_quote_does_not_hide_a_reworded_item(spark):
     assert [leak["item_id"] for leak in found.first()["leaks"]] == [7]
 
 
+def test_an_item_in_related_words_is_found_by_its_meaning(spark):
+    # Made-up topics: every word has a second form, and texts on a topic mix both forms.
+    pick = random.Random(5)
+    form = lambda topic, k, second: f"t{topic}w{k}{'b' if second else 'a'}"
+    prose = lambda topic, size: " ".join(form(topic, pick.randrange(30), pick.random() < 0.5) for _ in range(size))
+    words = [pick.randrange(30) for _ in range(20)]
+    item = " ".join(form(3, k, False) for k in words) + "? The quartz lantern."
+    reworded = " ".join(form(3, k, i % 6 > 0) for i, k in enumerate(words)) + "? The quartz lantern."
+    other = prose(4, 20) + "? The quartz lantern."
+    rows = [(1, reworded), (2, prose(5, 80) + " " + reworded + " " + prose(6, 80)), (3, other), (4, reworded.replace("quartz", "glass")), (5, None)]
+    rows += [(k, prose(k % 12, 120)) for k in range(10, 400)]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    leaks = {r["doc_id"]: r["leaks"] for r in found.where("size(leaks) > 0").collect()}
+    assert set(leaks) == {1, 2} and all(leak["share"] < decontamination.PARAPHRASED for own in leaks.values() for leak in own)
+
+
 def test_url_rules(spark):
     urls = ["https://A.Example.com/en/x?q=/net/", "http://www.example.com/en/1", "x://b.net/es/", "ftp://notexample.com/en/", "nothing", None, "http://spam-farm.example.org/a", "http://b.net"]
     out = url_filters.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_filters.SITE_RULES + url_filters.PATTERN_RULES)
