@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from bankpulse.llm.components import components
 from bankpulse.llm.frames import read_table, stored
 from bankpulse.llm.words import hash_windows, hash_words, mix, text_slices
+from bankpulse.session import saved
 
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in hundredths.
@@ -248,16 +249,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     merges, compared, round_no, last = None, None, 0, False
     while True:
         pairs = _remaining_pairs(postings, nodes, texts) if last else _meetings(postings, round_no)
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         compared = pairs.select("a", "b") if compared is None else compared.unionByName(pairs.select("a", "b"))
-        found = stored(pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm, "x long, y long"))
+        found = saved(pairs.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm, "x long, y long"))
         merges = found if merges is None else merges.unionByName(found)
         if last:
             break
         if round_no and found.isEmpty():
             last = True
         else:
-            postings = stored(_open_lists(postings, components(found)))
+            postings = saved(_open_lists(postings, components(found)))
             round_no += 1
     labels = components(merges)
     named = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

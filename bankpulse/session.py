@@ -8,7 +8,7 @@ never touch each other's files.
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bankpulse.sources.tables import new_version
 
@@ -57,3 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/bankpulse/{purpose}/{new_version()}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows written once to files below the shared checkpoint folder, for steps that read them several times.
+
+    Loops need this rather than a checkpoint for what the next round joins again: Spark takes the
+    product of its inputs as the size of a join, and a checkpoint keeps that estimate. Over the rounds it
+    grows to a number that fills the driver's memory, while files have their true size.
+    """
+    place = work_dir(df.sparkSession, "saved")
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)

@@ -73,6 +73,20 @@ def test_two_light_copies_among_many_heavily_edited_ones_are_linked(spark):
     assert [(r["doc_id"], r["component_id"]) for r in rows] == [(1, 0)]
 
 
+def test_rounds_of_joins_keep_the_true_size(spark, monkeypatch):
+    sizes, real = [], near_duplicates.saved
+
+    def watched(df):
+        out = real(df)
+        sizes.append(out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "saved", watched)
+    texts = [made_up_text(k // 4, 60) + f" end{k}" for k in range(24)]
+    near_duplicates.link_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count()
+    assert len(sizes) > 4 and max(sizes) < 10_000_000
+
+
 def test_large_and_small_graphs_give_the_same_components(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(12)] + [(30, 20), (20, 25), (40, 40)], "x long, y long")
     result = lambda small: sorted(map(tuple, components.components(edges, small).collect()))
