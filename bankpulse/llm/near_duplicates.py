@@ -10,10 +10,11 @@ are skipped, and so are nodes that share fewer than LISTS lists with anyone.
 
 A list is never expanded into its pairs. Each of its nodes meets a few hubs of the list, and
 only if the two are not yet known to be connected and agree on enough coordinates, which a
-sketch of four bits a coordinate tells within the join. Such pairs are confirmed on the full
-shingle sets, each only once. The confirmed links merge components, lists within one component
-are done, and the others meet with other hubs until a round brings no link. So the work of a
-round is linear in the number of postings, however large a group of copies is.
+sketch of four bits a coordinate tells within the join. Each node is compared with the hub most
+like it, on the full shingle sets and with the same one only once. The confirmed links merge
+components, lists within one component are done, and the others meet with other hubs while
+enough of the comparisons bring a link. So the work of a round is linear in the number of
+postings, however large a group of copies is.
 
 Lists that then still span several components are finished: all their nodes from different
 components are compared, so hubs only save work and the groups do not depend on them. Most of
@@ -51,6 +52,8 @@ POSTED = COORDINATES - MATCHES + 1
 LISTS = 4
 #: Hubs that each posting list gets in the rounds after the first.
 HUBS = 3
+#: Least links in a hundred comparisons for another round of hubs.
+YIELD = 10
 #: Nodes of a list that meet the nodes of another such block in one group of the exact comparison.
 BLOCK_NODES = 1024
 #: Bits of the sharp sketch. Two sets of similarity J agree on a bit with probability (1 + J) / 2.
@@ -174,13 +177,20 @@ def _agreeing(one: Column, two: Column) -> Column:
     return 16 - F.bit_count(bits.bitwiseAND(0x1111111111111111))
 
 
+def _agreement(other: str) -> Column:
+    """Coordinates on which the sketches of a node and another one agree."""
+    return _agreeing(F.col("low"), F.col(f"{other}.low")) + _agreeing(F.col("high"), F.col(f"{other}.high"))
+
+
 def _meetings(postings: DataFrame, round_no: int) -> DataFrame:
-    """Pairs a, b of a node and a hub of one of its lists, alike in sketch, with their different components x, y; each pair once."""
+    """Pairs a, b of a node and the hub of its lists most alike in sketch, with their different components x, y; each pair once."""
     seeds = [F.xxhash64("node")] if not round_no else [F.xxhash64("node", "list", F.lit(round_no * HUBS + k)) for k in range(HUBS)]
     node = F.struct("node", "component", "n_shingles", "low", "high")
     best = [F.min_by(node, seed).alias(f"hub{k}") for k, seed in enumerate(seeds)]
     hubs = postings.groupBy("list").agg(*best).select(F.col("list").alias("of"), F.explode(F.array_distinct(F.array(*[f"hub{k}" for k in range(len(seeds))]))).alias("hub"))
-    return _ends(postings.join(hubs, (F.col("list") == F.col("of")) & _alike("hub")), "hub")
+    met = postings.join(hubs, (F.col("list") == F.col("of")) & _alike("hub"))
+    closest = F.max_by("hub", F.struct(_agreement("hub"), "hub.node")).alias("hub")
+    return _ends(met.groupBy("node", "component").agg(closest), "hub")
 
 
 def _remaining_pairs(postings: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -206,7 +216,7 @@ def _alike(other: str) -> Column:
     return (
         (F.col("component") != F.col(f"{other}.component"))
         & (100 * F.least("n_shingles", f"{other}.n_shingles") >= SIMILARITY * F.greatest("n_shingles", f"{other}.n_shingles"))
-        & (_agreeing(F.col("low"), F.col(f"{other}.low")) + _agreeing(F.col("high"), F.col(f"{other}.high")) > MATCHES)
+        & (_agreement(other) > MATCHES)
     )
 
 
@@ -255,11 +265,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
         merges = found if merges is None else merges.unionByName(found)
         if last:
             break
-        if round_no and found.isEmpty():
-            last = True
-        else:
-            postings = saved(_open_lists(postings, components(found)))
-            round_no += 1
+        postings = saved(_open_lists(postings, components(found)))
+        last = round_no > 0 and 100 * found.count() <= YIELD * pairs.count()
+        round_no += 1
     labels = components(merges)
     named = nodes.select("node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

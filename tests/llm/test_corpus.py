@@ -73,6 +73,15 @@ def test_two_light_copies_among_many_heavily_edited_ones_are_linked(spark):
     assert [(r["doc_id"], r["component_id"]) for r in rows] == [(1, 0)]
 
 
+def test_a_node_is_compared_with_one_hub_a_round(spark):
+    columns = "list long, node long, component long, n_shingles long, low long, high long"
+    rows = [(k, node, node, 50, 7, 7) for k in range(6) for node in range(40)]
+    postings = spark.createDataFrame(rows, columns)
+    for round_no in range(3):
+        pairs = near_duplicates._meetings(postings, round_no)
+        assert 0 < pairs.count() <= 40 and pairs.where("a >= b OR x = y").isEmpty()
+
+
 def test_rounds_of_joins_keep_the_true_size(spark, monkeypatch):
     sizes, real = [], near_duplicates.saved
 
