@@ -2,7 +2,8 @@
 
 Every attribute is used as a category with NULL as one of its own, so no attribute has to be filled
 in. The customers are first counted per combination of categories, and the model is trained on these
-weighted combinations: its cost follows their number, not the number of customers.
+weighted combinations: its cost follows their number, not the number of customers. The state is
+computed once; training and scoring read the few columns kept of it.
 """
 
 from pyspark.ml import Pipeline
@@ -12,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankpulse.session import saved
+
 CATEGORIES = ["Age_Group", "NumOfProducts", "Gender", "IsActiveMember"]
 #: Customers whose CustomerId is a multiple of this are never learned from.
 HELD_OUT = 5
@@ -28,7 +31,7 @@ def churn_risk_scores(state: DataFrame) -> DataFrame:
     """
     held_out = F.pmod("CustomerId", F.lit(HELD_OUT)) == 0
     as_text = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("unknown")).alias(c) for c in CATEGORIES]
-    rows = state.select("CustomerId", "Exited", held_out.alias("held_out"), *as_text)
+    rows = saved(state.select("CustomerId", "Exited", held_out.alias("held_out"), *as_text))
     known = rows.filter(~F.col("held_out") & F.col("Exited").isin(0, 1))
     counted = known.groupBy("Exited", *CATEGORIES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     counted = counted.withColumn("label", F.col("Exited").cast("double"))
@@ -45,6 +48,6 @@ def churn_risk_scores(state: DataFrame) -> DataFrame:
     model = Pipeline(stages=steps).fit(counted)
     combinations = model.transform(rows.select(*CATEGORIES).distinct())
     risk = F.greatest(F.lit(LEAST_RISK), F.least(F.lit(1 - LEAST_RISK), vector_to_array("probability")[1]))
-    return rows.join(combinations.select(*CATEGORIES, risk.alias("churn_risk")), CATEGORIES).select(
+    return rows.join(F.broadcast(combinations.select(*CATEGORIES, risk.alias("churn_risk"))), CATEGORIES).select(
         "CustomerId", "Exited", "held_out", "churn_risk"
     )

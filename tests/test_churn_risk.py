@@ -38,3 +38,16 @@ def test_too_few_flags_to_learn_from(spark, flags, risk):
     types = "CustomerId long, Exited int, Age_Group string, NumOfProducts int, Gender string, IsActiveMember int"
     rows = [(5, 1, None, None, None, None), (6, None, "20s", 1, "M", 1), *[(7, f, "30s", 2, None, 0) for f in flags]]
     assert {r.churn_risk for r in churn_risk_scores(spark.createDataFrame(rows, types)).collect()} == {risk}
+
+
+def test_the_state_is_computed_once(spark, small_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    state = silver_state(jobs.customer_as_of(spark, small_dir))
+    scores = churn_risk_scores(state.mapInArrow(count, state.schema))
+    assert scores.count() == seen.value > 0
