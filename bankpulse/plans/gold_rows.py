@@ -89,10 +89,14 @@ ROW_KPIS = [
 ]
 
 
-def tagged_rows(s: DataFrame) -> DataFrame:
-    """Silver rows, one per (row, KPI it belongs to), with the KPI number in ``kpi``."""
+def tagged_rows(s: DataFrame, spread: bool = False) -> DataFrame:
+    """Silver rows, one per (row, KPI it belongs to), with the KPI number in ``kpi``.
+
+    ``spread`` deals the rows evenly over the tasks before they are multiplied.
+    """
     tags = F.array(*[F.when(cond, F.lit(KPI_NUMBERS[name])) for name, cond in memberships(s)])
-    return s.withColumn(KPI_COLUMN, F.explode(F.array_compact(tags)))
+    rows = s.hint("rebalance") if spread else s
+    return rows.withColumn(KPI_COLUMN, F.explode(F.array_compact(tags)))
 
 
 def list_changes(before: DataFrame, now: DataFrame) -> DataFrame:

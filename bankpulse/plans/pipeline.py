@@ -120,8 +120,8 @@ def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELI
     """
     silver = tables.read(spark, layer_paths(root)["silver"])
     release = tables.new_folder(layer_paths(root)["gold"])
-    listed = gold_rows.tagged_rows(silver).withColumn(TABLE_COLUMN, F.concat(F.lit("gold_kpi_"), gold_rows.KPI_COLUMN)).drop(gold_rows.KPI_COLUMN)
-    listed.hint("rebalance", TABLE_COLUMN).write.partitionBy(TABLE_COLUMN).parquet(release)
+    listed = gold_rows.tagged_rows(silver, spread=True).withColumn(TABLE_COLUMN, F.concat(F.lit("gold_kpi_"), gold_rows.KPI_COLUMN)).drop(gold_rows.KPI_COLUMN)
+    listed.write.partitionBy(TABLE_COLUMN).parquet(release)
     present = released_tables(spark, release)
     results = {}
     for n, (kpi_name, kpi) in enumerate(KPIS, start=1):

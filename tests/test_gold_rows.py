@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bankpulse import jobs
 from bankpulse.plans import gold_rows, kpis
 from bankpulse.plans.silver import to_silver
+from bankpulse.sources.inputs import read_customers
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_kpi_edges import EDGE_ROWS, SCHEMA
 
@@ -37,3 +38,12 @@ def test_row_kpis_cover_every_row_returning_kpi():
                   "active_by_gender", "long_tenure_by_country", "zero_balance_by_country", "salary_spread_ratio"}
     assert set(gold_rows.ROW_KPIS) | aggregates == {n for n, _ in kpis.KPIS}
     assert not set(gold_rows.ROW_KPIS) & aggregates
+
+
+def test_rows_are_dealt_to_tasks_before_they_are_multiplied(spark, small_dir):
+    silver = to_silver(read_customers(spark, small_dir))
+    dealt = gold_rows.tagged_rows(silver, spread=True)
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("RebalancePartitions")
+    plain = gold_rows.tagged_rows(silver)
+    assert dealt.exceptAll(plain).isEmpty() and plain.exceptAll(dealt).isEmpty()
