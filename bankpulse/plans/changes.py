@@ -42,9 +42,9 @@ ROWS_PER_BUCKET = 2_000_000
 MOST_BUCKETS = 8192
 
 
-def buckets_for(extract: DataFrame) -> int:
-    """Bucket count for a state that begins with the records of ``extract``."""
-    return min(MOST_BUCKETS, 1 + extract.count() // ROWS_PER_BUCKET)
+def buckets_for(records: DataFrame) -> int:
+    """Bucket count for a state that holds the customers of ``records``."""
+    return min(MOST_BUCKETS, 1 + records.count() // ROWS_PER_BUCKET)
 
 
 def with_state_bucket(rows: DataFrame, buckets: int) -> DataFrame:
@@ -145,24 +145,22 @@ def base_state_rows(extract: DataFrame) -> DataFrame:
 
 
 def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Candidate state rows that beat the stored row of their customer.
+    """Candidate state rows that beat every stored row of their customer.
 
-    An event wins over the stored one if it has a later changed_at, or the
-    same changed_at and a larger update_id; extract rows (no event) always
-    lose. Only the stored rows of the candidates' customers are used; pass
-    the state through :func:`stored_buckets_of` first to read only their
-    buckets.
+    An event wins over a stored one if it has a later changed_at, or the same
+    changed_at and a larger update_id; extract rows (no event) always lose.
+    ``stored`` may hold several rows of a customer (base and changes), and only
+    their key and event columns are read; pass it through
+    :func:`stored_buckets_of` first to read only the candidates' buckets.
     """
-    s = stored.select(
-        "CustomerId", F.col("last_changed_at").alias("_s_at"), F.col("last_update_id").alias("_s_id")
-    ).join(candidates.select("CustomerId"), on="CustomerId", how="left_semi")
-    joined = candidates.join(s, on="CustomerId", how="left")
-    newer = (
-        F.col("_s_id").isNull()
-        | (F.col("last_changed_at") > F.col("_s_at"))
-        | ((F.col("last_changed_at") == F.col("_s_at")) & (F.col("last_update_id") > F.col("_s_id")))
+    s = stored.filter(F.col("last_update_id").isNotNull()).select(
+        F.col("CustomerId").alias("_s_customer"), F.col("last_changed_at").alias("_s_at"), F.col("last_update_id").alias("_s_id")
     )
-    return joined.filter(newer).drop("_s_at", "_s_id")
+    newer = (F.col("last_changed_at") > F.col("_s_at")) | (
+        (F.col("last_changed_at") == F.col("_s_at")) & (F.col("last_update_id") > F.col("_s_id"))
+    )
+    beaten = (F.col("CustomerId") == F.col("_s_customer")) & ~F.coalesce(newer, F.lit(False))
+    return candidates.join(s, on=beaten, how="left_anti")
 
 
 def stored_buckets_of(stored: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -187,24 +185,34 @@ def _stored_order():
     return F.struct("last_changed_at", "last_update_id")
 
 
-def read_state(spark, path: str) -> DataFrame:
-    """The stored state at ``path``, one row for each customer: the newest of its base row and its changes.
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row for each customer: the newest of its base row and its changes.
 
-    An extract row has no event and is older than every event. A filter on the bucket reaches the scan.
+    An extract row has no event and is older than every event.
     """
-    rows = tables.read(spark, path)
-    if len(tables.current_folders(spark, path)) == 1:
-        return rows
     keys = [BUCKET, "CustomerId"]
     newest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), _stored_order()).alias("_newest")
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
 
+def read_state(spark, path: str) -> DataFrame:
+    """The stored state at ``path``, one row for each customer. A filter on the bucket reaches the scan."""
+    rows = tables.read(spark, path)
+    return rows if len(tables.current_folders(spark, path)) == 1 else newest_rows(rows)
+
+
 def fold_state(spark, path: str) -> bool:
-    """Make base and changes of the stored state one new base; returns whether there were changes."""
+    """Make base and changes of the stored state one new base; returns whether there were changes.
+
+    Rows are moved once: each bucket goes to one task, which finds the newest rows and writes them. The
+    bucket count grows with the state, so that a bucket stays small enough for that.
+    """
     if len(tables.current_folders(spark, path)) == 1:
         return False
-    tables.overwrite(read_state(spark, path), path, partitioned_by=BUCKET)
+    rows = tables.read(spark, path)
+    buckets = max(state_buckets(rows), buckets_for(rows))
+    gathered = with_state_bucket(rows, buckets).repartition(BUCKET)
+    tables.overwrite(newest_rows(gathered), path, partitioned_by=BUCKET, gathered=True)
     return True
 
 
@@ -226,10 +234,10 @@ def upsert_state_table(extract: DataFrame, updates: DataFrame, path: str, shape=
     if not tables.exists(spark, path):
         base = with_state_bucket(shape(base_state_rows(extract)), buckets or buckets_for(extract))
         tables.overwrite(base, path, partitioned_by=BUCKET)
-    current = read_state(spark, path)
-    winners = with_state_bucket(shape(state_rows(latest_events(updates))), state_buckets(current)).persist()
+    rows = tables.read(spark, path)
+    winners = with_state_bucket(shape(state_rows(latest_events(updates))), state_buckets(rows)).persist()
     try:
-        stored = stored_buckets_of(current, winners)
+        stored = stored_buckets_of(rows, winners)
         tables.add(newer_than_stored(winners, stored), path, tables.new_version(), partitioned_by=BUCKET)
     finally:
         winners.unpersist()

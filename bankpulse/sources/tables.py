@@ -64,23 +64,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(complete(spark, path))
 
 
-def _write(df: DataFrame, folder: str, partitioned_by: str = None) -> None:
+def _write(df: DataFrame, folder: str, partitioned_by: str = None, gathered: bool = False) -> None:
     if partitioned_by is None:
         df.write.parquet(folder)
         return
     # An empty partitioned write leaves no file that tells the columns.
     df.limit(0).coalesce(1).write.parquet(f"{folder}{SCHEMA}")
     # Each partition's rows are gathered; adaptive execution cuts large partitions into several files.
-    df.hint("rebalance", partitioned_by).write.partitionBy(partitioned_by).parquet(folder)
+    rows = df if gathered else df.hint("rebalance", partitioned_by)
+    rows.write.partitionBy(partitioned_by).parquet(folder)
 
 
-def overwrite(df: DataFrame, path: str, partitioned_by: str = None) -> str:
+def overwrite(df: DataFrame, path: str, partitioned_by: str = None, gathered: bool = False) -> str:
     """Replace the table's content with ``df``; returns its folder.
 
-    ``partitioned_by`` names a column written as folders, so that filters on it skip files.
+    ``partitioned_by`` names a column written as folders, so that filters on it skip files. With
+    ``gathered``, equal values of it are in one task already and the rows are not moved again.
     """
     folder = new_folder(path)
-    _write(df, folder, partitioned_by)
+    _write(df, folder, partitioned_by, gathered)
     return folder
 
 

@@ -19,6 +19,7 @@ from bankpulse.plans.changes import (
     fold_state,
     latest_events,
     newer_than_stored,
+    newest_rows,
     read_state,
     state_buckets,
     state_rows,
@@ -56,12 +57,12 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, deltas_path: s
     Additions are named for ``stream`` (the checkpoint location) and the batch id.
     """
     spark = batch.sparkSession
-    current = read_state(spark, state_path)
-    candidates = with_state_bucket(_silver_shaped(state_rows(latest_events(batch))), state_buckets(current)).persist()
-    stored = stored_buckets_of(current, candidates)
+    rows = tables.read(spark, state_path)
+    candidates = with_state_bucket(_silver_shaped(state_rows(latest_events(batch))), state_buckets(rows)).persist()
+    stored = stored_buckets_of(rows, candidates)
     changed = newer_than_stored(candidates, stored).persist()
     try:
-        before = _current(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
+        before = _current(newest_rows(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi").select(*stored.columns)))
         deltas = incremental.kpi_deltas(before, -1).unionByName(incremental.kpi_deltas(_current(changed), 1))
         tables.add(deltas, deltas_path, f"{stream}#deltas-{batch_id}")
         tables.add(changed, state_path, f"{stream}#state-{batch_id}", partitioned_by=BUCKET)

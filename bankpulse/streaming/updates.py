@@ -25,6 +25,7 @@ from bankpulse.plans.changes import (
     fold_state,
     latest_events,
     newer_than_stored,
+    newest_rows,
     read_state,
     state_buckets,
     state_rows,
@@ -104,12 +105,12 @@ def apply_batch(batch: DataFrame, batch_id: int, state_path: str, counts_path: s
     id, so a replay of the same batch by the same stream is skipped.
     """
     spark = batch.sparkSession
-    current = read_state(spark, state_path)
-    candidates = with_state_bucket(state_rows(latest_events(batch)), state_buckets(current)).persist()
-    stored = stored_buckets_of(current, candidates)
+    rows = tables.read(spark, state_path)
+    candidates = with_state_bucket(state_rows(latest_events(batch)), state_buckets(rows)).persist()
+    stored = stored_buckets_of(rows, candidates)
     changed = newer_than_stored(candidates, stored).persist()
     try:
-        before = visible(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi"))
+        before = visible(newest_rows(stored.join(changed.select("CustomerId"), on="CustomerId", how="left_semi").select(*stored.columns)))
         after = visible(changed)
         deltas = _country_deltas(before, -1).unionByName(_country_deltas(after, 1))
         tables.add(deltas, counts_path, f"{stream}#counts-{batch_id}")
