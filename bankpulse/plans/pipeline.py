@@ -109,6 +109,19 @@ def write_release(spark: SparkSession, release: str, results: dict, parallelism:
     return spark.read.parquet(f"{release}/manifest")
 
 
+def write_lists(customers: DataFrame, release: str, names: list = gold_rows.ROW_KPIS) -> dict:
+    """Write the named KPIs that list customers to the release folder, in one pass over ``customers``.
+
+    A list without customers leaves no folder; returns these empty tables (name -> rows), still to be written.
+    """
+    numbers = [gold_rows.KPI_NUMBERS[name] for name in names]
+    listed = gold_rows.tagged_rows(customers, spread=True).filter(F.col(gold_rows.KPI_COLUMN).isin(numbers))
+    listed = listed.withColumn(TABLE_COLUMN, F.concat(F.lit("gold_kpi_"), gold_rows.KPI_COLUMN)).drop(gold_rows.KPI_COLUMN)
+    listed.write.partitionBy(TABLE_COLUMN).parquet(release)
+    present = released_tables(customers.sparkSession, release)
+    return {gold_table_name(n): customers.limit(0) for n in numbers if gold_table_name(n) not in present}
+
+
 def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELISM) -> DataFrame:
     """Compute every KPI from the silver just stored, as a new gold release, and bind gold_kpi_<n> to its tables.
 
@@ -120,16 +133,10 @@ def gold_build(spark: SparkSession, root: str, parallelism: int = GOLD_PARALLELI
     """
     silver = tables.read(spark, layer_paths(root)["silver"])
     release = tables.new_folder(layer_paths(root)["gold"])
-    listed = gold_rows.tagged_rows(silver, spread=True).withColumn(TABLE_COLUMN, F.concat(F.lit("gold_kpi_"), gold_rows.KPI_COLUMN)).drop(gold_rows.KPI_COLUMN)
-    listed.write.partitionBy(TABLE_COLUMN).parquet(release)
-    present = released_tables(spark, release)
-    results = {}
-    for n, (kpi_name, kpi) in enumerate(KPIS, start=1):
-        name = gold_table_name(n)
-        if kpi_name not in gold_rows.ROW_KPIS:
-            results[name] = sized_for_writing(kpi(silver), kpi_name in ORDERED_KPIS)
-        elif name not in present:
-            results[name] = silver.limit(0)
+    results = write_lists(silver, release)
+    for n, (name, kpi) in enumerate(KPIS, start=1):
+        if name not in gold_rows.ROW_KPIS:
+            results[gold_table_name(n)] = sized_for_writing(kpi(silver), name in ORDERED_KPIS)
     manifest = write_release(spark, release, results, parallelism)
     for name, place in released_tables(spark, release).items():
         tables.register(spark, name, place)

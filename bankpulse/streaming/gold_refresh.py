@@ -27,8 +27,9 @@ from bankpulse.plans.changes import (
     visible,
     with_state_bucket,
 )
+from bankpulse.plans.gold_rows import ROW_KPIS
 from bankpulse.plans.kpis import ORDERED_KPIS, gold_table_name
-from bankpulse.plans.pipeline import write_release
+from bankpulse.plans.pipeline import sized_for_writing, write_lists, write_release
 from bankpulse.sources import tables
 
 COMPACT_EVERY = 20
@@ -87,10 +88,21 @@ def start_gold_refresh(extract: DataFrame, events_stream: DataFrame, state_path:
 
 
 def publish_gold(spark, state_path: str, deltas_path: str, gold_root: str, parallelism: int = 8) -> DataFrame:
-    """Write the 34 gold tables from the current state and deltas; returns (table_name, row_count)."""
-    state = _current(read_state(spark, state_path))
-    deltas = tables.read(spark, deltas_path)
-    built = incremental.gold_from_state(state, deltas)
+    """Write the 34 gold tables from the current state and deltas; returns (table_name, row_count).
 
-    results = {gold_table_name(n): df if name in ORDERED_KPIS else df.hint("rebalance") for n, (name, df) in enumerate(built, start=1)}
-    return write_release(spark, tables.new_folder(gold_root), results, parallelism)
+    Changes merged since the last fold are applied once, into a copy of the state that all tables are
+    read from. The KPIs that list customers in no particular order come from one pass over it.
+    """
+    state = _current(read_state(spark, state_path))
+    if len(tables.current_folders(spark, state_path)) > 1:
+        copy = f"{state_path}-published"
+        tables.overwrite(state, copy)
+        tables.remove_superseded(spark, copy)
+        state = tables.read(spark, copy)
+    release = tables.new_folder(gold_root)
+    unordered = [name for name in ROW_KPIS if name not in ORDERED_KPIS]
+    results = write_lists(state, release, unordered)
+    for n, (name, df) in enumerate(incremental.gold_from_state(state, tables.read(spark, deltas_path)), start=1):
+        if name not in unordered:
+            results[gold_table_name(n)] = sized_for_writing(df, name in ORDERED_KPIS)
+    return write_release(spark, release, results, parallelism)

@@ -1,12 +1,13 @@
-"""Merging into the stored state and folding it move its rows no more than needed."""
+"""Merging into the stored state, folding it and publishing from it move its rows no more than needed."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from bankpulse.plans import changes
+from bankpulse.plans import changes, incremental
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_customers, read_updates
+from bankpulse.streaming import gold_refresh
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -47,3 +48,17 @@ def test_fold_moves_rows_once_and_buckets_grow_with_the_state(spark, feed, monke
     assert changes.state_buckets(folded) == 5
     assert len(folded.inputFiles()) == 5
     assert_same_rows(spark_rows(changes.visible(folded)), want)
+
+
+def test_gold_tables_are_read_from_a_state_with_its_changes_applied(spark, feed, monkeypatch):
+    extract, updates = feed
+    root = work_dir(spark, "t-publish-state")
+    paths = f"{root}/state", f"{root}/deltas"
+    gold_refresh.init_gold_state(extract, *paths)
+    gold_refresh.apply_batch(updates, 0, *paths)
+    states = []
+    build = incremental.gold_from_state
+    monkeypatch.setattr(incremental, "gold_from_state", lambda state, deltas: states.append(state) or build(state, deltas))
+    assert gold_refresh.publish_gold(spark, *paths, f"{root}/gold").count() == 34
+    assert "Aggregate" not in _plan(states[0])
+    assert states[0].count() == changes.current_state(extract, updates).count()
