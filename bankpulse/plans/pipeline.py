@@ -205,11 +205,12 @@ def newest_records(records: DataFrame, landed: DataFrame) -> DataFrame:
     """Per CustomerId, its record from the newest file, taken whole.
 
     A file is as old as its first delivery; delivering it again doesn't renew it. Files without a delivery count as oldest; ties go to the greater file name, then to the later line.
+    Records are dealt evenly over the tasks, each of which sorts its own: a compacted file would give one task all of its records.
     """
     arrivals = landed.groupBy("file_name").agg(F.min("landed_at").alias("_arrived"))
     known = records.filter(F.col("CustomerId").isNotNull()).join(arrivals, "file_name", "left")
     newest = F.max_by(F.struct(*[c for c in EXTRACT_COLUMNS if c != "CustomerId"]), F.struct("_arrived", "file_name", "line_no"))
-    return known.groupBy("CustomerId").agg(newest.alias("_record")).select("CustomerId", "_record.*").select(*EXTRACT_COLUMNS)
+    return known.hint("rebalance").groupBy("CustomerId").agg(newest.alias("_record")).select("CustomerId", "_record.*").select(*EXTRACT_COLUMNS)
 
 
 def landed_files_to_gold(lines: DataFrame, landed: DataFrame, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from bankpulse.plans import churn_trend, gold_rows, kpis, pipeline
 from bankpulse.plans.silver import to_silver
 from bankpulse.session import work_dir
 from bankpulse.sources import tables
-from bankpulse.sources.inputs import read_customers
+from bankpulse.sources.inputs import read_customers, read_landed_files
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -44,6 +44,12 @@ def test_newest_record_of_each_customer(spark):
     assert got == {(1, 1, None), (2, 3, "y"), (3, 1, "only")}
 
 
+def test_landed_records_are_dealt_to_tasks_before_they_are_sorted(spark, small_dir):
+    newest = pipeline.newest_records(jobs.csv_scan(spark, small_dir).withColumns({"file_name": F.lit("a"), "line_no": F.lit(1)}), read_landed_files(spark, small_dir))
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [CustomerId") < plan.index("RebalancePartitions") < plan.index("Join")
+
+
 def test_landed_files_reach_gold(spark, small_dir):
     got = {r.table_name: r.row_count for r in jobs.landed_files_to_gold(spark, small_dir).collect()}
     valid = jobs.csv_scan(spark, small_dir)
