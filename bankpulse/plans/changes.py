@@ -33,8 +33,8 @@ DELETED = "deleted"
 
 # The stored state is partitioned by a hash bucket of CustomerId, so that a
 # batch of changes reads only the buckets of its own customers. The bucket count
-# follows the number of customers, up to a number of folders that a listing can
-# bear; buckets of a larger state span several files. The count is kept in the
+# follows the number of customers, also when changes are folded, up to a number
+# of folders that a listing can bear. The count is kept in the
 # bucket column's metadata, so a stored state is always read with the count it
 # was written with.
 BUCKET = "_bucket"
