@@ -12,6 +12,7 @@ tables that were produced for it.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,7 @@ def write_release(spark: SparkSession, release: str, results: dict, parallelism:
     """
 
     def write(item):
-        item[1].write.parquet(f"{release}/{TABLE_COLUMN}={item[0]}")
+        item[1].write.options(**tables.FILE_OPTIONS).parquet(f"{release}/{TABLE_COLUMN}={item[0]}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         list(pool.map(write, results.items()))
@@ -109,15 +110,29 @@ def write_release(spark: SparkSession, release: str, results: dict, parallelism:
     return spark.read.parquet(f"{release}/manifest")
 
 
+@contextmanager
+def open_files(spark: SparkSession, count: int):
+    """Let each task of a partitioned write keep up to ``count`` files open; with one, Spark has to sort the rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_lists(customers: DataFrame, release: str, names: list = gold_rows.ROW_KPIS) -> dict:
     """Write the named KPIs that list customers to the release folder, in one pass over ``customers``.
 
+    Each task keeps a file open for every list, so customers are neither moved between tasks nor sorted by list.
     A list without customers leaves no folder; returns these empty tables (name -> rows), still to be written.
     """
     numbers = [gold_rows.KPI_NUMBERS[name] for name in names]
-    listed = gold_rows.tagged_rows(customers, spread=True).filter(F.col(gold_rows.KPI_COLUMN).isin(numbers))
+    listed = gold_rows.tagged_rows(customers).filter(F.col(gold_rows.KPI_COLUMN).isin(numbers))
     listed = listed.withColumn(TABLE_COLUMN, F.concat(F.lit("gold_kpi_"), gold_rows.KPI_COLUMN)).drop(gold_rows.KPI_COLUMN)
-    listed.write.partitionBy(TABLE_COLUMN).parquet(release)
+    with open_files(customers.sparkSession, len(names)):
+        listed.write.options(**tables.FILE_OPTIONS).partitionBy(TABLE_COLUMN).parquet(release)
     present = released_tables(customers.sparkSession, release)
     return {gold_table_name(n): customers.limit(0) for n in numbers if gold_table_name(n) not in present}
 

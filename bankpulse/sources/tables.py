@@ -25,6 +25,10 @@ SCHEMA = ".schema"
 # Target size of a data file after compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# How data files are written: closely packed, and in row groups small enough that several tasks share
+# the reading of a file and a task can write many tables at once.
+FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.block.size": str(16 * 1024 * 1024)}
+
 # Folders that this process has written, the only ones it may delete.
 _WRITTEN = set()
 
@@ -66,13 +70,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def _write(df: DataFrame, folder: str, partitioned_by: str = None, gathered: bool = False) -> None:
     if partitioned_by is None:
-        df.write.parquet(folder)
+        df.write.options(**FILE_OPTIONS).parquet(folder)
         return
     # An empty partitioned write leaves no file that tells the columns.
     df.limit(0).coalesce(1).write.parquet(f"{folder}{SCHEMA}")
     # Each partition's rows are gathered; adaptive execution cuts large partitions into several files.
     rows = df if gathered else df.hint("rebalance", partitioned_by)
-    rows.write.partitionBy(partitioned_by).parquet(folder)
+    rows.write.options(**FILE_OPTIONS).partitionBy(partitioned_by).parquet(folder)
 
 
 def overwrite(df: DataFrame, path: str, partitioned_by: str = None, gathered: bool = False) -> str:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankpulse import jobs
-from bankpulse.plans import gold_rows, kpis
+from bankpulse.plans import gold_rows, kpis, pipeline
 from bankpulse.plans.silver import to_silver
+from bankpulse.session import work_dir
+from bankpulse.sources import tables
 from bankpulse.sources.inputs import read_customers
 from tests.compare import assert_same_rows, spark_rows
 from tests.test_kpi_edges import EDGE_ROWS, SCHEMA
@@ -47,3 +49,17 @@ def test_rows_are_dealt_to_tasks_before_they_are_multiplied(spark, small_dir):
     assert plan.index("Generate") < plan.index("RebalancePartitions")
     plain = gold_rows.tagged_rows(silver)
     assert dealt.exceptAll(plain).isEmpty() and plain.exceptAll(dealt).isEmpty()
+
+
+def test_lists_are_written_without_moving_or_sorting_customers(spark, data_root):
+    root = work_dir(spark, "t-lists")
+    silver = to_silver(read_customers(spark, f"{data_root}/sf0.01")).orderBy(F.desc("RowNumber")).coalesce(1)
+    tables.overwrite(silver, f"{root}/silver")
+    release = tables.new_folder(f"{root}/gold")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    pipeline.write_lists(tables.read(spark, f"{root}/silver"), release)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    listed = spark.read.parquet(f"{release}/table=gold_kpi_2")
+    assert len(listed.inputFiles()) == 1
+    numbers = [r.RowNumber for r in listed.select("RowNumber").collect()]
+    assert len(numbers) > 1000 and numbers == sorted(numbers, reverse=True)
