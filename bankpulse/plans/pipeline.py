@@ -14,6 +14,7 @@ tables that were produced for it.
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +61,15 @@ def store(df: DataFrame, path: str, name: str) -> DataFrame:
 
 def bronze_ingest(extract: DataFrame, root: str) -> DataFrame:
     """Land the extract unchanged (NULLs, dirt and repeated lines kept) as bronze."""
-    return store(extract, layer_paths(root)["bronze"], BRONZE_NAME)
+    files = [unquote(file) for file in extract.inputFiles()]
+    return store(tables.in_whole_files(extract, files), layer_paths(root)["bronze"], BRONZE_NAME)
 
 
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Clean the current bronze into silver (surnames cleaned, age band appended)."""
-    bronze = tables.read(spark, layer_paths(root)["bronze"])
-    return store(to_silver(bronze), layer_paths(root)["silver"], SILVER_NAME)
+    source = layer_paths(root)["bronze"]
+    silver = to_silver(tables.read(spark, source))
+    return store(tables.in_whole_files(silver, tables.current_folders(spark, source)), layer_paths(root)["silver"], SILVER_NAME)
 
 
 def released_tables(spark: SparkSession, release: str) -> dict:

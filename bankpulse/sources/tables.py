@@ -130,6 +130,14 @@ def compact(spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE
     return True
 
 
+def in_whole_files(df: DataFrame, places: list, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """``df``, which holds the rows of the files or folders ``places``, in as many tasks as they have target sizes.
+
+    Written so, a table seldom needs to be compacted, which would write it a second time.
+    """
+    return df.coalesce(max(1, -(-stored_bytes(df.sparkSession, places) // target_file_bytes))) if places else df
+
+
 def stored_bytes(spark: SparkSession, folders: list) -> int:
     places = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
     return sum(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength() for p in places)

@@ -31,6 +31,17 @@ def test_refresh_twice_gives_identical_tables(spark, small_dir):
     )
 
 
+def test_bronze_and_silver_are_written_once(spark, small_dir, tmp_path):
+    place = f"{tmp_path}/many small files"
+    read_customers(spark, small_dir).repartition(12).write.parquet(place)
+    root = work_dir(spark, "t-once")
+    bronze = pipeline.bronze_ingest(spark.read.parquet(place), root)
+    silver = pipeline.silver_build(spark, root)
+    for layer, rows in (("bronze", bronze), ("silver", silver)):
+        assert len(tables.complete(spark, f"{root}/{layer}")) == 1
+        assert len(rows.inputFiles()) == 1 and rows.count() == spark.read.parquet(place).count()
+
+
 def test_publish_replaces_export_contents(spark, small_dir):
     extract = read_customers(spark, small_dir)
     root = work_dir(spark, "t-publish")
